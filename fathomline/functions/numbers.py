@@ -15,8 +15,8 @@ def parse_decimal(col: Column | str) -> Column:
     """Text to double: only plain decimal numbers parse; NaN, infinity and junk are null."""
     t = trim_ws(col)
     value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value)
+    # NaN and infinity are not below infinity, so they become null with the junk.
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def whole_int(value: Column) -> Column:

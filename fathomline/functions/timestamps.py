@@ -19,24 +19,15 @@ def parse_utc_timestamp(col: Column | str) -> Column:
     """Parse text to a UTC timestamp; no zone means UTC, an offset is applied.
 
     Text that does not match the ISO pattern (time only, other separators) or
-    names an impossible date or time gives null.
+    names an impossible date or time gives null. Spark's own cast reads every
+    accepted form once a zone directly after the date or after HH:MM gets its
+    missing clock digits.
     """
     t = trim_ws(col)
-    date = F.regexp_extract(t, ISO_PATTERN, 1)
-    hhmm = F.regexp_extract(t, ISO_PATTERN, 2)
-    secs = F.regexp_extract(t, ISO_PATTERN, 3)
-    zone = F.regexp_extract(t, ISO_PATTERN, 5)
-    clock = F.when(hhmm == "", F.lit("00:00:00")).otherwise(
-        F.concat(hhmm, F.when(secs == "", F.lit(":00")).otherwise(secs))
-    )
-    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    text = F.concat(date, F.lit("T"), clock, offset)
-    # Reject hours, minutes or seconds a calendar clock cannot show before casting.
-    hh = F.substring(clock, 1, 2).cast("int")
-    mi = F.substring(clock, 4, 2).cast("int")
-    ss = F.substring(clock, 7, 2).cast("int")
-    sane = (hh <= 23) & (mi <= 59) & (ss <= 59)
-    return F.when(t.rlike(ISO_PATTERN) & sane, text.try_cast("timestamp"))
+    zone = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+    filled = F.regexp_replace(t, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})" + zone, "$1T00:00:00$2")
+    filled = F.regexp_replace(filled, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})" + zone, "$1:00$2")
+    return F.when(t.rlike(ISO_PATTERN), filled.try_cast("timestamp"))
 
 
 def iso_z(ts: Column | str) -> Column:

@@ -108,10 +108,9 @@ def check_required(df: DataFrame, required: list[str] = FUEL_COLUMNS) -> DataFra
 # ---------------------------------------------------------------- typing
 
 def _relabel(col: Column, mapping: dict[str, str]) -> Column:
-    expr = None
-    for src, dst in mapping.items():
-        expr = (F.when(col == src, F.lit(dst)) if expr is None else expr.when(col == src, F.lit(dst)))
-    return expr.otherwise(col)
+    """Exact relabelling through a literal map; values not in the map pass unchanged."""
+    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    return F.coalesce(F.try_element_at(lookup, col), col)
 
 
 def coerce_numeric(raw: DataFrame) -> DataFrame:
@@ -204,10 +203,8 @@ def build_features(clean: DataFrame) -> DataFrame:
 
 def month_number(month: Column) -> Column:
     """1 for January through 12 for December, by exact match; anything else is null."""
-    expr = None
-    for i, m in enumerate(MONTH_NAMES):
-        expr = F.when(month == m, F.lit(i + 1)) if expr is None else expr.when(month == m, F.lit(i + 1))
-    return expr.cast("int")
+    lookup = F.create_map(*[x for i, m in enumerate(MONTH_NAMES) for x in (F.lit(m), F.lit(i + 1))])
+    return F.try_element_at(lookup, month).cast("int")
 
 
 def map_canonical(clean: DataFrame) -> DataFrame:
