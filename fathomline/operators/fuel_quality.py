@@ -31,7 +31,8 @@ def missing_profile(typed: DataFrame) -> DataFrame:
         total.cast("bigint").alias("total_missing"),
         pct.cast("double").alias("missing_percent"),
     )
-    return stacked.select("m.column_name", F.col("m.missing_count").cast("bigint"), "total_missing", "missing_percent")
+    return stacked.select("m.column_name", F.col("m.missing_count").cast("bigint").alias("missing_count"),
+                          "total_missing", "missing_percent")
 
 
 def duplicate_row_count(typed: DataFrame) -> DataFrame:
@@ -195,7 +196,7 @@ FLAG_IQR_OUTLIERS_SQL = (
     "WITH t AS (" + fuel.TYPED_FUEL_SQL + f"), b AS (SELECT {_FENCES} FROM t) "
     "SELECT record_id, (" + " OR ".join(_OUT.values()) + ") AS is_outlier, "
     "list_filter([" + ", ".join(f"CASE WHEN {v} THEN '{c}' END" for c, v in _OUT.items())
-    + "], x -> x IS NOT NULL) AS outlier_columns FROM t, b"
+    + "], lambda x: x IS NOT NULL) AS outlier_columns FROM t, b"
 )
 FUEL_QUALITY_REPORT_SQL = (
     "WITH f AS (" + fuel.FLAGGED_FUEL_SQL + "), t AS (" + fuel.TYPED_FUEL_SQL + "), "
