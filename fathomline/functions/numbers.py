@@ -14,7 +14,11 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def parse_decimal(col: Column | str) -> Column:
     """Text to double: only plain decimal numbers parse; NaN, infinity and junk are null."""
     t = trim_ws(col)
-    value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    # Only digits, '.', 'e', 'E', '+' and '-' may appear; among such strings the
+    # cast accepts exactly those matching DECIMAL_PATTERN, and it is far cheaper
+    # than a regular expression. Letters (NaN, Infinity, 1d, n/a) never get through.
+    plain = F.translate(t, "0123456789.eE+-", "") == ""
+    value = F.when(plain & (t != ""), t.try_cast("double"))
     # NaN and infinity are not below infinity, so they become null with the junk.
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 

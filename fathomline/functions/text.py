@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 # Every character Python's str.strip() treats as white space: ASCII controls
 # \t \n \v \f \r, the separators 0x1C-0x1F, NEL 0x85 and all Unicode space separators.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 WHITESPACE_CLASS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]"
-_EDGE_WHITESPACE = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def trim_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (tabs and Unicode included)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def standardize_text(col: Column | str) -> Column:

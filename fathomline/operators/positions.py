@@ -73,8 +73,15 @@ def typed_columns() -> list[Column]:
 
 
 def canonicalize_positions(raw: DataFrame) -> DataFrame:
-    """Every broadcast typed: trimmed text, renamed fields, UTC time, parsed numbers."""
-    return raw.select(*typed_columns()).select(*POSITION_COLUMNS)
+    """Every broadcast typed: trimmed text, renamed fields, UTC time, parsed numbers.
+
+    The typed row is emitted through a one-element ``inline`` generator, which
+    filters on typed fields cannot be pushed beneath: every field is parsed
+    exactly once, after the scan, instead of once more inside a pushed-down
+    validity filter.
+    """
+    typed = F.inline(F.array(F.struct(*typed_columns())))
+    return raw.select(typed).select(*POSITION_COLUMNS)
 
 
 def is_valid_position(mmsi: Column, ts: Column, lat: Column, lon: Column) -> Column:

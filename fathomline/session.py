@@ -21,9 +21,19 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table, with the session pinned to UTC."""
+    """Read one landed table, with the session pinned to UTC.
+
+    Parquet splits only at row-group boundaries, so a small table in one or two
+    row groups would be typed by one or two tasks. When the scan yields fewer
+    tasks than the cluster has cores, rows are spread round-robin first; large
+    tables already have enough splits and are read as they are.
+    """
     use_utc(spark)
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def checkpoint_root(spark: SparkSession) -> str:
