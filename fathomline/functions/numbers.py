@@ -20,7 +20,8 @@ def parse_decimal(col: Column | str) -> Column:
     plain = F.translate(t, "0123456789.eE+-", "") == ""
     value = F.when(plain & (t != ""), t.try_cast("double"))
     # NaN and infinity are not below infinity, so they become null with the junk.
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    # Adding 0.0 turns -0.0 into 0.0, the value equality and grouping already use.
+    return F.when(F.abs(value) < F.lit(float("inf")), value + F.lit(0.0))
 
 
 def whole_int(value: Column) -> Column:

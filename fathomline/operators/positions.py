@@ -246,3 +246,97 @@ def position_extent(clean: DataFrame) -> DataFrame:
         F.min("latitude").alias("min_latitude"), F.max("latitude").alias("max_latitude"),
         F.min("longitude").alias("min_longitude"), F.max("longitude").alias("max_longitude"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _typed_positions_sql() -> str:
+    from . import sqltext as q
+
+    iso = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?"
+           r"(Z|[+-][0-9]{2}:[0-9]{2})?")
+    t = q.trim("base_date_time")
+    fill1 = f"regexp_replace({t}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '\\1T00:00:00\\2')"
+    fill2 = (f"regexp_replace({fill1}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}})"
+             f"(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '\\1:00\\2')")
+    ts = f"CASE WHEN regexp_full_match({t}, '{iso}') THEN TRY_CAST({fill2} AS TIMESTAMPTZ) END"
+    cols = ["row_id", f"NULLIF({q.trim('mmsi')}, '') AS mmsi", f"{ts} AS timestamp"]
+    for f in RAW_POSITION_FIELDS[2:]:
+        name = POSITION_RENAMES.get(f, f)
+        if f in DOUBLE_FIELDS:
+            cols.append(f"{q.decimal(f)} AS {name}")
+        elif f in INT_FIELDS:
+            d = q.decimal(f)
+            cols.append(f"CASE WHEN ({d}) = floor({d}) AND abs({d}) < 2147483647 THEN CAST({d} AS INTEGER) END AS {name}")
+        else:
+            cols.append(f"{q.trim(f)} AS {name}")
+    return f"SELECT {', '.join(cols)} FROM ais_broadcasts"
+
+
+_VALID = ("mmsi IS NOT NULL AND timestamp IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL "
+          "AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+CANONICAL_POSITIONS_SQL = f"SELECT {', '.join(POSITION_COLUMNS)} FROM ({_typed_positions_sql()})"
+VALID_POSITIONS_SQL = f"SELECT * FROM ({CANONICAL_POSITIONS_SQL}) WHERE {_VALID}"
+DEDUP_POSITIONS_SQL = (
+    "SELECT MIN(row_id) AS row_id, mmsi, timestamp, longitude, latitude, COUNT(*) AS copies "
+    f"FROM ({VALID_POSITIONS_SQL}) GROUP BY mmsi, timestamp, longitude, latitude"
+)
+CLEAN_POSITIONS_SQL = (
+    f"SELECT {', '.join(POSITION_COLUMNS)} FROM (SELECT *, row_number() OVER (PARTITION BY mmsi, timestamp, "
+    f"longitude, latitude ORDER BY row_id) AS rn FROM ({VALID_POSITIONS_SQL})) WHERE rn = 1"
+)
+NORMALIZE_TIMESTAMPS_SQL = (
+    "SELECT row_id, timestamp, strftime(timestamp, '%Y-%m-%dT%H:%M:%SZ') AS timestamp_text "
+    f"FROM ({CANONICAL_POSITIONS_SQL})"
+)
+SPACETIME_BUCKET_SQL = (
+    "SELECT row_id, date_trunc('hour', timestamp) AS hour, CAST(floor(latitude / 0.5) AS BIGINT) AS lat_cell, "
+    f"CAST(floor(longitude / 0.5) AS BIGINT) AS lon_cell FROM ({VALID_POSITIONS_SQL})"
+)
+THIN_BY_CELL_SQL = (
+    "SELECT row_id, mmsi, hour, lat_cell, lon_cell, timestamp, latitude, longitude FROM (SELECT *, "
+    "row_number() OVER (PARTITION BY mmsi, hour, lat_cell, lon_cell ORDER BY timestamp, latitude, longitude, "
+    "row_id) AS rn FROM (SELECT *, date_trunc('hour', timestamp) AS hour, "
+    "CAST(floor(latitude / 0.5) AS BIGINT) AS lat_cell, CAST(floor(longitude / 0.5) AS BIGINT) AS lon_cell "
+    f"FROM ({VALID_POSITIONS_SQL}))) WHERE rn = 1"
+)
+_RANKED_THIN_SQL = (
+    "SELECT *, row_number() OVER (ORDER BY mmsi, timestamp, latitude, longitude, row_id) - 1 AS rank, "
+    f"COUNT(*) OVER () AS n FROM (SELECT t.*, v.speed_knots AS sog FROM ({THIN_BY_CELL_SQL}) t "
+    f"JOIN ({VALID_POSITIONS_SQL}) v USING (row_id))"
+)
+_SAMPLED_SQL = (
+    f"SELECT r.*, CAST(s.i AS INTEGER) AS sample_pos FROM ({_RANKED_THIN_SQL}) r JOIN range(200) s(i) "
+    "ON r.n > 200 AND r.rank = round_even(s.i * (r.n - 1) / 199.0, 0) "
+    f"UNION ALL SELECT r.*, CAST(r.rank AS INTEGER) AS sample_pos FROM ({_RANKED_THIN_SQL}) r WHERE r.n <= 200"
+)
+EVENLY_SPACED_SAMPLE_SQL = f"SELECT sample_pos, row_id, rank FROM ({_SAMPLED_SQL})"
+QUERY_POINTS_SQL = f"SELECT row_id, mmsi, timestamp, latitude, longitude, sog FROM ({_SAMPLED_SQL})"
+HEAD_VALID_SAMPLE_SQL = (
+    "SELECT a.row_id, v.mmsi, a.base_date_time, a.latitude, a.longitude, a.sog, a.cog, a.heading, a.vessel_type, "
+    f"a.length, a.width, a.draft FROM ais_broadcasts a JOIN ({VALID_POSITIONS_SQL}) v USING (row_id) "
+    "ORDER BY a.row_id LIMIT 10000"
+)
+POSITION_EXTENT_SQL = (
+    "SELECT COUNT(DISTINCT mmsi) AS distinct_vessels, MIN(timestamp) AS min_timestamp, MAX(timestamp) AS "
+    "max_timestamp, MIN(latitude) AS min_latitude, MAX(latitude) AS max_latitude, MIN(longitude) AS min_longitude, "
+    f"MAX(longitude) AS max_longitude FROM ({CLEAN_POSITIONS_SQL})"
+)
+POSITION_QUALITY_SQL = (
+    "SELECT CAST(COUNT(*) AS BIGINT) AS raw_rows, "
+    f"(SELECT COUNT(*) FROM ({CLEAN_POSITIONS_SQL})) AS kept_rows, "
+    "MAP {" + ", ".join(f"'{f}': (SELECT COUNT(*) FROM ais_broadcasts WHERE {f} IS NULL OR {f} = '')"
+                        for f in RAW_POSITION_FIELDS) + "} AS blank_counts, "
+    "COUNT(*) FILTER (WHERE timestamp IS NULL) AS invalid_timestamps, "
+    "COUNT(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS missing_coordinates, "
+    "COUNT(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude BETWEEN -90 AND 90 "
+    "AND longitude BETWEEN -180 AND 180)) AS invalid_coordinates, "
+    f"(SELECT COUNT(*) FROM ({VALID_POSITIONS_SQL})) - (SELECT COUNT(*) FROM ({CLEAN_POSITIONS_SQL})) "
+    f"AS duplicate_observations FROM ({CANONICAL_POSITIONS_SQL})"
+)
+PLAN_REQUEST_BATCHES_SQL = (
+    "SELECT query_date, latitude, longitude, coord_rank, CAST(floor(coord_rank / 50) AS INTEGER) AS batch_no, "
+    "first_row_id, point_count FROM (SELECT *, row_number() OVER (PARTITION BY query_date ORDER BY first_row_id) - 1 "
+    "AS coord_rank FROM (SELECT CAST(timestamp AS DATE) AS query_date, latitude, longitude, MIN(row_id) AS "
+    f"first_row_id, COUNT(*) AS point_count FROM ({CLEAN_POSITIONS_SQL}) GROUP BY 1, 2, 3))"
+)

@@ -27,5 +27,5 @@ def decimal(expr: str) -> str:
     t = trim(expr)
     return (
         f"CASE WHEN regexp_full_match({t}, '{_NUM}') AND isfinite(TRY_CAST({t} AS DOUBLE)) "
-        f"THEN TRY_CAST({t} AS DOUBLE) END"
+        f"THEN TRY_CAST({t} AS DOUBLE) + 0.0 END"
     )

@@ -37,7 +37,7 @@ def normalise(value, digits: int = 9):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return float(f"{value:.{digits}g}")
+        return float(f"{value:.{digits}g}") + 0.0
     if isinstance(value, dict):
         return tuple(sorted((k, normalise(v, digits)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):

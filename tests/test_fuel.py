@@ -97,3 +97,22 @@ def test_csv_round_trip_with_quotes(spark, tmp_path):
     df = fuel.read_fuel_csv(spark, str(p))
     row = df.first()
     assert df.columns == ["ship_id", "note"] and row.ship_id == 'S "1"'
+
+
+def test_decimal_parse_agrees_with_pattern_on_fuzzed_text(spark):
+    import random
+    import re
+
+    from fathomline.functions.numbers import DECIMAL_PATTERN, parse_decimal
+
+    rnd = random.Random(3)
+    alphabet = "0123456789.eE+- dx"
+    values = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 6))) for _ in range(5000)]
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = {r.t: r.v for r in df.select("t", parse_decimal("t").alias("v")).collect()}
+    for v in values:
+        s = v.strip()
+        expect = float(s) + 0.0 if re.fullmatch(DECIMAL_PATTERN.strip("^$"), s) else None
+        if expect is not None and abs(expect) == float("inf"):
+            expect = None
+        assert got[v] == expect, v
