@@ -29,6 +29,12 @@ FORECAST_REQUEST = ["latitude", "longitude", "start_date", "end_date", "timezone
 MEASURE_COLUMNS = [MARINE_COLUMNS[v] for v in MARINE_VARIABLES]
 
 
+def body_parses() -> Column:
+    """True when ``body`` is valid JSON whose top level is an object or a list."""
+    first = F.substring(trim_ws(F.col("body")), 1, 1)
+    return F.try_parse_json("body").isNotNull() & first.isin("{", "[")
+
+
 def response_items(responses: DataFrame, endpoint: str) -> DataFrame:
     """Split each landed body into items and accept or reject each with a reason.
 

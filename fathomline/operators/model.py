@@ -219,7 +219,8 @@ def fit_log_linear(training: DataFrame, lv: dict[str, list[str]] | None = None)
         merged = _triangle(np.vstack(blocks)) if blocks else np.zeros((0, width))
         return pd.DataFrame({"n": [int(pdf["n"].sum())], "tri": [merged.ravel().tolist()]})
 
-    grouped = tri.withColumn("_g", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))) \
+    groups = max(1, min(MERGE_GROUPS, int(np.ceil(np.sqrt(training.rdd.getNumPartitions())))))
+    grouped = tri.withColumn("_g", F.pmod(F.spark_partition_id(), F.lit(groups))) \
         .groupBy("_g").applyInPandas(merge_group, "n bigint, tri array<double>")
     parts = grouped.collect()
     n = int(sum(r["n"] for r in parts))

@@ -28,13 +28,17 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], ran
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = group_cols + order_cols
+    # Range partitioning samples its input in a job of its own; keep the input so
+    # the sample, the shuffle and the checkpoint do not each recompute it.
+    source = df.persist()
     tagged = (
-        df.repartitionByRange(n, *keys)
+        source.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
     tagged = cut_lineage(tagged)
+    source.unpersist()
     counts = tagged.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )

@@ -231,9 +231,9 @@ def nearest_spacetime_join(spark, base, max_seconds: float = 3600.0, max_km: flo
 def sea_state_for_positions(spark, base, max_seconds: float = 3600.0, max_km: float = 50.0):
     """Each clean position with its nearest sea-state row within the tolerances and its ten measures."""
     left = clean_positions(spark, base).select("row_id", "mmsi", "timestamp", "latitude", "longitude")
-    matched = band_join(left.select("row_id", "timestamp", "latitude", "longitude"), clean_marine(spark, base),
-                        max_seconds, max_km, carry=MEASURES)
-    return left.join(matched, "row_id", "inner").select(
+    matched = band_join(left, clean_marine(spark, base), max_seconds, max_km, carry=MEASURES,
+                        keep=["mmsi", "timestamp", "latitude", "longitude"])
+    return matched.select(
         "row_id", "mmsi", "timestamp", "latitude", "longitude", "match_status", "matched_marine_timestamp",
         "matched_marine_latitude", "matched_marine_longitude", "time_difference_seconds", "spatial_distance_km",
         "duplicate_match_count", "provenance", *MEASURES,

@@ -157,3 +157,14 @@ def test_zstd_scan_checks_magic_and_reads_misnamed(spark, tmp_path):
     (plain / "c.csv").write_text(text)
     with pytest.raises(ValueError):
         scan_positions(spark, str(plain))
+
+
+def test_itemless_response_still_answers_and_serves(spark):
+    coords = [{"latitude": 1.0, "longitude": 2.0}]
+    ar = archive_rows(spark, [(0, D, coords, MARINE_VARIABLES, dt.datetime(2025, 3, 2), "[]")])
+    near = enrichment.nearest_items(ar).collect()
+    assert [(r.coord_pos, r.item_pos) for r in near] == [(0, None)]
+    pts = points(spark, [(1, "a", dt.datetime(2025, 3, 1, 3, 0), 1.0, 2.0, None)])
+    out = enrichment.enrich_points(pts, ar).first()
+    assert out.response_id == 0 and out.marine_data_available is False
+    assert enrichment.pending_requests(pts, ar).count() == 0
