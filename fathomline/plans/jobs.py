@@ -8,10 +8,14 @@ any other query.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import fuel, fuel_quality, identity, marine, model, positions
+import time
+
+from ..operators import decisions, enrichment, fuel, fuel_quality, identity, marine, model, positions, runs, search
 from ..session import read_table, scratch_path, table_path
 from ..sources import archive, sinks
 from ..streaming.positions import read_counters, start_position_stream
@@ -186,3 +190,89 @@ def stream_position_counters(spark: SparkSession, base: str) -> DataFrame:
     """The streaming job's running counters after the whole table has arrived."""
     job = _run_stream(spark, base)
     return read_counters(spark, job.counters, job.sink)
+
+
+def query_points_job(spark: SparkSession, base: str, out: str, k: int = 200) -> dict[str, str]:
+    """Write the sampled query points and a report of valid rows, points, vessels and ranges."""
+    raw = read_table(spark, base, "ais_broadcasts")
+    pts = positions.query_points(raw, k)
+    paths = sinks.write_clean(pts, out, "query_points")
+    written = spark.read.parquet(paths["parquet"])
+    report = positions.position_extent(written).withColumn(
+        "valid_rows", F.lit(positions.filter_valid_positions(raw).count())
+    ).withColumn("point_count", F.lit(written.count()))
+    paths.update(sinks.write_reports({"query_points_summary": report}, out, sinks.input_provenance(raw)))
+    return paths
+
+
+def sea_state_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
+    """Write every clean position with its nearest sea-state row and the match details."""
+    matched = queries.sea_state_for_positions(spark, base)
+    path = f"{out.rstrip('/')}/positions_sea_state.parquet"
+    matched.write.mode("overwrite").parquet(path)
+    return {"parquet": path}
+
+
+def enrichment_job(spark: SparkSession, base: str, out: str, batch_size: int = 50) -> dict[str, str]:
+    """Write the pending request batches and the enriched points; rerun when new responses land."""
+    pts = queries.clean_positions(spark, base)
+    archive_df = read_table(spark, base, "marine_archive")
+    pending = f"{out.rstrip('/')}/pending_requests.parquet"
+    enrichment.pending_requests(pts, archive_df, batch_size).write.mode("overwrite").parquet(pending)
+    enriched = f"{out.rstrip('/')}/enriched_points.parquet"
+    enrichment.enrich_points(pts, archive_df).write.mode("overwrite").parquet(enriched)
+    return {"pending": pending, "enriched": enriched}
+
+
+def recommend_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
+    """Fit once, decide every context, and write decisions with the model they came from."""
+    dm = queries.decision_model(spark, base)
+    contexts = read_table(spark, base, "operating_contexts")
+    path = f"{out.rstrip('/')}/decisions.parquet"
+    decisions.recommend(contexts, dm).write.mode("overwrite").parquet(path)
+    model_dir = f"{out.rstrip('/')}/model"
+    paths = {"decisions": path}
+    paths.update(sinks.write_reports({
+        "coefficients": dm.fit.as_dataframe(spark), "fit_summary": dm.fit.summary(spark),
+        "scales": spark.createDataFrame([(dm.fuel_scale, dm.co2_scale)], "fuel_scale double, co2_scale double"),
+        "route_medians": spark.createDataFrame(sorted(dm.medians.items()), "route_id string, median_distance double"),
+    }, model_dir, sinks.input_provenance(read_table(spark, base, "fuel_logs"))))
+    return paths
+
+
+def compare_optimizers_job(spark: SparkSession, base: str, out: str, seeds=None, population: int = 30,
+                           iterations: int = 50) -> dict[str, str]:
+    """Run both searches, write run records (with runtime), histories and the comparison tables.
+
+    The comparison tables use objective and prediction columns only; runtime
+    stays in the run records.
+    """
+    seeds = seeds or search.DEFAULT_SEEDS
+    dm = queries.decision_model(spark, base)
+    grid = decisions.objective_grid(read_table(spark, base, "operating_contexts"), dm).persist()
+    runs_df = search.runs_table(grid, seeds)
+    root = out.rstrip("/")
+    records, histories = None, None
+    for opt in search.OPTIMIZERS:
+        started = time.perf_counter()
+        final = search.run_search(runs_df, opt, len(dm.routes), len(dm.fuels), population, iterations)
+        final = final.persist()
+        n = final.count()
+        per_run = (time.perf_counter() - started) / max(n, 1)
+        rec = search.run_records(final, grid, dm.routes, dm.fuels, dm.medians).withColumn(
+            "runtime_seconds", F.lit(per_run))
+        hist = search.convergence(final)
+        records = rec if records is None else records.unionByName(rec)
+        histories = hist if histories is None else histories.unionByName(hist)
+    paths = {"run_records": f"{root}/run_records.parquet", "convergence": f"{root}/convergence.parquet"}
+    records.write.mode("overwrite").parquet(paths["run_records"])
+    histories.write.mode("overwrite").parquet(paths["convergence"])
+    written = spark.read.parquet(paths["run_records"]).drop("runtime_seconds").withColumn(
+        "runtime_seconds", F.lit(None).cast("double"))
+    for name, df in (("optimizer_summary", runs.optimizer_summary(written)),
+                     ("paired_difference", runs.paired_difference(written)),
+                     ("improvement_percent", runs.improvement_percent(written))):
+        paths[name] = f"{root}/{name}.parquet"
+        df.write.mode("overwrite").parquet(paths[name])
+    grid.unpersist()
+    return paths
