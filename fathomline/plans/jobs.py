@@ -13,8 +13,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import time
-
 from ..operators import decisions, enrichment, fuel, fuel_quality, identity, marine, model, positions, runs, search
 from ..session import read_table, scratch_path, table_path
 from ..sources import archive, sinks
