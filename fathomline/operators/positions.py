@@ -66,22 +66,29 @@ def _typed_field(name: str) -> Column:
     return trim_ws(name)
 
 
-def typed_columns() -> list[Column]:
-    return [F.col("row_id")] + [
-        _typed_field(f).alias(POSITION_RENAMES.get(f, f)) for f in RAW_POSITION_FIELDS
-    ]
+def typed_columns(columns: list[str] | None = None) -> list[Column]:
+    """Typed expressions of the requested output columns (all by default), in output order."""
+    wanted = set(columns or POSITION_COLUMNS)
+    out = [F.col("row_id")] if "row_id" in wanted else []
+    for f in RAW_POSITION_FIELDS:
+        name = POSITION_RENAMES.get(f, f)
+        if name in wanted:
+            out.append(_typed_field(f).alias(name))
+    return out
 
 
-def canonicalize_positions(raw: DataFrame) -> DataFrame:
+def canonicalize_positions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every broadcast typed: trimmed text, renamed fields, UTC time, parsed numbers.
 
-    The typed row is emitted through a one-element ``inline`` generator, which
-    filters on typed fields cannot be pushed beneath: every field is parsed
-    exactly once, after the scan, instead of once more inside a pushed-down
-    validity filter.
+    ``columns`` limits the output (and so the fields read and parsed) to what a
+    caller needs. The typed row is emitted through a one-element ``inline``
+    generator, which filters on typed fields cannot be pushed beneath: every
+    field is parsed exactly once, after the scan, instead of once more inside a
+    pushed-down validity filter.
     """
-    typed = F.inline(F.array(F.struct(*typed_columns())))
-    return raw.select(typed).select(*POSITION_COLUMNS)
+    cols = [c for c in POSITION_COLUMNS if c in set(columns or POSITION_COLUMNS)]
+    typed = F.inline(F.array(F.struct(*typed_columns(cols))))
+    return raw.select(typed).select(*cols)
 
 
 def is_valid_position(mmsi: Column, ts: Column, lat: Column, lon: Column) -> Column:
@@ -96,9 +103,15 @@ def valid_flag(df: DataFrame) -> Column:
     return is_valid_position(F.col("mmsi"), F.col("timestamp"), F.col("latitude"), F.col("longitude"))
 
 
-def filter_valid_positions(raw: DataFrame) -> DataFrame:
+def _with_key(columns: list[str] | None) -> list[str] | None:
+    if columns is None:
+        return None
+    return [c for c in POSITION_COLUMNS if c in set(columns) | set(POSITION_KEY) | {"row_id"}]
+
+
+def filter_valid_positions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Typed broadcasts that are valid; repeats stay."""
-    typed = canonicalize_positions(raw)
+    typed = canonicalize_positions(raw, _with_key(columns))
     return typed.where(valid_flag(typed))
 
 
@@ -110,20 +123,24 @@ def dedup_key_counts(valid: DataFrame) -> DataFrame:
 
 
 def dedup_positions(raw: DataFrame) -> DataFrame:
-    return dedup_key_counts(filter_valid_positions(raw))
+    return dedup_key_counts(filter_valid_positions(raw, POSITION_KEY))
 
 
 def keep_first_per_key(valid: DataFrame) -> DataFrame:
     """The earliest landed row of each key; copies of a key collapse map-side first."""
-    payload = [c for c in POSITION_COLUMNS if c not in POSITION_KEY and c != "row_id"]
+    payload = [c for c in POSITION_COLUMNS if c in valid.columns and c not in POSITION_KEY and c != "row_id"]
     first = valid.groupBy(*POSITION_KEY).agg(F.min(F.struct("row_id", *payload)).alias("_w"))
-    return first.select(F.col("_w.row_id").alias("row_id"), *POSITION_KEY,
-                        *[F.col(f"_w.{c}").alias(c) for c in payload]).select(*POSITION_COLUMNS)
+    out = first.select(F.col("_w.row_id").alias("row_id"), *POSITION_KEY,
+                       *[F.col(f"_w.{c}").alias(c) for c in payload])
+    return out.select(*[c for c in POSITION_COLUMNS if c in out.columns])
 
 
-def clean_positions(raw: DataFrame) -> DataFrame:
-    """Typed, valid, deduplicated broadcasts (one row per key, earliest landed)."""
-    return keep_first_per_key(filter_valid_positions(raw))
+def clean_positions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Typed, valid, deduplicated broadcasts (one row per key, earliest landed).
+
+    ``columns`` limits the typed fields carried (the key and row_id always are).
+    """
+    return keep_first_per_key(filter_valid_positions(raw, columns))
 
 
 def normalize_timestamps(raw: DataFrame) -> DataFrame:
@@ -142,7 +159,8 @@ def with_spacetime_bucket(valid: DataFrame) -> DataFrame:
 
 def spacetime_bucket(raw: DataFrame) -> DataFrame:
     """UTC hour and half-degree cell of every valid broadcast."""
-    return with_spacetime_bucket(filter_valid_positions(raw)).select("row_id", "hour", "lat_cell", "lon_cell")
+    return with_spacetime_bucket(filter_valid_positions(raw, POSITION_KEY)).select(
+        "row_id", "hour", "lat_cell", "lon_cell")
 
 
 def thin_valid_by_cell(valid: DataFrame) -> DataFrame:
@@ -164,7 +182,7 @@ def thin_valid_by_cell(valid: DataFrame) -> DataFrame:
 
 
 def thin_by_cell(raw: DataFrame) -> DataFrame:
-    return thin_valid_by_cell(filter_valid_positions(raw)).drop("sog")
+    return thin_valid_by_cell(filter_valid_positions(raw, POSITION_KEY + ["speed_knots"])).drop("sog")
 
 
 def evenly_spaced(rows: DataFrame, k: int = 200, order_cols: list[str] | None = None) -> DataFrame:
@@ -192,7 +210,7 @@ def evenly_spaced_sample(raw: DataFrame, k: int = 200) -> DataFrame:
 
 def query_points(raw: DataFrame, k: int = 200) -> DataFrame:
     """A deterministic, evenly spread sample to request sea conditions for."""
-    thinned = thin_valid_by_cell(filter_valid_positions(raw))
+    thinned = thin_valid_by_cell(filter_valid_positions(raw, POSITION_KEY + ["speed_knots"]))
     return evenly_spaced(thinned, k).select("row_id", "mmsi", "timestamp", "latitude", "longitude", "sog")
 
 
@@ -213,7 +231,8 @@ def position_quality(raw: DataFrame, clean: DataFrame | None = None) -> DataFram
     Blanks are counted on landed text (null or ''); timestamps and coordinates
     after parsing; duplicates are valid rows minus distinct valid keys.
     """
-    typed = raw.select(*[F.col(f).alias("_raw_" + f) for f in RAW_POSITION_FIELDS], *typed_columns())
+    typed = raw.select(*[F.col(f).alias("_raw_" + f) for f in RAW_POSITION_FIELDS],
+                       *typed_columns(["row_id", *POSITION_KEY]))
     valid = valid_flag(typed)
     lat, lon = F.col("latitude"), F.col("longitude")
     blank = F.create_map(*[

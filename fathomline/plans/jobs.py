@@ -213,7 +213,7 @@ def sea_state_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
 
 def enrichment_job(spark: SparkSession, base: str, out: str, batch_size: int = 50) -> dict[str, str]:
     """Write the pending request batches and the enriched points; rerun when new responses land."""
-    pts = queries.clean_positions(spark, base)
+    pts = queries.clean_positions(spark, base, queries.POINT_COLUMNS)
     archive_df = read_table(spark, base, "marine_archive")
     pending = f"{out.rstrip('/')}/pending_requests.parquet"
     enrichment.pending_requests(pts, archive_df, batch_size).write.mode("overwrite").parquet(pending)

@@ -125,8 +125,12 @@ def dedup_positions(spark, base):
     return positions.dedup_positions(_ais(spark, base))
 
 
-def clean_positions(spark, base):
-    return positions.clean_positions(_ais(spark, base))
+def clean_positions(spark, base, columns: list[str] | None = None):
+    return positions.clean_positions(_ais(spark, base), columns)
+
+
+# Fields of a clean position that matching and enrichment use.
+POINT_COLUMNS = ["row_id", "mmsi", "timestamp", "latitude", "longitude", "speed_knots"]
 
 
 def normalize_timestamps(spark, base):
@@ -158,7 +162,7 @@ def position_quality(spark, base):
 
 
 def position_extent(spark, base):
-    return positions.position_extent(clean_positions(spark, base))
+    return positions.position_extent(clean_positions(spark, base, positions.POSITION_KEY))
 
 
 # ---------------------------------------------------------------- sea state
@@ -224,13 +228,13 @@ def identity_quality(spark, base):
 # ---------------------------------------------------------------- matching positions to sea state
 
 def nearest_spacetime_join(spark, base, max_seconds: float = 3600.0, max_km: float = 50.0):
-    left = clean_positions(spark, base).select("row_id", "timestamp", "latitude", "longitude")
+    left = clean_positions(spark, base, POINT_COLUMNS).select("row_id", "timestamp", "latitude", "longitude")
     return band_join(left, clean_marine(spark, base), max_seconds, max_km)
 
 
 def sea_state_for_positions(spark, base, max_seconds: float = 3600.0, max_km: float = 50.0):
     """Each clean position with its nearest sea-state row within the tolerances and its ten measures."""
-    left = clean_positions(spark, base).select("row_id", "mmsi", "timestamp", "latitude", "longitude")
+    left = clean_positions(spark, base, POINT_COLUMNS).select("row_id", "mmsi", "timestamp", "latitude", "longitude")
     matched = band_join(left, clean_marine(spark, base), max_seconds, max_km, carry=MEASURES,
                         keep=["mmsi", "timestamp", "latitude", "longitude"])
     return matched.select(
@@ -251,7 +255,7 @@ def haversine_km(spark, base):
 
 
 def plan_request_batches(spark, base, batch_size: int = 50):
-    return enrichment.plan_request_batches(clean_positions(spark, base), batch_size)
+    return enrichment.plan_request_batches(clean_positions(spark, base, POINT_COLUMNS), batch_size)
 
 
 def request_key(spark, base):
@@ -263,15 +267,16 @@ def nearest_grid_point(spark, base):
 
 
 def containing_hour_lookup(spark, base):
-    return enrichment.containing_hour_lookup(clean_positions(spark, base), _archive(spark, base))
+    return enrichment.containing_hour_lookup(clean_positions(spark, base, POINT_COLUMNS), _archive(spark, base))
 
 
 def enrich_points(spark, base):
-    return enrichment.enrich_points(clean_positions(spark, base), _archive(spark, base))
+    return enrichment.enrich_points(clean_positions(spark, base, POINT_COLUMNS), _archive(spark, base))
 
 
 def pending_requests(spark, base, batch_size: int = 50):
-    return enrichment.pending_requests(clean_positions(spark, base), _archive(spark, base), batch_size)
+    return enrichment.pending_requests(clean_positions(spark, base, POINT_COLUMNS), _archive(spark, base),
+                                       batch_size)
 
 
 # ---------------------------------------------------------------- model and decisions
@@ -320,7 +325,7 @@ def fit_log_linear(spark, base):
 def key_overlap(spark, base):
     """Clean fuel and position row counts and how many fuel ship ids also occur as MMSIs."""
     f = clean_fuel(spark, base)
-    p = clean_positions(spark, base)
+    p = clean_positions(spark, base, positions.POSITION_KEY)
     shared = f.select(F.col("ship_id").alias("id")).where(F.col("id").isNotNull()).intersect(
         p.select(F.col("mmsi").alias("id")))
     return spark.createDataFrame(

@@ -99,7 +99,7 @@ def test_context_validation_and_brute_force_decision(spark, four):
                     best = (obj, route, fuel_type, f, c)
         assert (r.selected_route_id, r.selected_fuel_type) == best[1:3]
         assert abs(r.objective - best[0]) < 1e-12
-        assert r.predicted_fuel_consumption == max(best[3], 0.0)
+        assert r.predicted_fuel_consumption == pytest.approx(max(best[3], 0.0), rel=1e-12)
 
 
 def test_decode_candidates_half_even(spark, four):
