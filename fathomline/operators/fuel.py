@@ -140,7 +140,11 @@ def canonicalize_categories(raw: DataFrame) -> DataFrame:
 
 
 def typed_fuel(raw: DataFrame) -> DataFrame:
-    """Every report with parsed numbers and standardised, canonical text (no row dropped)."""
+    """Every report with parsed numbers and standardised, canonical text (no row dropped).
+
+    The typed row is emitted through a one-element ``inline`` generator so that
+    validation and training filters stay above it: each field is typed once.
+    """
     text = {c: standardize_text(c) for c in FUEL_TEXT_COLUMNS}
     text["fuel_type"] = _relabel(text["fuel_type"], FUEL_TYPE_LABELS)
     text["weather_conditions"] = _relabel(text["weather_conditions"], WEATHER_LABELS)
@@ -148,7 +152,7 @@ def typed_fuel(raw: DataFrame) -> DataFrame:
     cols = [
         (text[c] if c in text else parse_decimal(c)).alias(c) for c in FUEL_COLUMNS
     ]
-    return raw.select("record_id", *cols)
+    return raw.select(F.inline(F.array(F.struct(F.col("record_id"), *cols))))
 
 
 def invalid_reason(df: DataFrame) -> Column:
