@@ -168,3 +168,22 @@ def test_itemless_response_still_answers_and_serves(spark):
     out = enrichment.enrich_points(pts, ar).first()
     assert out.response_id == 0 and out.marine_data_available is False
     assert enrichment.pending_requests(pts, ar).count() == 0
+
+
+def test_stream_lateness_bound_keeps_rows_within_it(spark, tmp_path):
+    # Made-up broadcasts: the second drop holds a row 30 minutes behind the first
+    # drop's latest time (within a 2-hour bound) and a repeat of a first-drop key.
+    first = raw_rows(spark, [(0, "000000001", "2025-03-01T10:00:00", "1", "1"),
+                             (1, "000000001", "2025-03-01T12:00:00", "1", "2")])
+    second = raw_rows(spark, [(2, "000000001", "2025-03-01T11:30:00", "1", "3"),
+                              (3, "000000001", "2025-03-01T12:00:00", "1", "2")])
+    src = tmp_path / "landing"
+    first.coalesce(1).write.parquet(str(src / "drop=0"))
+    second.coalesce(1).write.parquet(str(src / "drop=1"))
+    root = tmp_path / "stream"
+    job = start_position_stream(spark, str(src) + "/drop=*", first.schema, str(root / "sink"), str(root / "c"),
+                                str(root / "ck"), lateness="2 hours", max_files_per_trigger=1)
+    job.await_all()
+    job.stop()
+    kept = sorted(r.row_id for r in spark.read.parquet(str(root / "sink")).collect())
+    assert kept == [0, 1, 2]
