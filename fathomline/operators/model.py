@@ -284,3 +284,31 @@ DEFAULT_CONTEXT_SQL = (
 TARGET_SCALES_SQL = (
     f"SELECT avg(fuel_consumption) AS fuel_scale, avg(co2_emissions) AS co2_scale FROM ({TRAINING_ROWS_SQL})"
 )
+_ONE_HOT_MATCH = " OR ".join(f"(d.category = '{g}' AND t.{g} = d.value)" for g in ONE_HOT_GROUPS)
+DESIGN_MATRIX_SQL = (
+    f"WITH t AS ({TRAINING_ROWS_SQL}), d AS ({OPTION_DOMAINS_SQL}) "
+    "SELECT record_id, 'intercept' AS term, 1.0 AS value FROM t "
+    "UNION ALL SELECT record_id, 'distance', distance FROM t "
+    "UNION ALL SELECT record_id, 'engine_efficiency', engine_efficiency FROM t "
+    "UNION ALL SELECT record_id, 'month_number', CAST(COALESCE(month_number, 1) AS DOUBLE) FROM t "
+    "UNION ALL SELECT record_id, 'distance_per_efficiency', distance / engine_efficiency FROM t "
+    "UNION ALL SELECT record_id, 'efficiency_inverse', 1.0 / engine_efficiency FROM t "
+    "UNION ALL SELECT t.record_id, d.category || '_' || d.value, "
+    f"CASE WHEN {_ONE_HOT_MATCH} THEN 1.0 ELSE 0.0 END FROM t CROSS JOIN d "
+    f"WHERE d.category IN ({', '.join(repr(g) for g in ONE_HOT_GROUPS)})"
+)
+DECODE_CANDIDATES_SQL = (
+    f"WITH d AS ({OPTION_DOMAINS_SQL}), m AS ({ROUTE_MEDIAN_DISTANCE_SQL}), "
+    "c AS (SELECT MAX(cardinality) FILTER (WHERE category = 'route_id') AS nr, "
+    "MAX(cardinality) FILTER (WHERE category = 'fuel_type') AS nf FROM d), "
+    "g AS (SELECT a.hx / 2.0 AS x, b.hy / 2.0 AS y, c.nr, c.nf FROM c, range(-2, 2 * c.nr + 1) a(hx), "
+    "range(-2, 2 * c.nf + 1) b(hy)), "
+    "k AS (SELECT x, y, x >= 0 AND x <= nr - 1 AND y >= 0 AND y <= nf - 1 AS feasible, "
+    "CAST(LEAST(GREATEST(round_even(x, 0), 0), nr - 1) AS INTEGER) AS route_index, "
+    "CAST(LEAST(GREATEST(round_even(y, 0), 0), nf - 1) AS INTEGER) AS fuel_index FROM g) "
+    "SELECT k.x, k.y, k.feasible, k.route_index, k.fuel_index, r.value AS route_id, f.value AS fuel_type, "
+    "m.median_distance AS distance FROM k "
+    "JOIN d r ON r.category = 'route_id' AND r.level_index = k.route_index "
+    "JOIN d f ON f.category = 'fuel_type' AND f.level_index = k.fuel_index "
+    "JOIN m ON m.route_id = r.value"
+)

@@ -457,3 +457,11 @@ def stack_runs(spark, base):
         F.transform(F.array_sort(F.collect_list(F.struct("iteration", "best_objective"))),
                     lambda s: s["best_objective"]).alias("history"))
     return stacked.join(hist, ["context_id", "seed", "optimizer"], "left")
+
+
+# Reference SQL of the key-overlap counts over the landed tables.
+KEY_OVERLAP_SQL = (
+    f"WITH f AS ({fuel.CLEAN_FUEL_SQL}), p AS ({positions.CLEAN_POSITIONS_SQL}) "
+    "SELECT (SELECT COUNT(*) FROM f) AS fuel_rows, (SELECT COUNT(*) FROM p) AS position_rows, "
+    "(SELECT COUNT(DISTINCT ship_id) FROM f WHERE ship_id IN (SELECT mmsi FROM p)) AS shared_ids"
+)
