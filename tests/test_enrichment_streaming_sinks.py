@@ -44,6 +44,7 @@ def item(lat, lon, hours, wave=None, units=None):
 
 
 def test_hour_floor_nearest_item_and_latest_landing(spark):
+    # Made-up archive responses; the last body is deliberately broken JSON.
     pts = points(spark, [(1, "a", dt.datetime(2025, 3, 1, 1, 59, 59), 10.0, 20.0, 1.0),
                          (2, "a", dt.datetime(2025, 3, 1, 5, 0, 0), 30.0, 40.0, 1.0),
                          (3, "b", dt.datetime(2025, 3, 2, 1, 0, 0), 10.0, 20.0, 1.0)])
@@ -126,6 +127,7 @@ def test_write_clean_round_trip_and_empty_header(spark, tmp_path):
 
 
 def test_archive_is_append_only(spark, tmp_path):
+    # Made-up landed responses, one with a deliberately broken body.
     fc = spark.createDataFrame([(0, 1.0, 2.0, D, D, "GMT", ["a"], dt.datetime(2025, 3, 2), "{bad")],
                                "response_id bigint, latitude double, longitude double, start_date date, "
                                "end_date date, timezone string, variables array<string>, landed_at timestamp, "
@@ -143,6 +145,7 @@ def test_archive_is_append_only(spark, tmp_path):
 
 
 def test_zstd_scan_checks_magic_and_reads_misnamed(spark, tmp_path):
+    # Made-up broadcast files: one misnamed .tgz and one uncompressed file that must be refused.
     text = "MMSI,Base-Date Time,LAT\n" + "".join(f"{i:09d},2025-03-01T00:00:00,{i}\n" for i in range(2000))
     d = tmp_path / "drop"
     d.mkdir()

@@ -41,6 +41,7 @@ def test_relabel_is_exact_and_case_sensitive(spark):
 
 
 def test_validation_rules_in_order(spark):
+    # Made-up fuel reports, each breaking one rule on purpose.
     df = frame(spark, [
         {}, {"ship_id": None}, {"ship_id": "  "}, {"distance": "-1", "fuel_type": "LNG"},
         {"engine_efficiency": "100"}, {"engine_efficiency": "100.01"}, {"engine_efficiency": "0"},

@@ -25,6 +25,7 @@ def hourly(times, **values):
 
 
 def test_reject_reasons(spark):
+    # Made-up response bodies, some deliberately truncated or mis-shaped for the test.
     ok = {"hourly": hourly(["2025-03-01T00:00", "2025-03-01T01:00"])}
     missing = {"hourly": {k: v for k, v in hourly(["2025-03-01T00:00"]).items() if k != "wave_height"}}
     bodies = [json.dumps(ok), json.dumps(missing), json.dumps({"x": 1}), json.dumps({"hourly": {"time": []}}),
@@ -38,6 +39,7 @@ def test_reject_reasons(spark):
 
 
 def test_short_long_arrays_units_and_offset(spark):
+    # A made-up forecast item with ragged arrays, a non-numeric cell and non-standard units.
     body = {"utc_offset_seconds": 3600,
             "hourly_units": {"wave_height": "ft", "wave_period": "ft", "ocean_current_velocity": "kn",
                              "sea_surface_temperature": "°F"},
@@ -76,6 +78,7 @@ def pages(spark, bodies):
 
 
 def test_identity_precedence(spark):
+    # Made-up identity hits and a deliberately truncated page, invented for the test.
     hit = {"id": "", "vessel_id": "E-VID", "shiptype": "CARGO", "name": " Flat ", "flag": "",
            "mmsi": 37, "speedKnots": 0, "updated_at": "2024-01-26T21:49:05Z",
            "selfReportedInfo": {"id": "S-ID", "shipname": " ", "mmsi": "000000036", "vesselType": ""},

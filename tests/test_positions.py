@@ -38,6 +38,7 @@ def test_three_row_counters(spark):
 
 
 def test_typing_trims_parses_and_keeps_every_row(spark):
+    # Made-up broadcasts with deliberately dirty fields (padding, bad numbers, impossible times).
     raw = raw_rows(spark, [
         (0, " 000000001\t", "2025-03-01T10:00:00Z", " 4.5", "52.1", {"vessel_type": "70.0", "sog": "1d",
                                                                      "vessel_name": "  NAME@@ "}),
