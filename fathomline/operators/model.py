@@ -79,7 +79,7 @@ def option_domains(training: DataFrame) -> DataFrame:
 
 def levels(training: DataFrame) -> dict[str, list[str]]:
     """Levels of each category, collected once; refuses domains too large for a design row."""
-    rows = option_domains(training).select("category", "value", "level_index").collect()
+    rows = option_domains(training).select("category", "value", "level_index").limit(MAX_LEVELS + 1).collect()
     if len(rows) > MAX_LEVELS:
         raise ValueError(f"{len(rows)} category levels exceed the model limit of {MAX_LEVELS}")
     out: dict[str, list[str]] = {c: [] for c in DOMAIN_CATEGORIES}

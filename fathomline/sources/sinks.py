@@ -62,11 +62,11 @@ def write_reports(reports: dict[str, DataFrame], out_dir: str, provenance: DataF
     base = f"{out_dir.rstrip('/')}/reports"
     for name, df in reports.items():
         path = f"{base}/{name}"
-        df.coalesce(1).write.mode("overwrite").json(path)
+        df.write.mode("overwrite").json(path)
         paths[name] = path
     if provenance is not None:
         path = f"{base}/provenance"
-        provenance.coalesce(1).write.mode("overwrite").json(path)
+        provenance.write.mode("overwrite").json(path)
         paths["provenance"] = path
     return paths
 
