@@ -274,11 +274,15 @@ def _typed_positions_sql() -> str:
 
     iso = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?"
            r"(Z|[+-][0-9]{2}:[0-9]{2})?")
-    t = q.trim("base_date_time")
+    trimmed = q.trim("base_date_time")
+    # Zone-less text is UTC whatever the reading session's time zone is.
+    t = (f"CASE WHEN regexp_matches({trimmed}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {trimmed} "
+         f"ELSE {trimmed} || '+00:00' END")
     fill1 = f"regexp_replace({t}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '\\1T00:00:00\\2')"
     fill2 = (f"regexp_replace({fill1}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}})"
              f"(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '\\1:00\\2')")
-    ts = f"CASE WHEN regexp_full_match({t}, '{iso}') THEN TRY_CAST({fill2} AS TIMESTAMPTZ) END"
+    ts = (f"CASE WHEN regexp_full_match({trimmed}, '{iso}') "
+          f"THEN timezone('UTC', TRY_CAST({fill2} AS TIMESTAMPTZ)) END")
     cols = ["row_id", f"NULLIF({q.trim('mmsi')}, '') AS mmsi", f"{ts} AS timestamp"]
     for f in RAW_POSITION_FIELDS[2:]:
         name = POSITION_RENAMES.get(f, f)
