@@ -244,3 +244,54 @@ def unit_conversion_log(forecasts: DataFrame) -> DataFrame:
 
 
 STANDARD_UNIT_ROWS = [(v, MARINE_COLUMNS[v], STANDARD_UNITS[v]) for v in MARINE_VARIABLES]
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _items_sql(table: str, endpoint: str) -> str:
+    return f"""
+SELECT '{endpoint}' AS endpoint, response_id, variables, body, ok, kind FROM (
+  SELECT response_id, variables, body, ok, CASE WHEN ok THEN json_type(body) END AS kind
+  FROM (SELECT *, json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END)
+        IN ('OBJECT', 'ARRAY') AS ok FROM {table}))"""
+
+
+def _split_sql(source: str) -> str:
+    return f"""
+WITH p AS ({source}),
+items AS (
+  SELECT endpoint, response_id, variables, 0 AS item_pos, CAST(NULL AS JSON) AS item, 'unparseable' AS forced
+  FROM p WHERE NOT ok
+  UNION ALL SELECT endpoint, response_id, variables, 0, CAST(body AS JSON), NULL FROM p WHERE ok AND kind = 'OBJECT'
+  UNION ALL SELECT endpoint, response_id, variables, CAST(i AS INTEGER), json_extract(body, '$[' || i || ']'), NULL
+  FROM p, range(0, CAST(CASE WHEN ok AND kind = 'ARRAY' THEN json_array_length(body) ELSE 0 END AS BIGINT)) t(i)
+),
+parts AS (
+  SELECT *, json_extract(item, '$.hourly') AS hourly FROM items
+),
+timed AS (
+  SELECT *, CASE WHEN json_type(hourly) = 'OBJECT' THEN json_extract(hourly, '$.time') END AS times FROM parts
+)
+SELECT endpoint, response_id, item_pos, variables, hourly, times,
+  CASE WHEN forced IS NOT NULL THEN forced
+       WHEN json_type(item) <> 'OBJECT' OR item IS NULL THEN 'not_an_object'
+       WHEN hourly IS NULL OR json_type(hourly) <> 'OBJECT' THEN 'no_hourly'
+       WHEN times IS NULL OR json_type(times) <> 'ARRAY' OR json_array_length(times) = 0 THEN 'empty_time'
+       WHEN NOT list_has_all(json_keys(hourly), variables) THEN 'missing_variable' END AS reject_reason
+FROM timed"""
+
+
+_SPLIT_SQL = _split_sql(
+    _items_sql("marine_forecasts", "forecast") + " UNION ALL " + _items_sql("marine_archive", "archive")
+)
+SCAN_MARINE_JSON_SQL = (
+    "SELECT endpoint, response_id, item_pos, reject_reason, CAST(CASE WHEN reject_reason IS NULL "
+    f"THEN json_array_length(times) END AS INTEGER) AS n_times FROM ({_SPLIT_SQL})"
+)
+EXPLODE_MARINE_SQL = (
+    "SELECT response_id, item_pos, CAST(i AS INTEGER) AS time_index, json_extract_string(times, '$[' || i || ']') "
+    "AS time_text, "
+    + ", ".join(f"TRY_CAST(json_extract(hourly, '$.{v}[' || i || ']') AS DOUBLE) AS {v}" for v in MARINE_VARIABLES)
+    + f" FROM ({_split_sql(_items_sql('marine_forecasts', 'forecast'))}) s, range(0, CAST(CASE WHEN s.reject_reason "
+    "IS NULL THEN json_array_length(s.times) ELSE 0 END AS BIGINT)) t(i) WHERE s.reject_reason IS NULL"
+)
