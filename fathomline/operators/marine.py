@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..functions.text import trim_ws
 from ..functions.units import (
-    DIRECTION_VARIABLES, HEIGHT_VARIABLES, MARINE_COLUMNS, MARINE_VARIABLES, STANDARD_UNITS, converted,
+    DIRECTION_VARIABLES, FAHRENHEIT_UNITS, FEET_PER_SECOND_UNITS, FEET_UNITS, HEIGHT_VARIABLES, KMH_UNITS,
+    KNOT_UNITS, MARINE_COLUMNS, MARINE_VARIABLES, STANDARD_UNITS, converted,
 )
 
 # Label of forecast rows whose body names no source.
@@ -250,8 +251,10 @@ STANDARD_UNIT_ROWS = [(v, MARINE_COLUMNS[v], STANDARD_UNITS[v]) for v in MARINE_
 
 def _items_sql(table: str, endpoint: str) -> str:
     return f"""
-SELECT '{endpoint}' AS endpoint, response_id, variables, body, ok, kind FROM (
-  SELECT response_id, variables, body, ok, CASE WHEN ok THEN json_type(body) END AS kind
+SELECT '{endpoint}' AS endpoint, response_id, variables, body, ok, kind, req_lat, req_lon FROM (
+  SELECT response_id, variables, body, ok, CASE WHEN ok THEN json_type(body) END AS kind,
+         {"latitude" if endpoint == "forecast" else "NULL"} AS req_lat,
+         {"longitude" if endpoint == "forecast" else "NULL"} AS req_lon
   FROM (SELECT *, json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END)
         IN ('OBJECT', 'ARRAY') AS ok FROM {table}))"""
 
@@ -260,10 +263,12 @@ def _split_sql(source: str) -> str:
     return f"""
 WITH p AS ({source}),
 items AS (
-  SELECT endpoint, response_id, variables, 0 AS item_pos, CAST(NULL AS JSON) AS item, 'unparseable' AS forced
-  FROM p WHERE NOT ok
-  UNION ALL SELECT endpoint, response_id, variables, 0, CAST(body AS JSON), NULL FROM p WHERE ok AND kind = 'OBJECT'
-  UNION ALL SELECT endpoint, response_id, variables, CAST(i AS INTEGER), json_extract(body, '$[' || i || ']'), NULL
+  SELECT endpoint, response_id, variables, req_lat, req_lon, 0 AS item_pos, CAST(NULL AS JSON) AS item,
+         'unparseable' AS forced FROM p WHERE NOT ok
+  UNION ALL SELECT endpoint, response_id, variables, req_lat, req_lon, 0, CAST(body AS JSON), NULL
+  FROM p WHERE ok AND kind = 'OBJECT'
+  UNION ALL SELECT endpoint, response_id, variables, req_lat, req_lon, CAST(i AS INTEGER),
+         json_extract(body, '$[' || i || ']'), NULL
   FROM p, range(0, CAST(CASE WHEN ok AND kind = 'ARRAY' THEN json_array_length(body) ELSE 0 END AS BIGINT)) t(i)
 ),
 parts AS (
@@ -272,7 +277,7 @@ parts AS (
 timed AS (
   SELECT *, CASE WHEN json_type(hourly) = 'OBJECT' THEN json_extract(hourly, '$.time') END AS times FROM parts
 )
-SELECT endpoint, response_id, item_pos, variables, hourly, times,
+SELECT endpoint, response_id, item_pos, variables, req_lat, req_lon, item, hourly, times,
   CASE WHEN forced IS NOT NULL THEN forced
        WHEN json_type(item) <> 'OBJECT' OR item IS NULL THEN 'not_an_object'
        WHEN hourly IS NULL OR json_type(hourly) <> 'OBJECT' THEN 'no_hourly'
@@ -295,3 +300,83 @@ EXPLODE_MARINE_SQL = (
     + f" FROM ({_split_sql(_items_sql('marine_forecasts', 'forecast'))}) s, range(0, CAST(CASE WHEN s.reject_reason "
     "IS NULL THEN json_array_length(s.times) ELSE 0 END AS BIGINT)) t(i) WHERE s.reject_reason IS NULL"
 )
+
+
+def _converted_sql(v: str, value: str, unit: str) -> tuple[str, str]:
+    """(converted value, resulting unit) of one variable, as in :func:`converted`."""
+    std = STANDARD_UNITS[v].replace("'", "''")
+
+    def one_of(units):
+        return f"{unit} IN ({', '.join(repr(u) for u in units)})"
+
+    if v in HEIGHT_VARIABLES:
+        hit = one_of(FEET_UNITS)
+        return (f"CASE WHEN {hit} THEN {value} * 0.3048 ELSE {value} END",
+                f"CASE WHEN {hit} OR {unit} IS NULL THEN '{std}' ELSE {unit} END")
+    if v == "ocean_current_velocity":
+        kmh, kn, fts = one_of(KMH_UNITS), one_of(KNOT_UNITS), one_of(FEET_PER_SECOND_UNITS)
+        return (f"CASE WHEN {kmh} THEN {value} / 3.6 WHEN {kn} THEN {value} * 0.514444 "
+                f"WHEN {fts} THEN {value} * 0.3048 ELSE {value} END",
+                f"CASE WHEN {kmh} OR {kn} OR {fts} OR {unit} IS NULL THEN '{std}' ELSE {unit} END")
+    if v == "sea_surface_temperature":
+        hit = one_of(FAHRENHEIT_UNITS)
+        return (f"CASE WHEN {hit} THEN ({value} - 32.0) * 5.0 / 9.0 ELSE {value} END",
+                f"CASE WHEN {hit} OR {unit} IS NULL THEN '{std}' ELSE {unit} END")
+    return value, f"CASE WHEN {unit} IS NULL THEN '{std}' ELSE {unit} END"
+
+
+def _rows_sql(source: str) -> str:
+    """Hourly rows of accepted items: raw values and stated units per variable."""
+    cols = []
+    for v in MARINE_VARIABLES:
+        cols.append(f"TRY_CAST(json_extract(hourly, '$.{v}[' || i || ']') AS DOUBLE) AS {v}")
+        cols.append(f"json_extract_string(item, '$.hourly_units.{v}') AS unit_{v}")
+    return (
+        "SELECT s.*, CAST(i AS INTEGER) AS time_index, json_extract_string(times, '$[' || i || ']') AS time_text, "
+        + ", ".join(cols)
+        + f" FROM ({_split_sql(source)}) s, range(0, CAST(CASE WHEN s.reject_reason IS NULL "
+        "THEN json_array_length(s.times) ELSE 0 END AS BIGINT)) t(i) WHERE s.reject_reason IS NULL"
+    )
+
+
+CONVERT_UNITS_SQL = " UNION ALL ".join(
+    f"SELECT response_id, item_pos, time_index, '{v}' AS variable, unit_{v} AS source_unit, {v} AS value, "
+    f"{_converted_sql(v, v, 'unit_' + v)[0]} AS converted_value, {_converted_sql(v, v, 'unit_' + v)[1]} AS unit "
+    f"FROM ({_rows_sql(_items_sql('marine_forecasts', 'forecast'))}) WHERE {v} IS NOT NULL"
+    for v in MARINE_VARIABLES
+)
+
+_LATEST_FORECASTS = (
+    "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY latitude, longitude, start_date, end_date, timezone "
+    "ORDER BY landed_at DESC, response_id DESC) AS rn FROM marine_forecasts) WHERE rn = 1)"
+)
+
+
+def _latest_items_sql() -> str:
+    return (f"SELECT 'forecast' AS endpoint, response_id, variables, body, ok, kind, latitude AS req_lat, "
+            "longitude AS req_lon FROM ("
+            "SELECT *, CASE WHEN ok THEN json_type(body) END AS kind FROM (SELECT *, json_valid(body) AND "
+            "json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END) IN ('OBJECT', 'ARRAY') AS ok "
+            f"FROM {_LATEST_FORECASTS}))")
+
+
+def _clean_marine_sql() -> str:
+    rows = _rows_sql(_latest_items_sql())
+    measures = ", ".join(f"{_converted_sql(v, v, 'unit_' + v)[0]} AS {MARINE_COLUMNS[v]}" for v in MARINE_VARIABLES)
+    checks = [f"({MARINE_COLUMNS[v]} < 0 OR {MARINE_COLUMNS[v]} > 360)" for v in DIRECTION_VARIABLES]
+    checks += [f"{MARINE_COLUMNS[v]} < 0" for v in HEIGHT_VARIABLES + ["wave_period", "ocean_current_velocity"]]
+    checks.append("(sea_surface_temperature_c < -100 OR sea_surface_temperature_c > 100)")
+    invalid = " OR ".join(f"COALESCE({c}, FALSE)" for c in checks)
+    return (
+        "SELECT response_id, item_pos, time_index, local_time, "
+        "local_time - to_seconds(COALESCE(TRY_CAST(json_extract(item, '$.utc_offset_seconds') AS BIGINT), 0)) "
+        f"AS timestamp, req_lat AS latitude, req_lon AS longitude, "
+        f"{', '.join(MARINE_COLUMNS[v] for v in MARINE_VARIABLES)}, source, "
+        f"{invalid} AS is_invalid FROM (SELECT *, TRY_CAST(time_text AS TIMESTAMP) AS local_time, "
+        f"COALESCE(json_extract_string(item, '$.source'), '{DEFAULT_FORECAST_SOURCE}') AS source, {measures} "
+        f"FROM ({rows}))"
+    )
+
+
+CLEAN_MARINE_SQL = _clean_marine_sql()
+FLAG_INVALID_MARINE_SQL = f"SELECT response_id, item_pos, time_index, is_invalid FROM ({CLEAN_MARINE_SQL})"
