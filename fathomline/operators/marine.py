@@ -380,3 +380,30 @@ def _clean_marine_sql() -> str:
 
 CLEAN_MARINE_SQL = _clean_marine_sql()
 FLAG_INVALID_MARINE_SQL = f"SELECT response_id, item_pos, time_index, is_invalid FROM ({CLEAN_MARINE_SQL})"
+
+_LATEST_ROWS = _rows_sql(_latest_items_sql())
+UNIT_CONVERSION_LOG_SQL = (
+    "SELECT variable, from_unit, to_unit, COUNT(*) AS converted_cells FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{v}' AS variable, unit_{v} AS from_unit, {_converted_sql(v, v, 'unit_' + v)[1]} AS to_unit, "
+        f"{v} AS value FROM ({_LATEST_ROWS})" for v in MARINE_VARIABLES)
+    + ") WHERE value IS NOT NULL AND from_unit IS NOT NULL AND from_unit <> to_unit GROUP BY 1, 2, 3"
+)
+_PRESENT = " + ".join(
+    f"CASE WHEN list_contains(json_keys(hourly), '{v}') AND {MARINE_COLUMNS[v]} IS NULL THEN 1 ELSE 0 END"
+    for v in MARINE_VARIABLES)
+MARINE_QUALITY_SQL = (
+    "WITH r AS (SELECT c.*, x.hourly, x.item, x.time_text FROM (" + CLEAN_MARINE_SQL + ") c JOIN (SELECT response_id, "
+    f"item_pos, time_index, hourly, item, time_text FROM ({_LATEST_ROWS})) x USING (response_id, item_pos, "
+    "time_index)), f AS (SELECT *, time_index > MIN(time_index) OVER (PARTITION BY response_id, item_pos, "
+    f"time_text) AS rep, {_PRESENT} AS nulls FROM r) "
+    "SELECT response_id, item_pos, COUNT(*) AS row_count, CAST(SUM(nulls) AS BIGINT) AS null_cells, "
+    "COUNT(*) FILTER (WHERE rep) AS repeated_time_count, "
+    "COALESCE(list(time_text ORDER BY time_index) FILTER (WHERE rep), []) AS repeated_times, "
+    "COUNT(*) FILTER (WHERE is_invalid) AS invalid_rows, "
+    "list_filter([" + ", ".join(
+        f"CASE WHEN list_contains(json_keys(ANY_VALUE(hourly)), '{v}') THEN '{v}' END" for v in MARINE_VARIABLES)
+    + "], lambda x: x IS NOT NULL) AS variables_present, "
+    "CAST(json_extract(ANY_VALUE(item), '$.hourly_units') AS MAP(VARCHAR, VARCHAR)) AS units "
+    "FROM f GROUP BY response_id, item_pos"
+)
