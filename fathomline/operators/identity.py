@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import trim_ws
 from ..functions.timestamps import parse_utc_timestamp
+from . import sqltext as q
 
 # Keys that may hold the hits of a page, in the order they are tried.
 HIT_KEYS = ["entries", "data", "results"]
@@ -156,3 +157,59 @@ def identity_quality(pages: DataFrame, identities: DataFrame | None = None) -> D
         "response_id", "reported_total", F.coalesce("rows_kept", F.lit(0)).cast("bigint").alias("rows_kept"),
         counts.cast("map<string,bigint>").alias("null_counts"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _identity_sql() -> str:
+    def part(p: str, key: str) -> str:
+        return {"E": f"json_extract(hit, '$.{key}')",
+                "S": f"CASE WHEN json_type(json_extract(hit, '$.selfReportedInfo')) = 'OBJECT' "
+                     f"THEN json_extract(hit, '$.selfReportedInfo.{key}') END",
+                "R": f"CASE WHEN json_type(json_extract(hit, '$.registryInfo')) = 'ARRAY' AND "
+                     f"json_type(json_extract(hit, '$.registryInfo[0]')) = 'OBJECT' "
+                     f"THEN json_extract(hit, '$.registryInfo[0].{key}') END"}[p]
+
+    numeric = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+    def text(v: str) -> str:
+        s = q.trim(f"json_extract_string({v}, '$')")
+        return (f"CASE WHEN json_type({v}) = 'VARCHAR' THEN NULLIF({s}, '') "
+                f"WHEN json_type({v}) IN {numeric} AND CAST({v} AS DOUBLE) <> 0 "
+                f"THEN CAST(CAST(trunc(CAST({v} AS DOUBLE)) AS BIGINT) AS VARCHAR) END")
+
+    def speed(v: str) -> str:
+        s = q.trim(f"json_extract_string({v}, '$')")
+        return (f"CASE WHEN json_type({v}) IN {numeric} THEN CAST({v} AS DOUBLE) "
+                f"WHEN json_type({v}) = 'VARCHAR' THEN TRY_CAST(NULLIF({s}, '') AS DOUBLE) END")
+
+    cols = []
+    for field, chain in PRECEDENCE.items():
+        pick = speed if field == "speed_knots" else text
+        expr = "COALESCE(" + ", ".join(pick(part(p, k)) for p, k in chain) + ")"
+        if field == "updated_at":
+            iso = (r"[0-9]{4}-[0-9]{2}-[0-9]{2}([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?)?"
+                   r"(Z|[+-][0-9]{2}:[0-9]{2})?")
+            z = f"CASE WHEN regexp_matches({expr}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {expr} ELSE {expr} || '+00:00' END"
+            f1 = f"regexp_replace({z}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '\\1T00:00:00\\2')"
+            f2 = (f"regexp_replace({f1}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}})"
+                  f"(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '\\1:00\\2')")
+            expr = f"CASE WHEN regexp_full_match({expr}, '{iso}') THEN timezone('UTC', TRY_CAST({f2} AS TIMESTAMPTZ)) END"
+        cols.append(f"{expr} AS {field}")
+    keys = " ".join(
+        f"WHEN json_type(json_extract(body, '$.{k}')) = 'ARRAY' AND json_array_length(json_extract(body, '$.{k}')) > 0 "
+        f"THEN '{k}'" for k in HIT_KEYS)
+    return f"""
+WITH p AS (
+  SELECT response_id, body FROM identity_responses
+  WHERE json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END) = 'OBJECT'
+), k AS (SELECT *, CASE {keys} END AS source_key FROM p),
+h AS (
+  SELECT response_id, CAST(i AS INTEGER) AS entry_pos, json_extract(body, '$.' || source_key || '[' || i || ']') AS hit
+  FROM k, range(0, CAST(CASE WHEN source_key IS NULL THEN 0
+                        ELSE json_array_length(json_extract(body, '$.' || source_key)) END AS BIGINT)) t(i)
+)
+SELECT response_id, entry_pos, {', '.join(cols)} FROM h WHERE json_type(hit) = 'OBJECT'"""
+
+
+FLATTEN_IDENTITY_SQL = _identity_sql()
