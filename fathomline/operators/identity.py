@@ -213,3 +213,26 @@ SELECT response_id, entry_pos, {', '.join(cols)} FROM h WHERE json_type(hit) = '
 
 
 FLATTEN_IDENTITY_SQL = _identity_sql()
+
+
+def _identity_quality_sql() -> str:
+    keys = " ".join(
+        f"WHEN json_type(json_extract(body, '$.{k}')) = 'ARRAY' AND json_array_length(json_extract(body, '$.{k}')) > 0 "
+        f"THEN '{k}'" for k in HIT_KEYS)
+    total = "TRY_CAST(json_extract(body, '$.total') AS DOUBLE)"
+    nulls = ", ".join(
+        f"'{f}': COUNT(i.entry_pos) FILTER (WHERE i.{f} IS NULL)" for f in IDENTITY_FIELDS)
+    return f"""
+WITH p AS (
+  SELECT response_id, body FROM identity_responses
+  WHERE json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END) = 'OBJECT'
+), k AS (SELECT *, CASE {keys} END AS source_key FROM p),
+t AS (
+  SELECT response_id, CAST(CASE WHEN source_key IS NULL THEN 0 WHEN {total} > 0 THEN trunc({total})
+         ELSE json_array_length(json_extract(body, '$.' || source_key)) END AS BIGINT) AS reported_total FROM k
+), i AS ({FLATTEN_IDENTITY_SQL})
+SELECT t.response_id, t.reported_total, COUNT(i.entry_pos) AS rows_kept, MAP {{{nulls}}} AS null_counts
+FROM t LEFT JOIN i ON i.response_id = t.response_id GROUP BY t.response_id, t.reported_total"""
+
+
+IDENTITY_QUALITY_SQL = _identity_quality_sql()
