@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import haversine_km as haversine_expr
 from ..functions.text import normalize_header, normalize_position_header
 from ..operators import decisions, enrichment, fuel, fuel_quality, identity, marine, model, positions, runs, search
+from ..operators.spacetime_join import brute_force_sql
 from ..operators.spacetime_join import nearest_spacetime_join as band_join
 from ..session import read_table
 
@@ -465,3 +466,11 @@ KEY_OVERLAP_SQL = (
     "SELECT (SELECT COUNT(*) FROM f) AS fuel_rows, (SELECT COUNT(*) FROM p) AS position_rows, "
     "(SELECT COUNT(DISTINCT ship_id) FROM f WHERE ship_id IN (SELECT mmsi FROM p)) AS shared_ids"
 )
+
+
+# Reference SQL of the matching queries: brute force over the clean positions and clean sea-state rows.
+NEAREST_SPACETIME_JOIN_SQL = brute_force_sql(f"({positions.CLEAN_POSITIONS_SQL})", f"({marine.CLEAN_MARINE_SQL})")
+SEA_STATE_FOR_POSITIONS_SQL = brute_force_sql(
+    f"({positions.CLEAN_POSITIONS_SQL})", f"({marine.CLEAN_MARINE_SQL})",
+    keep=["mmsi", "timestamp", "latitude", "longitude"], carry=MEASURES,
+)
