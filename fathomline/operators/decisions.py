@@ -214,3 +214,36 @@ def decode_candidates(spark: SparkSession, levels: dict[str, list[str]], medians
         "x", "y", feasible.alias("feasible"), ri.alias("route_index"), fi.alias("fuel_index"),
         route_arr[ri].alias("route_id"), fuel_arr[fi].alias("fuel_type"), dists[ri].alias("distance"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _validate_contexts_sql() -> str:
+    def in_domain(col: str, cat: str) -> str:
+        return f"{col} IN (SELECT value FROM d WHERE category = '{cat}')"
+
+    months = ", ".join(repr(m) for m in MONTH_NAMES)
+    return f"""
+WITH d AS ({model.OPTION_DOMAINS_SQL}), dc AS ({model.DEFAULT_CONTEXT_SQL}),
+r AS (
+  SELECT c.context_id, COALESCE(c.ship_type, dc.ship_type) AS ship_type, COALESCE(c.month, dc.month) AS month,
+         COALESCE(c.weather_conditions, dc.weather_conditions) AS weather_conditions,
+         CAST(COALESCE(c.engine_efficiency, dc.engine_efficiency) AS DOUBLE) AS engine_efficiency,
+         c.route_id, c.fuel_type, CAST(COALESCE(c.w_fuel, {DEFAULT_W_FUEL}) AS DOUBLE) AS w_fuel,
+         CAST(COALESCE(c.w_co2, {DEFAULT_W_CO2}) AS DOUBLE) AS w_co2, dc.efficiency_min, dc.efficiency_max
+  FROM operating_contexts c, dc
+)
+SELECT context_id, ship_type, month, weather_conditions, engine_efficiency, route_id, fuel_type, w_fuel, w_co2,
+  CASE WHEN NOT COALESCE({in_domain('ship_type', 'ship_type')}, FALSE) THEN 'unknown_ship_type'
+       WHEN NOT COALESCE({in_domain('month', 'month')} AND month IN ({months}), FALSE) THEN 'unknown_month'
+       WHEN NOT COALESCE({in_domain('weather_conditions', 'weather_conditions')}, FALSE) THEN 'unknown_weather'
+       WHEN route_id IS NOT NULL AND NOT {in_domain('route_id', 'route_id')} THEN 'unknown_route'
+       WHEN fuel_type IS NOT NULL AND NOT {in_domain('fuel_type', 'fuel_type')} THEN 'unknown_fuel_type'
+       WHEN engine_efficiency < efficiency_min OR engine_efficiency > efficiency_max OR engine_efficiency = 0
+            OR isnan(engine_efficiency) THEN 'efficiency_out_of_range'
+       WHEN w_fuel < 0 OR w_co2 < 0 OR w_fuel + w_co2 <= 0 OR isnan(w_fuel) OR isnan(w_co2) THEN 'invalid_weights'
+  END AS reject_reason
+FROM r"""
+
+
+VALIDATE_CONTEXTS_SQL = _validate_contexts_sql()

@@ -300,3 +300,8 @@ MAP_CANONICAL_SQL = (
     + ", ".join((f"{src} AS {dst}" if src else f"CAST(NULL AS DOUBLE) AS {dst}") for dst, src in CANONICAL_FIELDS)
     + f" FROM ({CLEAN_FUEL_SQL})"
 )
+REQUIRE_COLUMNS_SQL = (
+    "SELECT r.column_name, EXISTS (SELECT 1 FROM information_schema.columns c WHERE c.table_name = 'fuel_logs' "
+    "AND lower(c.column_name) = r.column_name) AS present FROM (VALUES "
+    + ", ".join(f"('{c}')" for c in FUEL_COLUMNS) + ") r(column_name)"
+)

@@ -362,3 +362,7 @@ PLAN_REQUEST_BATCHES_SQL = (
     "AS coord_rank FROM (SELECT CAST(timestamp AS DATE) AS query_date, latitude, longitude, MIN(row_id) AS "
     f"first_row_id, COUNT(*) AS point_count FROM ({CLEAN_POSITIONS_SQL}) GROUP BY 1, 2, 3))"
 )
+STREAM_POSITION_COUNTERS_SQL = (
+    "SELECT raw_rows, kept_rows, invalid_timestamps, missing_coordinates, invalid_coordinates, "
+    f"duplicate_observations FROM ({POSITION_QUALITY_SQL})"
+)
