@@ -366,3 +366,12 @@ STREAM_POSITION_COUNTERS_SQL = (
     "SELECT raw_rows, kept_rows, invalid_timestamps, missing_coordinates, invalid_coordinates, "
     f"duplicate_observations FROM ({POSITION_QUALITY_SQL})"
 )
+PENDING_REQUESTS_SQL = (
+    f"WITH b AS ({PLAN_REQUEST_BATCHES_SQL}), "
+    "batches AS (SELECT query_date, batch_no, list({'latitude': latitude, 'longitude': longitude} ORDER BY coord_rank) "
+    "AS coordinates FROM b GROUP BY query_date, batch_no), "
+    "landed AS (SELECT DISTINCT query_date, coordinates FROM marine_archive WHERE json_valid(body) AND "
+    "json_type(CASE WHEN json_valid(body) THEN body ELSE 'null' END) IN ('OBJECT', 'ARRAY')) "
+    "SELECT query_date, batch_no, coordinates FROM batches WHERE NOT EXISTS (SELECT 1 FROM landed l "
+    "WHERE l.query_date = batches.query_date AND l.coordinates = batches.coordinates)"
+)

@@ -38,12 +38,12 @@ def normalise(value, digits: int = 9):
         if math.isnan(value):
             return "nan"
         return float(f"{value:.{digits}g}") + 0.0
+    if hasattr(value, "asDict"):
+        return normalise(value.asDict(), digits)
     if isinstance(value, dict):
         return tuple(sorted((k, normalise(v, digits)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v, digits) for v in value)
-    if hasattr(value, "asDict"):
-        return normalise(tuple(value), digits)
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
         return value.replace(tzinfo=None)
     return value
