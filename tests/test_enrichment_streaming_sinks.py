@@ -190,3 +190,22 @@ def test_stream_lateness_bound_keeps_rows_within_it(spark, tmp_path):
     job.stop()
     kept = sorted(r.row_id for r in spark.read.parquet(str(root / "sink")).collect())
     assert kept == [0, 1, 2]
+
+
+def test_rerun_after_new_response_serves_newly_covered_points(spark):
+    # Made-up positions and archive responses: the second run sees one more landed response.
+    pts = points(spark, [(1, "a", dt.datetime(2025, 3, 1, 4, 10), 1.0, 2.0, 3.0),
+                         (2, "a", dt.datetime(2025, 3, 1, 5, 20), 3.0, 4.0, 3.0)])
+    plan = enrichment.planned_batches(enrichment.plan_request_batches(pts, 50)).collect()
+    assert len(plan) == 1
+    batch = [{"latitude": c.latitude, "longitude": c.longitude} for c in plan[0].coordinates]
+    empty = archive_rows(spark, [(0, dt.date(2025, 3, 2), batch, MARINE_VARIABLES, dt.datetime(2025, 3, 3), "[]")])
+    assert enrichment.pending_requests(pts, empty).count() == 1
+    first = {r.row_id: r.response_id for r in enrichment.enrich_points(pts, empty).collect()}
+    assert first == {1: None, 2: None}
+    landed = json.dumps([item(1.0, 2.0, range(24)), item(3.0, 4.0, range(24))])
+    later = archive_rows(spark, [(0, dt.date(2025, 3, 2), batch, MARINE_VARIABLES, dt.datetime(2025, 3, 3), "[]"),
+                                 (5, D, batch, MARINE_VARIABLES, dt.datetime(2025, 3, 4), landed)])
+    assert enrichment.pending_requests(pts, later).count() == 0
+    second = {r.row_id: (r.response_id, r.wave_height_m) for r in enrichment.enrich_points(pts, later).collect()}
+    assert second == {1: (5, 4.0), 2: (5, 5.0)}
