@@ -27,3 +27,13 @@ def test_compare_optimizers_job(spark, data_root, tmp_path):
     assert rec.count() * 3 == hist.count()
     summary = spark.read.parquet(paths["optimizer_summary"])
     assert summary.where("mean_runtime_seconds IS NOT NULL").count() == 0
+
+
+def test_positions_written_partitioned_by_date(spark, data_root, tmp_path):
+    import os
+
+    paths = jobs.clean_positions_job(spark, f"{data_root}/sf0.001", str(tmp_path / "pos"))
+    parts = [d for d in os.listdir(paths["parquet"]) if d.startswith("date=")]
+    assert parts and all(len(d) == len("date=2025-03-01") for d in parts)
+    back = spark.read.parquet(paths["parquet"])
+    assert back.where("to_date(timestamp) <> date").count() == 0
