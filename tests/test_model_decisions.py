@@ -131,3 +131,20 @@ def test_searches_repeatable_bounded_and_monotone(spark, data_root):
         w = Window.partitionBy("context_id", "seed").orderBy("iteration")
         assert hist.withColumn("p", F.lag("best_objective").over(w)).where("best_objective > p").count() == 0
         assert {r.iteration for r in hist.collect()} == {1, 2, 3}
+
+
+def test_parameter_limits(spark, data_root):
+    from fathomline.operators import positions
+
+    raw = spark.read.parquet(f"{data_root}/sf0.001/ais_broadcasts.parquet")
+    with pytest.raises(ValueError):
+        positions.head_valid_sample(raw, 0)
+    with pytest.raises(ValueError):
+        positions.head_valid_sample(raw, 10001)
+    with pytest.raises(ValueError):
+        positions.evenly_spaced_sample(raw, 1)
+    runs = spark.createDataFrame([(1, 11, [0.1, 0.2])], "context_id bigint, seed int, grid_objective array<double>")
+    with pytest.raises(ValueError):
+        search.run_search(runs, search.DE, 1, 2, population=3)
+    with pytest.raises(ValueError):
+        search.run_search(runs, search.QPSO, 1, 2, iterations=0)
