@@ -192,6 +192,11 @@ def clean_marine(spark, base):
     return marine.clean_marine(_forecasts(spark, base))
 
 
+def rejected_marine_responses(spark, base):
+    """Rejected items of the latest forecast landings, with the reason and the raw body (the quarantine)."""
+    return marine.rejected_responses(_forecasts(spark, base))
+
+
 def flag_invalid_marine(spark, base):
     return marine.flag_invalid_marine(_forecasts(spark, base))
 

@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from fathomline.functions.units import MARINE_VARIABLES
 from fathomline.operators import identity, marine
 
@@ -99,3 +101,14 @@ def test_identity_precedence(spark):
     q = {x.response_id: x for x in q}
     assert set(q) == {0, 2} and q[0].rows_kept == 2 and q[2].reported_total == 0
     assert q[0].null_counts["imo"] == 2
+
+
+def test_rejected_responses_are_quarantined_with_body(spark):
+    # Made-up forecast bodies: one good, one without hourly data, one deliberately truncated.
+    good = json.dumps({"hourly": hourly(["2025-03-01T00:00"])})
+    bodies = [good, json.dumps({"x": 1}), '{"hourly": ']
+    df = forecasts(spark, bodies).withColumn("latitude", F.col("response_id").cast("double"))
+    rows = {r.response_id: r for r in marine.rejected_responses(df).collect()}
+    assert set(rows) == {1, 2}
+    assert rows[1].reject_reason == "no_hourly" and rows[2].reject_reason == "unparseable"
+    assert rows[2].body == '{"hourly": '
