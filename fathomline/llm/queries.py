@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import mixing, quality_rules, sharding
+from . import mixing, quality_rules, sharding, similarity_join
 from .words import read_documents
 
 
@@ -21,3 +21,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that the training mixture takes from every document."""
     return mixing.plan_mixture(read_documents(spark, base_dir))
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's class of texts with at least 80 % common five-word shingles."""
+    return similarity_join.similarity_classes(read_documents(spark, base_dir))

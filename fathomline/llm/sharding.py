@@ -19,7 +19,7 @@ from ..session import cut_lineage
 from .words import text_of
 
 # A shard is permuted in pieces of about this many rows.
-ROWS_PER_PIECE = 50_000
+ROWS_PER_PIECE = 5_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in these low bits
 
 
