@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from . import mixing, quality_rules, sharding, similarity_join
+from . import byte_bpe, mixing, piece_counts, quality_rules, sharding, similarity_join
 from .words import read_documents
 
 
@@ -26,3 +28,18 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's class of texts with at least 80 % common five-word shingles."""
     return similarity_join.similarity_classes(read_documents(spark, base_dir))
+
+
+def _rank_file() -> str:
+    """Ranks of the byte-level vocabulary for many languages, in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count and check sums of every document, encoded and decoded again."""
+    return byte_bpe.token_digests(read_documents(spark, base_dir), _rank_file())
+
+
+def document_piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many word pieces every document has."""
+    return piece_counts.count_pieces(read_documents(spark, base_dir), byte_bpe.read_ranks(_rank_file()))

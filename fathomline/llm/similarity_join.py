@@ -21,7 +21,7 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
@@ -31,7 +31,9 @@ from .links import components
 SHINGLE_WORDS = 5
 PERCENT = 80
 BUCKET_BYTES = 16 << 20
-STAR_ROUNDS = 2
+# Members of a list that the others are checked against before all open pairs are.
+LEADERS = 2
+BROADCAST_ROWS = 1_000_000
 MEMBERS_PER_TASK = 2_000
 _MULTIPLIERS = np.random.default_rng(2).integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -220,6 +222,68 @@ def _shared_lists(bucket: pa.Table) -> pa.Table:
 
 # --- Checking candidates --------------------------------------------------------------
 
+def parity_bits(hashes: np.ndarray) -> bytes:
+    """A short outline of a set: bit i tells whether an odd number of members falls on i.
+
+    Two outlines differ in no more bits than the sets differ in members, which rules out
+    most candidates without their sets. There are at least twice as many bits as members.
+    """
+    bits = max(64, 1 << (2 * len(hashes) - 1).bit_length()) if len(hashes) else 64
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").tobytes()
+
+
+def may_be_linked(outline_a: tuple[int, int], size_a: int, outline_b: tuple[int, int], size_b: int) -> bool:
+    """Outlines are numbers with their bit counts; the longer one is folded onto the shorter."""
+    if 100 * min(size_a, size_b) < PERCENT * max(size_a, size_b):
+        return False
+    (long, bits), (short, fewer) = (outline_a, outline_b) if outline_a[1] >= outline_b[1] else (outline_b, outline_a)
+    while bits > fewer:
+        bits //= 2
+        long = (long >> bits) ^ (long & ((1 << bits) - 1))
+    return (long ^ short).bit_count() <= _most_different(size_a, size_b)
+
+
+def _outline(content: bytes) -> tuple[int, int]:
+    return int.from_bytes(content, "little"), 8 * len(content)
+
+
+def _pairs_batch(pairs: list[tuple[int, int]], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], names=names)
+
+
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of a leader and a member that their outlines allow."""
+    for batch in batches:
+        rows = zip(*[batch.column(c).to_pylist() for c in ("leader", "leader_outline", "leader_size", "node", "outline", "size")], strict=True)
+        yield _pairs_batch([(a, b) for a, bits_a, size_a, b, bits_b, size_b in rows
+                            if may_be_linked(_outline(bits_a), size_a, _outline(bits_b), size_b)], ["leader", "node"])
+
+
+def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by list and block: yield the promising pairs of members in different classes."""
+    current, members = None, []
+
+    def pairs(block: tuple) -> list[tuple[int, int]]:
+        _, low, high = block
+        first = [m for m in members if m[0] == low]
+        second = first if low == high else [m for m in members if m[0] == high]
+        return [(min(a[1], b[1]), max(a[1], b[1])) for i, a in enumerate(first) for b in (second[i + 1 :] if low == high else second)
+                if a[2] != b[2] and may_be_linked(a[4], a[3], b[4], b[3])]
+
+    for batch in batches:
+        found = []
+        for block, low, high, part, node, component, size, outline in zip(*[batch.column(c).to_pylist() for c in (
+                "list", "low", "high", "part", "node", "component", "size", "outline")], strict=True):
+            if (block, low, high) != current:
+                found += pairs(current) if current else []
+                current, members = (block, low, high), []
+            members.append((part, node, component, size, _outline(outline)))
+        yield _pairs_batch(list(set(found)), ["leader", "node"])
+    if current:
+        yield _pairs_batch(pairs(current), ["leader", "node"])
+
+
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The set of each row whose text has the wanted one; other texts under a repeated ``doc_id`` drop out."""
     for rows, data, bounds in chunks(batches, "text"):
@@ -231,49 +295,55 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _check_against_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by leader, its own set first: yield the pairs that are linked."""
-    leader, leading, part = None, np.zeros(0, np.uint64), None
+    group, leading = None, np.zeros(0, np.uint64)
     for batch in batches:
-        a, b = [], []
-        for row_leader, row_part, node, members in zip(*[batch.column(c).to_pylist() for c in ("leader", "part", "node", "members")], strict=True):
-            if (row_leader, row_part) != (leader, part):
-                leader, part, leading = row_leader, row_part, np.frombuffer(members, dtype=np.uint64)
-                continue
+        found = []
+        for leader, part, node, members in zip(*[batch.column(c).to_pylist() for c in ("leader", "part", "node", "members")], strict=True):
             own = np.frombuffer(members, dtype=np.uint64)
-            at = np.searchsorted(leading, own)
-            common = int((leading[np.minimum(at, len(leading) - 1)] == own).sum())
-            if linked(common, len(own), len(leading)):
-                a.append(leader)
-                b.append(node)
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-
-def _linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (``leader``, ``node``) whose sets are alike enough."""
-    part = F.floor((F.row_number().over(Window.partitionBy("leader", "salt").orderBy("node")) - 1) / MEMBERS_PER_TASK)
-    dealt = pairs.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(16))).withColumn("part", 16 * part + F.col("salt")).drop("salt")
-    dealt = cut_lineage(dealt)
+            if (leader, part) != group:
+                group, leading = (leader, part), own
+                continue
+            at = np.minimum(np.searchsorted(leading, own), len(leading) - 1)
+            if linked(int((leading[at] == own).sum()), len(own), len(leading)):
+                found.append((leader, node))
+        yield _pairs_batch(found, ["a", "b"])
+
+
+def _linked_pairs(pairs: DataFrame, texts: DataFrame, holders: DataFrame) -> DataFrame:
+    """Those of the pairs (``leader``, ``node``) whose sets are alike enough, as links ``a``, ``b``.
+
+    ``holders`` names a document for every node; sets are made from its text again, which
+    moves less than keeping all of them. A leader of many is copied to several tasks.
+    """
+    pairs = cut_lineage(pairs.distinct())
+    counts = pairs.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts"))
+    dealt = cut_lineage(pairs.join(counts, "leader").select("leader", "node", F.pmod(F.xxhash64("node"), "parts").alias("part")))
+    nodes = dealt.select("node").union(dealt.select("leader")).distinct()
+    wanted = cut_lineage(holders.select("node", "doc_id").join(nodes, "node"))
+    if wanted.count() <= BROADCAST_ROWS:  # 16 bytes a row; more are joined by a shuffle of the texts
+        wanted = F.broadcast(wanted)
+    sets = cut_lineage(texts.join(wanted, "doc_id").select("node", "text").mapInArrow(_packed_sets, "node long, members binary"))
     heads = dealt.select("leader", "part").distinct().withColumn("node", F.col("leader"))
     both = heads.withColumn("member", F.lit(0)).unionByName(dealt.withColumn("member", F.lit(1)))
-    return (both.join(sets, "node").repartition("leader", "part").sortWithinPartitions("leader", "part", "member")
-            .select("leader", "part", "node", "members").mapInArrow(_check_against_leader, "a long, b long"))
+    return both.join(sets, "node").repartition("leader", "part").sortWithinPartitions("leader", "part", "member").select(
+        "leader", "part", "node", "members").mapInArrow(_check_against_leader, "a long, b long")
 
 
-def _component_of(nodes: DataFrame, links: DataFrame | None) -> DataFrame:
-    if links is None:
-        return nodes.withColumn("component", F.col("node"))
-    found = components(links)
-    return nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+def _component_of(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    return nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def similar_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``node`` (equal for equal sets; null without words) and ``n_shingles`` of every document."""
-    def measured(batches):
+    """Every document's set: ``node`` (equal for equal sets; null without words), ``n_shingles`` and ``outline``."""
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in chunks(batches, "text"):
             sets = shingle_sets(data, bounds)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array([set_node(s) if len(s) else None for s in sets], pa.int64()),
-                 pa.array([len(s) for s in sets], pa.int64())], names=["doc_id", "node", "n_shingles"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measured, "doc_id long, node long, n_shingles long")
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array([parity_bits(s) for s in sets], pa.binary())],
+                names=["doc_id", "node", "n_shingles", "outline"])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        measured, "doc_id long, node long, n_shingles long, outline binary")
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
@@ -284,52 +354,54 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     a null text, has none and is a class of its own. Repeated rows are kept. Further
     columns are ignored.
 
-    Links are checked against one leader per list first, then against another one, and at
-    last between all members of a list that are still in different classes: every pair that
-    could connect two classes is checked, and no pair within a class needs to be.
+    The members of each list are checked against one of them first, then against another
+    one. At last, lists whose members are still in different classes are scanned for every
+    pair that could connect two classes; no pair within a class is looked at.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, ceil(volume / BUCKET_BYTES))
     entries = texts.select("text").mapInArrow(
-        partial(_list_entries, buckets=buckets), "bucket long, keys binary, nodes binary, sizes binary, shared binary")
+        partial(_list_entries, buckets=max(1, ceil(volume / BUCKET_BYTES))),
+        "bucket long, keys binary, nodes binary, sizes binary, shared binary")
     lists = cut_lineage(entries.groupBy("bucket").applyInArrow(
         _shared_lists, "list long, node long, size long, proven boolean").distinct())
 
     measured = cut_lineage(similar_sets(texts))
-    first = measured.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    candidates = lists.filter("not proven").select("node").distinct()
-    wanted = first.join(candidates, "node")
-    sets = cut_lineage(texts.join(wanted, "doc_id").select("node", "text").mapInArrow(
-        _packed_sets, "node long, members binary"))
+    holders = measured.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    nodes = cut_lineage(lists.select("node").distinct())
+    outlines = cut_lineage(measured.select("node", "outline").join(nodes, "node").dropDuplicates(["node"]))
 
-    nodes = lists.select("node").distinct()
+    # A subset list needs no check: its members are linked to the smallest one.
     proven = lists.filter("proven")
     links = cut_lineage(proven.join(proven.groupBy("list").agg(F.min("node").alias("a")), "list").select(
         "a", F.col("node").alias("b")).filter("a <> b").distinct())
-    open_lists = lists.filter("not proven").drop("proven")
-    for turn in range(STAR_ROUNDS + 1):
-        placed = open_lists.drop("component").join(_component_of(nodes, links), "node")
-        spans = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        open_lists = cut_lineage(placed.join(spans.select("list"), "list", "left_semi"))
-        if open_lists.isEmpty():
-            break
-        if turn < STAR_ROUNDS:
-            heads = open_lists.groupBy("list").agg(F.min_by(F.struct("node", "component", "size"), F.xxhash64(F.lit(turn), "node")).alias("head"))
-            pairs = open_lists.join(heads, "list").select(
-                F.col("head.node").alias("leader"), "node", F.col("head.size").alias("leader_size"), "size",
-                (F.col("head.component") == F.col("component")).alias("known"))
+    open_lists = lists.filter("not proven").select("list", "node", "size")
+    for turn in range(LEADERS + 1):
+        placed = open_lists.join(_component_of(nodes, links), "node")
+        spans = placed.groupBy("list").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                           F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts")).filter("least < most")
+        split = cut_lineage(placed.join(spans.select("list", "parts"), "list"))
+        open_lists = split.select("list", "node", "size")
+        if turn < LEADERS:
+            heads = split.groupBy("list").agg(F.min_by(
+                F.struct("node", "component", "size"), F.struct(F.xxhash64(F.lit(turn), "node"), "node")).alias("head"))
+            pairs = split.join(heads, "list").filter("component <> head.component").select(
+                F.col("head.node").alias("leader"), F.col("head.size").alias("leader_size"), "node", "size").distinct()
+            drawn = pairs.join(outlines, "node").join(
+                outlines.select(F.col("node").alias("leader"), F.col("outline").alias("leader_outline")), "leader")
+            promising = drawn.mapInArrow(_promising, "leader long, node long")
         else:
-            other = open_lists.select("list", F.col("node").alias("leader"), F.col("component").alias("leader_component"),
-                                      F.col("size").alias("leader_size"))
-            pairs = open_lists.join(other, "list").filter("leader < node").withColumn(
-                "known", F.col("leader_component") == F.col("component"))
-        pairs = pairs.filter(~F.col("known") & (F.col("leader") != F.col("node")) & (
-            100 * F.least("size", "leader_size") >= PERCENT * F.greatest("size", "leader_size"))).select("leader", "node").distinct()
-        links = cut_lineage(links.union(_linked_pairs(pairs, sets)))
-
-    classes = _component_of(nodes, links).join(first, "node")
+            # Long lists are cut into parts, and every two parts meet in a task of their own.
+            part = F.pmod(F.xxhash64("node"), F.col("parts"))
+            blocks = split.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            promising = blocks.join(outlines, "node").select(
+                "list", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "component",
+                "size", "outline").repartition("list", "low", "high").sortWithinPartitions("list", "low", "high").mapInArrow(
+                _scan_lists, "leader long, node long")
+        links = cut_lineage(links.union(_linked_pairs(promising, texts, holders)))
+
+    classes = _component_of(nodes, links).join(holders, "node")
     smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = first.join(classes.select("node", "component"), "node", "left").join(smallest, "component", "left").select(
-        "node", F.coalesce("component_id", "doc_id").alias("component_id"))
-    return measured.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = classes.join(smallest, "component").select("node", "component_id")
+    classed = holders.join(named, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return measured.join(classed, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
