@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from . import byte_bpe, mixing, piece_counts, quality_rules, sharding, similarity_join
+from . import byte_bpe, mixing, piece_counts, quality_rules, repeated_text, sharding, similarity_join
 from .words import read_documents
 
 
@@ -43,3 +44,9 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_piece_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many word pieces every document has."""
     return piece_counts.count_pieces(read_documents(spark, base_dir), byte_bpe.read_ranks(_rank_file()))
+
+
+def repeated_text_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a check sum of the rest."""
+    return repeated_text.remove_repeats(read_documents(spark, base_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
