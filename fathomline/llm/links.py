@@ -12,18 +12,18 @@ def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for every node of ``links`` (``a``, ``b``).
 
     In every pass a node takes the smallest label among its neighbours and itself, then
-    the label of that label, so distances to the smallest node halve. Labels are written
-    to the checkpoint folder after each pass.
+    the label of the node so named, so distances to the smallest node halve. Labels are
+    written to the checkpoint folder after each pass. They only fall, so their sum tells
+    when nothing changes any more.
     """
-    both = cut_lineage(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).filter("a <> b").distinct())
-    labels = cut_lineage(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
+    once = links.select("a", "b")
+    around = cut_lineage(once.union(links.select("b", "a")).union(links.select("a", "a")).union(links.select("b", "b")).distinct())
+    labels = around.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    total = None
     while True:
-        seen = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
-        nearer = labels.join(seen, labels["node"] == seen["a"]).select(
-            "node", F.col("component").alias("old"), F.least("component", "near").alias("via"))
-        far = labels.select(F.col("node").alias("via"), F.col("component").alias("beyond"))
-        stepped = cut_lineage(nearer.join(far, "via", "left").select(
-            "node", "old", F.least("via", F.coalesce("beyond", "via")).alias("component")))
-        labels = stepped.select("node", "component")
-        if stepped.filter("old <> component").isEmpty():
+        labels = cut_lineage(labels)
+        last, total = total, labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
+        if total == last:
             return labels
+        near = around.join(labels, around["b"] == labels["node"]).groupBy(F.col("a").alias("from")).agg(F.min("component").alias("via"))
+        labels = near.join(labels, near["via"] == labels["node"]).select(F.col("from").alias("node"), "component")

@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 BUCKET_BYTES = 16 << 20
 # Members of a list that the others are checked against before all open pairs are.
-LEADERS = 2
+LEADERS = 1
 BROADCAST_ROWS = 1_000_000
 MEMBERS_PER_TASK = 2_000
 _MULTIPLIERS = np.random.default_rng(2).integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -354,8 +354,7 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     a null text, has none and is a class of its own. Repeated rows are kept. Further
     columns are ignored.
 
-    The members of each list are checked against one of them first, then against another
-    one. At last, lists whose members are still in different classes are scanned for every
+    The members of each list are checked against one of them first. Then lists whose members are still in different classes are scanned for every
     pair that could connect two classes; no pair within a class is looked at.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
