@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, mixing, piece_counts, quality_rules, repeated_text, sharding, similarity_join
+from . import (
+    byte_bpe,
+    mixing,
+    nearest_vectors,
+    pii_scan,
+    piece_counts,
+    quality_rules,
+    repeated_text,
+    secret_scan,
+    sharding,
+    similarity_join,
+)
 from .words import read_documents
 
 
@@ -50,3 +61,19 @@ def repeated_text_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a check sum of the rest."""
     return repeated_text.remove_repeats(read_documents(spark, base_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in every document."""
+    return secret_scan.scan_secrets(read_documents(spark, base_dir))
+
+
+def personal_data_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return pii_scan.scan_personal_data(read_documents(spark, base_dir))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five nearest embeddings to every fiftieth one."""
+    vectors = nearest_vectors.usable_vectors(read_documents(spark, base_dir, "embeddings"))
+    return nearest_vectors.nearest_vectors(vectors, vectors.filter(F.col("id") % 50 == 0))
