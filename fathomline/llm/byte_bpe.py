@@ -213,9 +213,9 @@ def _digest(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterat
 
 def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lists, at = batch.column("ids"), batch.schema.get_field_index("ids")
+        lists = batch.column("ids")
         texts = [vocabulary.decode(lists[i].values.to_numpy(zero_copy_only=False)).tobytes().decode("utf-8", "replace") for i in range(len(lists))]
-        yield batch.set_column(at, "text", pa.array(texts, pa.string()))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
 
 
 def _schema_with(rows: DataFrame, without: str, added: str) -> str:
@@ -234,10 +234,10 @@ def encode_texts(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
 
 
 def decode_texts(tokens: DataFrame, ranks_path: str | Path) -> DataFrame:
-    """Replace ``ids`` by the ``text`` they stand for (an old ``text`` is replaced)."""
-    rows = tokens.drop("text").select(*[c for c in tokens.columns if c not in ("text", "ids")], F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    """All columns of ``tokens`` and ``text``, what ``ids`` stand for (an old ``text`` is replaced; null ids are an empty text)."""
+    rows = tokens.drop("text").withColumn("ids", F.coalesce("ids", F.array().cast("array<int>")))
     vocabulary = Vocabulary(read_ranks(ranks_path))
-    return rows.mapInArrow(partial(_decoded, vocabulary=vocabulary), _schema_with(rows, "ids", "text string"))
+    return rows.mapInArrow(partial(_decoded, vocabulary=vocabulary), _schema_with(rows, "text", "text string"))
 
 
 def token_digests(docs: DataFrame, ranks_path: str | Path) -> DataFrame:

@@ -132,6 +132,8 @@ def _judged(docs: DataFrame, carried: list[Column]) -> DataFrame:
         F.transform("lines", lambda line: F.struct(line_key(line).alias("line"), F.length(line).alias("chars"))).alias("lines"),
         "words")
     measured = repeated_words(measured)
+    # A filter on these figures must not be moved below their computation, which would repeat it many times.
+    measured = measured.select(F.inline(F.array(F.struct(*measured.columns))))
     removed = _boilerplate_of(docs)
     joined = measured.join(removed, measured["own_id"].eqNullSafe(removed["removed_id"])
                            & (measured["own_key"] == removed["removed_key"]), "left")

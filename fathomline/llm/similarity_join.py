@@ -404,3 +404,16 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     named = classes.join(smallest, "component").select("node", "component_id")
     classed = holders.join(named, "node", "left").select("node", F.coalesce("component_id", "doc_id").alias("component_id"))
     return measured.join(classed, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
+    """The document with the smallest ``doc_id`` of every class, all columns kept.
+
+    Documents without words stay. Rows that share a ``doc_id`` stay or go together, but of
+    rows with equal text only one stays.
+    """
+    keepers = similarity_classes(docs).filter(F.col("component_id").eqNullSafe(F.col("doc_id"))).select(
+        F.col("doc_id").alias("kept_id")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("own_id"), F.xxhash64("text").alias("text_key"))
+    kept = rows.join(keepers, F.col("own_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return kept.dropDuplicates(["own_id", "text_key"]).select("row.*")
