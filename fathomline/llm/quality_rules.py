@@ -81,17 +81,22 @@ def boilerplate_lines(docs: DataFrame) -> DataFrame:
 
     Copies of one page must not turn its text into boilerplate, near copies included.
     Each line is therefore counted by the company it keeps: documents are told apart by
-    another line of theirs (the one with the smallest hash), and the count is the
-    effective number of such groups, (sum n)^2 / sum n^2. A thousand copies of a page
-    count about once; a notice under a thousand different pages counts a thousand times.
+    another line of theirs, and the count is the effective number of such groups,
+    (sum n)^2 / sum n^2. A thousand copies of a page count about once; a notice under a
+    thousand different pages counts a thousand times. Two other lines are tried, those
+    with the smallest and the largest hash, and the lower count holds, as one of them may
+    be the line in which near copies differ.
     """
     lines = F.sort_array(F.array_distinct(F.transform(lines_of(text_of("text")), line_key)))
     listed = docs.select("source", lines.alias("lines")).filter(F.size("lines") > 0)
+    line, end = F.col("line"), F.size("lines") - 1
+    others = [F.when(line == F.get("lines", edge), F.get("lines", inner)).otherwise(F.get("lines", edge))
+              for edge, inner in ((F.lit(0), F.lit(1)), (end, end - 1))]
     company = listed.select("source", "lines", F.explode("lines").alias("line")).select(
-        "source", "line", F.when(F.col("line") == F.get("lines", F.lit(0)), F.get("lines", F.lit(1)))
-        .otherwise(F.get("lines", F.lit(0))).alias("other"))
-    groups = company.groupBy("source", "line", "other").agg(F.count("*").cast("double").alias("n"))
-    counts = groups.groupBy("source", "line").agg((F.sum("n") ** 2 / F.sum(F.col("n") ** 2)).alias("documents"))
+        "source", "line", F.posexplode(F.array(*others)).alias("side", "other"))
+    groups = company.groupBy("source", "line", "side", "other").agg(F.count("*").cast("double").alias("n"))
+    sides = groups.groupBy("source", "line", "side").agg((F.sum("n") ** 2 / F.sum(F.col("n") ** 2)).alias("documents"))
+    counts = sides.groupBy("source", "line").agg(F.min("documents").alias("documents"))
     hosts = docs.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("pages"))
     frequent = counts.filter(F.col("documents") > MAX_LINE_DOCUMENTS)
     return frequent.join(hosts, F.col("source").eqNullSafe(F.col("host"))).filter(
