@@ -31,8 +31,6 @@ from .links import components
 SHINGLE_WORDS = 5
 PERCENT = 80
 BUCKET_BYTES = 16 << 20
-# Members of a list that the others are checked against before all open pairs are.
-LEADERS = 1
 BROADCAST_ROWS = 1_000_000
 MEMBERS_PER_TASK = 2_000
 _MULTIPLIERS = np.random.default_rng(2).integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -233,15 +231,18 @@ def parity_bits(hashes: np.ndarray) -> bytes:
     return np.packbits(odd, bitorder="little").tobytes()
 
 
-def may_be_linked(outline_a: tuple[int, int], size_a: int, outline_b: tuple[int, int], size_b: int) -> bool:
-    """Outlines are numbers with their bit counts; the longer one is folded onto the shorter."""
+def promise(outline_a: tuple[int, int], size_a: int, outline_b: tuple[int, int], size_b: int) -> int:
+    """By how many members two sets could differ more and still be linked; below 0 they are not.
+
+    Outlines are numbers with their bit counts; the longer one is folded onto the shorter.
+    """
     if 100 * min(size_a, size_b) < PERCENT * max(size_a, size_b):
-        return False
+        return -1
     (long, bits), (short, fewer) = (outline_a, outline_b) if outline_a[1] >= outline_b[1] else (outline_b, outline_a)
     while bits > fewer:
         bits //= 2
         long = (long >> bits) ^ (long & ((1 << bits) - 1))
-    return (long ^ short).bit_count() <= _most_different(size_a, size_b)
+    return _most_different(size_a, size_b) - (long ^ short).bit_count()
 
 
 def _outline(content: bytes) -> tuple[int, int]:
@@ -257,19 +258,29 @@ def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = zip(*[batch.column(c).to_pylist() for c in ("leader", "leader_outline", "leader_size", "node", "outline", "size")], strict=True)
         yield _pairs_batch([(a, b) for a, bits_a, size_a, b, bits_b, size_b in rows
-                            if may_be_linked(_outline(bits_a), size_a, _outline(bits_b), size_b)], ["leader", "node"])
+                            if promise(_outline(bits_a), size_a, _outline(bits_b), size_b) >= 0], ["leader", "node"])
 
 
-def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by list and block: yield the promising pairs of members in different classes."""
+def _scan_lists(batches: Iterator[pa.RecordBatch], best_only: bool) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by list and block: yield the promising pairs of members in different classes.
+
+    With ``best_only``, of all pairs between the same two classes just the most promising.
+    """
     current, members = None, []
 
     def pairs(block: tuple) -> list[tuple[int, int]]:
         _, low, high = block
         first = [m for m in members if m[0] == low]
         second = first if low == high else [m for m in members if m[0] == high]
-        return [(min(a[1], b[1]), max(a[1], b[1])) for i, a in enumerate(first) for b in (second[i + 1 :] if low == high else second)
-                if a[2] != b[2] and may_be_linked(a[4], a[3], b[4], b[3])]
+        found: dict[tuple[int, int], tuple[int, tuple[int, int]]] = {}
+        for i, a in enumerate(first):
+            for b in second[i + 1 :] if low == high else second:
+                hope = promise(a[4], a[3], b[4], b[3]) if a[2] != b[2] else -1
+                if hope >= 0:
+                    pair = (min(a[1], b[1]), max(a[1], b[1]))
+                    classes = (min(a[2], b[2]), max(a[2], b[2])) if best_only else pair
+                    found[classes] = max(found.get(classes, (-1, pair)), (hope, pair))
+        return [pair for _, pair in found.values()]
 
     for batch in batches:
         found = []
@@ -354,8 +365,10 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     a null text, has none and is a class of its own. Repeated rows are kept. Further
     columns are ignored.
 
-    The members of each list are checked against one of them first. Then lists whose members are still in different classes are scanned for every
-    pair that could connect two classes; no pair within a class is looked at.
+    The members of each list are checked against one of them first. Lists whose members
+    are still in different classes are then scanned, first for the best pair between two
+    classes, and at last for every pair that could connect them. No pair within a class
+    is checked, so a large group of near copies costs few checks.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -375,15 +388,15 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     links = cut_lineage(proven.join(proven.groupBy("list").agg(F.min("node").alias("a")), "list").select(
         "a", F.col("node").alias("b")).filter("a <> b").distinct())
     open_lists = lists.filter("not proven").select("list", "node", "size")
-    for turn in range(LEADERS + 1):
+    for turn in ("leader", "best pairs", "all pairs"):
         placed = open_lists.join(_component_of(nodes, links), "node")
         spans = placed.groupBy("list").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                            F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts")).filter("least < most")
         split = cut_lineage(placed.join(spans.select("list", "parts"), "list"))
         open_lists = split.select("list", "node", "size")
-        if turn < LEADERS:
+        if turn == "leader":
             heads = split.groupBy("list").agg(F.min_by(
-                F.struct("node", "component", "size"), F.struct(F.xxhash64(F.lit(turn), "node"), "node")).alias("head"))
+                F.struct("node", "component", "size"), F.struct(F.xxhash64("node"), "node")).alias("head"))
             pairs = split.join(heads, "list").filter("component <> head.component").select(
                 F.col("head.node").alias("leader"), F.col("head.size").alias("leader_size"), "node", "size").distinct()
             drawn = pairs.join(outlines, "node").join(
@@ -396,7 +409,7 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
             promising = blocks.join(outlines, "node").select(
                 "list", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "component",
                 "size", "outline").repartition("list", "low", "high").sortWithinPartitions("list", "low", "high").mapInArrow(
-                _scan_lists, "leader long, node long")
+                partial(_scan_lists, best_only=turn == "best pairs"), "leader long, node long")
         links = cut_lineage(links.union(_linked_pairs(promising, texts, holders)))
 
     classes = _component_of(nodes, links).join(holders, "node")
