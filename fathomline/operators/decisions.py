@@ -159,8 +159,8 @@ def _decided(validated: DataFrame, dm: DecisionModel) -> DataFrame:
     return scored.withColumn("_best", best).select(
         "*", F.col("_best.route_id").alias("selected_route_id"), F.col("_best.fuel_type").alias("selected_fuel_type"),
         F.col("_best.derived_distance").alias("derived_distance"),
-        F.greatest(F.col("_best.fuel"), F.lit(0.0)).alias("predicted_fuel_consumption"),
-        F.greatest(F.col("_best.co2"), F.lit(0.0)).alias("predicted_co2_emissions"),
+        *[F.when(F.col(f"_best.{part}").isNotNull(), F.greatest(F.col(f"_best.{part}"), F.lit(0.0))).alias(name)
+          for part, name in (("fuel", "predicted_fuel_consumption"), ("co2", "predicted_co2_emissions"))],
         F.col("_best.objective").alias("objective"),
     ).drop("_best", "_scores")
 
@@ -195,6 +195,24 @@ def objective_grid(contexts: DataFrame, dm: DecisionModel) -> DataFrame:
     )
 
 
+def score_vectors(contexts: DataFrame, vectors: DataFrame, dm: DecisionModel) -> DataFrame:
+    """Score search vectors (``context_id``, ``x``, ``y``) for their valid contexts.
+
+    x and y, rounded half to even, number the route and the fuel. Outside the bounds the
+    predictions and the objective are infinite and no route or fuel is named.
+    """
+    routes, fuels = len(dm.routes), len(dm.fuels)
+    valid = validate_contexts(contexts, dm).where(F.col("reject_reason").isNull())
+    inside = (F.col("x") >= 0) & (F.col("x") <= routes - 1) & (F.col("y") >= 0) & (F.col("y") <= fuels - 1)
+    place = F.when(F.col("feasible"), F.bround("x", 0) * fuels + F.bround("y", 0)).cast("int")
+    scored = _scored(valid, dm).select("context_id", "_scores").join(vectors, "context_id").withColumn(
+        "feasible", F.coalesce(inside, F.lit(False))).withColumn("_s", F.get("_scores", place))
+    number = lambda part: F.when(F.col("feasible"), F.col(f"_s.{part}")).otherwise(F.lit(float("inf")))
+    return scored.select("context_id", "x", "y", "feasible", "_s.route_id", "_s.fuel_type",
+                         number("fuel").alias("predicted_fuel_consumption"), number("co2").alias("predicted_co2_emissions"),
+                         number("objective").alias("objective"))
+
+
 def decode_candidates(spark: SparkSession, levels: dict[str, list[str]], medians: dict[str, float]) -> DataFrame:
     """Stand-in vectors (x, y) on a half-step grid around the bounds, decoded to route and fuel."""
     routes, fuels_ = levels["route_id"], levels["fuel_type"]

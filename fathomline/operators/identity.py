@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numbers import parse_decimal
 from ..functions.text import trim_ws
 from ..functions.timestamps import parse_utc_timestamp
 from . import sqltext as q
@@ -40,7 +41,8 @@ PRECEDENCE = {
     "updated_at": [("E", "updatedAt"), ("S", "updatedAt"), ("R", "updatedAt"), ("E", "updated_at")],
 }
 
-_NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_WHOLE_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_NUMERIC_TYPES = (*_WHOLE_TYPES, "DOUBLE", "FLOAT")
 
 
 def _is_number(v: Column) -> Column:
@@ -55,12 +57,15 @@ def usable_text(v: Column) -> Column:
     """
     kind = F.schema_of_variant(v)
     as_text = F.try_variant_get(v, "$", "string")
+    # Whole numbers keep all their digits; a fraction is cut off.
+    exact = F.when(F.schema_of_variant(v).isin(*_WHOLE_TYPES), as_text.try_cast("decimal(38,0)"))
     as_num = F.try_variant_get(v, "$", "double")
+    whole = F.coalesce(exact, (as_num - as_num % 1).try_cast("decimal(38,0)"))
     trimmed = trim_ws(as_text)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(kind == "STRING", F.when(trimmed != "", trimmed))
-        .when(_is_number(v), F.when(as_num != 0, as_num.cast("bigint").cast("string")))
+        .when(_is_number(v), F.when(as_num != 0, whole.cast("string")))
     )
 
 
@@ -71,7 +76,7 @@ def usable_speed(v: Column) -> Column:
     return (
         F.when(v.isNull(), F.lit(None).cast("double"))
         .when(_is_number(v), F.try_variant_get(v, "$", "double"))
-        .when(kind == "STRING", F.when(text != "", text.try_cast("double")))
+        .when(kind == "STRING", parse_decimal(text))
     )
 
 
@@ -88,7 +93,8 @@ def page_hits(pages: DataFrame) -> DataFrame:
     hits = None
     for k in HIT_KEYS:
         hits = F.when(F.col("source_key") == k, arrays[k]) if hits is None else hits.when(F.col("source_key") == k, arrays[k])
-    total = F.try_variant_get(F.col("_page"), "$.total", "double")
+    stated = F.try_variant_get(F.col("_page"), "$.total", "variant")
+    total = F.when(_is_number(stated), F.try_variant_get(stated, "$", "double"))
     total_reported = F.when(total > 0, total.cast("bigint")).otherwise(F.size("_hits").cast("bigint"))
     return (
         pages.withColumn("_page", F.when(is_object, v))

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.numbers import parse_decimal
 from ..functions.text import trim_ws
 from ..functions.units import (
     DIRECTION_VARIABLES, FAHRENHEIT_UNITS, FEET_PER_SECOND_UNITS, FEET_UNITS, HEIGHT_VARIABLES, KMH_UNITS,
     KNOT_UNITS, MARINE_COLUMNS, MARINE_VARIABLES, STANDARD_UNITS, converted,
 )
+from .spacetime_join import MATCHED, requests_in_reach
 
 # Label of forecast rows whose body names no source.
 DEFAULT_FORECAST_SOURCE = "Open-Meteo Marine API"
@@ -87,16 +89,16 @@ def scan_marine_json(forecasts: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def item_measures(items: DataFrame) -> DataFrame:
-    """Per accepted item: measure arrays as doubles, units map, offset, coordinates, source."""
+    """Per accepted item: measure arrays as text (numbers are read strictly later), units map, offset, coordinates, source."""
     arrays = [
-        F.try_variant_get("_item.hourly", f"$.{v}", "array<double>").alias(f"_a_{v}") for v in MARINE_VARIABLES
+        F.try_variant_get("_item.hourly", f"$.{v}", "array<string>").alias(f"_a_{v}") for v in MARINE_VARIABLES
     ]
     return items.where(F.col("reject_reason").isNull()).select(
         "*", *arrays,
         F.try_variant_get("_item.hourly_units", "$", "map<string,string>").alias("units"),
         F.coalesce(F.try_variant_get("_item.utc_offset_seconds", "$", "bigint"), F.lit(0)).alias("_offset"),
-        F.try_variant_get("_item.latitude", "$", "double").alias("item_latitude"),
-        F.try_variant_get("_item.longitude", "$", "double").alias("item_longitude"),
+        parse_decimal(F.try_variant_get("_item.latitude", "$", "string")).alias("item_latitude"),
+        parse_decimal(F.try_variant_get("_item.longitude", "$", "string")).alias("item_longitude"),
         F.try_variant_get("_item.source", "$", "string").alias("_source"),
     )
 
@@ -104,7 +106,7 @@ def item_measures(items: DataFrame) -> DataFrame:
 def unrolled(measured: DataFrame) -> DataFrame:
     """One row per hourly.time entry; measures in the response's own units."""
     rows = measured.select("*", F.posexplode("_time").alias("time_index", "time_text"))
-    values = [F.get(F.col(f"_a_{v}"), F.col("time_index")).alias(v) for v in MARINE_VARIABLES]
+    values = [parse_decimal(F.get(F.col(f"_a_{v}"), F.col("time_index"))).alias(v) for v in MARINE_VARIABLES]
     return rows.select("*", *values).withColumn("time_index", F.col("time_index").cast("int"))
 
 
@@ -143,6 +145,18 @@ def latest_forecasts(forecasts: DataFrame) -> DataFrame:
     return forecasts.join(winners, "response_id", "left_semi")
 
 
+def request_coverage(matched: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per forecast request, how many positions are in its reach and how many of them found a sea-state row."""
+    requests = forecasts.select(*FORECAST_REQUEST).distinct()
+    points = matched.select("timestamp", "latitude", "longitude", (F.col("match_status") == MATCHED).alias("found"))
+    counts = requests_in_reach(points, requests).groupBy("request").agg(
+        F.count("*").alias("reached"), F.count_if("point.found").alias("found"))
+    keyed = requests.select(F.struct(*FORECAST_REQUEST).alias("request"))
+    return keyed.join(counts, "request", "left").select(
+        "request.*", F.coalesce("reached", F.lit(0)).alias("positions_in_reach"), F.coalesce("found", F.lit(0)).alias("positions_found"),
+        (F.col("found") / F.col("reached")).alias("found_share"))
+
+
 def invalid_marine(row_cols: dict[str, Column]) -> Column:
     """True if any standard-unit measure is physically impossible; nulls never flag."""
     checks = []

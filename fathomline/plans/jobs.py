@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import decisions, enrichment, fuel, fuel_quality, identity, marine, model, positions, runs, search
-from ..session import read_table, scratch_path, table_path
+from ..functions.geo import half_degree_cell
+from ..operators.spacetime_join import MATCHED
+from ..session import cut_lineage, read_table, scratch_path, table_path
 from ..sources import archive, sinks
 from ..streaming.positions import read_counters, start_position_stream
 from . import queries
@@ -110,8 +112,24 @@ def modeling_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     return paths
 
 
+def marine_coverage_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Coverage of every forecast request; writes where positions lack sea state, by UTC date and half-degree cell."""
+    matched = cut_lineage(queries.sea_state_for_positions(spark, base).select("timestamp", "latitude", "longitude", "match_status"))
+    missing = matched.filter(F.col("match_status") != MATCHED).groupBy(
+        F.to_date("timestamp").alias("date"), half_degree_cell(F.col("latitude")).alias("lat_cell"),
+        half_degree_cell(F.col("longitude")).alias("lon_cell")).agg(F.count("*").alias("positions"))
+    missing.write.parquet(f"{out.rstrip('/')}/positions_without_sea_state.parquet")
+    return marine.request_coverage(matched, read_table(spark, base, "marine_forecasts"))
+
+
 # ---------------------------------------------------------------- query forms
 
+def marine_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per forecast request, the share of positions in its reach that found a sea-state row."""
+    return marine_coverage_job(spark, base, scratch_path(spark, "marine-coverage"))
+
+
+
 def write_clean(spark: SparkSession, base: str) -> DataFrame:
     """Write the four clean tables to a fresh folder; list what was written with row counts."""
     out = scratch_path(spark, "clean-tables")

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_km as haversine_expr
-from ..functions.text import normalize_header, normalize_position_header
-from ..operators import decisions, enrichment, fuel, fuel_quality, identity, marine, model, positions, runs, search
+from ..functions.text import normalize_header, normalize_position_header, normalized_names
+from ..operators import (
+    decisions, enrichment, fleet, fuel, fuel_quality, identity, marine, model, positions, runs, search,
+)
 from ..operators.spacetime_join import brute_force_sql
 from ..operators.spacetime_join import nearest_spacetime_join as band_join
 from ..session import read_table
@@ -100,11 +102,11 @@ def fuel_quality_report(spark, base):
 
 
 def normalize_headers(spark, base):
-    """Landed header names of the fuel and broadcast tables and their normalised forms."""
+    """Landed header names of the fuel and broadcast tables and their normalised forms; two equal ones are an error."""
     rows = []
     for table, rule in (("fuel_logs", normalize_header), ("ais_broadcasts", normalize_position_header)):
         cols = read_table(spark, base, table).columns
-        rows += [(table, c, rule(c)) for c in cols]
+        rows += [(table, c, n) for c, n in zip(cols, normalized_names(cols, rule), strict=True)]
     return spark.createDataFrame(rows, "table_name string, column_name string, normalized_name string")
 
 
@@ -231,6 +233,27 @@ def identity_quality(spark, base):
     return identity.identity_quality(_pages(spark, base))
 
 
+# ---------------------------------------------------------------- vessels and ships
+
+TRACK_COLUMNS = ["row_id", "mmsi", "timestamp", "latitude", "longitude", "navigation_status"]
+
+
+def position_tracks(spark, base):
+    return fleet.position_tracks(clean_positions(spark, base, TRACK_COLUMNS))
+
+
+def flag_unreachable_positions(spark, base):
+    return fleet.flag_unreachable_positions(clean_positions(spark, base, TRACK_COLUMNS))
+
+
+def identify_vessels(spark, base):
+    return fleet.identify_vessels(clean_positions(spark, base, POINT_COLUMNS), clean_identity(spark, base))
+
+
+def ship_emissions(spark, base):
+    return fleet.ship_emissions(clean_fuel(spark, base))
+
+
 # ---------------------------------------------------------------- matching positions to sea state
 
 def nearest_spacetime_join(spark, base, max_seconds: float = 3600.0, max_km: float = 50.0):
@@ -354,6 +377,16 @@ def score_scenarios(spark, base):
     return decisions.score_scenarios(_contexts(spark, base), decision_model(spark, base))
 
 
+def score_vectors(spark, base):
+    """Score one vector per valid context; the vectors step through and beyond the bounds by context id."""
+    dm, contexts = decision_model(spark, base), _contexts(spark, base)
+    wide, high = 2 * len(dm.routes) + 3, 2 * len(dm.fuels) + 3
+    n = F.col("context_id")
+    vectors = contexts.select("context_id", (F.pmod(n, F.lit(wide)) / 2 - 1).alias("x"),
+                              (F.pmod(F.floor(n / wide), F.lit(high)) / 2 - 1).alias("y"))
+    return decisions.score_vectors(contexts, vectors, dm)
+
+
 def best_decision(spark, base):
     return decisions.best_decision(_contexts(spark, base), decision_model(spark, base))
 

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; every instant in this library is UTC."""
+    """Pin the session time zone to UTC; every instant in this library is UTC.
+
+    JSON objects that repeat a key are valid too; the last value counts.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
