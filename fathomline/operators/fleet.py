@@ -118,7 +118,7 @@ def ship_emissions(clean_fuel: DataFrame) -> DataFrame:
 def _km(a: str, b: str) -> str:
     inner = (f"pow(sin(radians({b}latitude - {a}latitude) / 2), 2) + cos(radians({a}latitude)) * cos(radians({b}latitude))"
              f" * pow(sin(radians({b}longitude - {a}longitude) / 2), 2)")
-    return f"2 * 6371.0 * asin(least(1.0, sqrt({inner})))"
+    return f"CASE WHEN {b}latitude IS NOT NULL THEN 2 * 6371.0 * asin(least(1.0, sqrt({inner}))) END"
 
 
 _NEIGHBOURS = f"""
