@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from . import fuel
 from .fuel import FUEL_COLUMNS, FUEL_NUMERIC_COLUMNS, FUEL_TEXT_COLUMNS
+from .quantiles import exact_quantiles
 
 # Rank accuracy of the approximate quartiles: relative rank error at most 1 / accuracy.
 APPROX_ACCURACY = 10000
@@ -42,14 +43,12 @@ def duplicate_row_count(typed: DataFrame) -> DataFrame:
 
 
 def _quartile_bounds(typed: DataFrame, approximate: bool) -> dict[str, tuple[float | None, float | None]]:
-    """(Q1, Q3) of each numeric column over non-null values; one small aggregate row."""
-    aggs = []
-    for c in FUEL_NUMERIC_COLUMNS:
-        if approximate:
-            aggs.append(F.percentile_approx(c, [0.25, 0.75], APPROX_ACCURACY).alias(c))
-        else:
-            aggs.append(F.percentile(c, F.array(F.lit(0.25), F.lit(0.75))).alias(c))
-    row = typed.agg(*aggs).first()
+    """(Q1, Q3) of each numeric column over non-null values; one row per column is collected."""
+    if approximate:
+        row = typed.agg(*[F.percentile_approx(c, [0.25, 0.75], APPROX_ACCURACY).alias(c) for c in FUEL_NUMERIC_COLUMNS]).first()
+    else:
+        found = exact_quantiles(typed, FUEL_NUMERIC_COLUMNS, [0.25, 0.75]).collect()
+        row = dict.fromkeys(FUEL_NUMERIC_COLUMNS) | {r["column_name"]: r["quantiles"] for r in found}
     out = {}
     for c in FUEL_NUMERIC_COLUMNS:
         v = row[c]
@@ -99,14 +98,16 @@ def _summary(clean: DataFrame, approximate: bool, digits: int | None) -> DataFra
     aggs = []
     for c in FUEL_NUMERIC_COLUMNS:
         x = F.col(c)
-        pct = (F.percentile_approx(x, [0.25, 0.5, 0.75], APPROX_ACCURACY) if approximate
-               else F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))))
+        pct = F.percentile_approx(x, [0.25, 0.5, 0.75], APPROX_ACCURACY) if approximate else F.lit(None)
         aggs.append(F.struct(
             F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
             F.stddev_samp(x).alias("std"), F.min(x).alias("min"), pct.alias("p"), F.max(x).alias("max"),
         ).alias(c))
     one = clean.agg(*aggs)
     s = one.select(F.explode(F.array(*[F.col(c) for c in FUEL_NUMERIC_COLUMNS])).alias("s")).select("s.*")
+    if not approximate:
+        exact = exact_quantiles(clean, FUEL_NUMERIC_COLUMNS, [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "p")
+        s = s.drop("p").join(exact, "column_name", "left")
 
     def r(e):
         return F.bround(e, digits) if digits is not None else e

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from . import fuel
 from .fuel import MONTH_NAMES
+from .quantiles import exact_quantiles
 
 # Categories of the option domains, in report order.
 DOMAIN_CATEGORIES = ["route_id", "fuel_type", "ship_type", "month", "weather_conditions"]
@@ -90,7 +91,7 @@ def levels(training: DataFrame) -> dict[str, list[str]]:
 
 def route_median_distance(training: DataFrame) -> DataFrame:
     """Exact median distance of each route (mean of the middle two for an even count)."""
-    return training.groupBy("route_id").agg(F.percentile("distance", 0.5).alias("median_distance"))
+    return exact_quantiles(training, ["distance"], [0.5], ["route_id"]).select("route_id", F.col("quantiles")[0].alias("median_distance"))
 
 
 def approx_route_median_distance(training: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -102,14 +103,17 @@ def approx_route_median_distance(training: DataFrame, accuracy: int = 10000) ->
 
 def default_context(training: DataFrame) -> DataFrame:
     """Modes of ship type, month and weather (ties: smallest), median and range of efficiency."""
-    return training.agg(
+    median = exact_quantiles(training, ["engine_efficiency"], [0.5]).select(F.col("quantiles")[0].alias("engine_efficiency"))
+    rest = training.agg(
         F.mode("ship_type", True).alias("ship_type"),
         F.mode("month", True).alias("month"),
         F.mode("weather_conditions", True).alias("weather_conditions"),
-        F.percentile("engine_efficiency", 0.5).alias("engine_efficiency"),
         F.min("engine_efficiency").alias("efficiency_min"),
         F.max("engine_efficiency").alias("efficiency_max"),
     )
+    # Two rows, each with a part of the columns, become one.
+    columns = ["ship_type", "month", "weather_conditions", "engine_efficiency", "efficiency_min", "efficiency_max"]
+    return rest.unionByName(median, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in columns])
 
 
 def target_scales(training: DataFrame) -> DataFrame:
