@@ -8,7 +8,7 @@ self-reported part (S, when an object) and its first registry record (R).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import parse_decimal
@@ -138,6 +138,14 @@ def flatten_hits(hits: DataFrame) -> DataFrame:
     return parts.select("response_id", "entry_pos", *cols)
 
 
+def canonical_field_report(spark: SparkSession) -> DataFrame:
+    """Which source fields each identity field is taken from, in the order they are tried."""
+    parts = {"E": "entry", "S": "selfReportedInfo", "R": "registryInfo[0]"}
+    return spark.createDataFrame(
+        [(field, place, f"{parts[part]}.{key}") for field, chain in PRECEDENCE.items() for place, (part, key) in enumerate(chain, 1)],
+        "canonical_field string, priority int, source_field string")
+
+
 def flatten_identity(pages: DataFrame) -> DataFrame:
     return flatten_hits(object_hits(pages))
 

@@ -13,8 +13,9 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import decisions, enrichment, fuel, fuel_quality, identity, marine, model, positions, runs, search
 from ..functions.geo import half_degree_cell
+from ..functions.units import MARINE_COLUMNS, MARINE_VARIABLES, STANDARD_UNITS
+from ..operators import decisions, enrichment, fuel, fuel_quality, identity, marine, model, positions, runs, search
 from ..operators.spacetime_join import MATCHED
 from ..session import cut_lineage, read_table, scratch_path, table_path
 from ..sources import archive, sinks
@@ -22,6 +23,23 @@ from ..streaming.positions import read_counters, start_position_stream
 from . import queries
 
 
+# Units of the fuel data; the source does not state those of distance, fuel and CO2.
+UNCONFIRMED = "unconfirmed"
+FUEL_UNITS = {
+    "distance": UNCONFIRMED, "fuel_consumption": UNCONFIRMED, "co2_emissions": UNCONFIRMED, "engine_efficiency": "%",
+    "distance_per_efficiency": "distance unit / %", "efficiency_inverse": "1 / %", "month_number": "month of the year",
+}
+# What each column of the feature table means.
+FEATURE_MEANINGS = {
+    "record_id": "landing order of the report", "ship_id": "ship as named by the source", "ship_type": "kind of ship",
+    "route_id": "route sailed", "month": "English month name", "distance": "distance sailed in the month",
+    "fuel_type": "fuel burnt", "fuel_consumption": "fuel burnt in the month", "co2_emissions": "CO2 emitted in the month",
+    "weather_conditions": "prevailing weather", "engine_efficiency": "efficiency of the engine",
+    "distance_per_efficiency": "distance divided by efficiency", "efficiency_inverse": "one divided by efficiency",
+    "month_number": "1 to 12 for a known month name",
+}
+
+
 def clean_fuel_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """Clean fuel table (CSV and Parquet) plus quality, distribution and mapping reports."""
     raw = read_table(spark, base, "fuel_logs")
@@ -36,6 +54,7 @@ def clean_fuel_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
             "category_counts": fuel_quality.category_counts(clean),
             "numeric_summary": fuel_quality.numeric_summary(clean),
             "canonical_fields": fuel.canonical_field_report(spark),
+            "schema": sinks.schema_report(clean, FUEL_UNITS),
             "required_columns": fuel.require_columns(raw),
         }
         paths.update(sinks.write_reports(reports, out, sinks.input_provenance(raw)))
@@ -49,7 +68,8 @@ def clean_positions_job(spark: SparkSession, base: str, out: str) -> dict[str, s
     raw = read_table(spark, base, "ais_broadcasts")
     clean = positions.clean_positions(raw).withColumn("date", F.to_date("timestamp"))
     path = f"{out.rstrip('/')}/positions_clean.parquet"
-    clean.write.mode("overwrite").partitionBy("date").parquet(path)
+    # Rows of one date meet in few tasks, busy dates in several, so each date gets few files.
+    clean.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
     written = spark.read.parquet(path).drop("date")
     reports = {
         "position_quality": positions.position_quality(raw),
@@ -61,32 +81,47 @@ def clean_positions_job(spark: SparkSession, base: str, out: str) -> dict[str, s
     return paths
 
 
+def _keep_payloads(spark: SparkSession, base: str, path: str) -> str:
+    """Append all landed response bodies to the archive at ``path``; those already there are left as they are."""
+    tables = (read_table(spark, base, name) for name in ("marine_forecasts", "marine_archive", "identity_responses"))
+    archive.append_to_archive(archive.landed_payloads(*tables), path)
+    return path
+
+
 def clean_marine_job(spark: SparkSession, base: str, out: str, archive_path: str | None = None) -> dict[str, str]:
-    """Clean hourly sea state, quarantined rejects, quality and unit-conversion reports."""
+    """Clean hourly sea state, quarantined rejects, quality, schema and unit-conversion reports.
+
+    Landed bodies are kept unedited under ``archive_path``, by default in the output folder.
+    """
     raw = read_table(spark, base, "marine_forecasts")
-    if archive_path:
-        archive.append_to_archive(
-            archive.landed_payloads(raw, read_table(spark, base, "marine_archive"),
-                                    read_table(spark, base, "identity_responses")), archive_path)
-    paths = sinks.write_clean(marine.clean_marine(raw), out, "marine_clean")
+    kept = _keep_payloads(spark, base, archive_path or f"{out.rstrip('/')}/payload_archive")
+    clean = marine.clean_marine(raw)
+    paths = {"payloads": kept, **sinks.write_clean(clean, out, "marine_clean")}
     rejects = marine.rejected_responses(raw)
     rpath = f"{out.rstrip('/')}/marine_rejected.parquet"
     rejects.write.mode("overwrite").parquet(rpath)
     paths["rejected"] = rpath
     paths.update(sinks.write_reports({
         "marine_quality": marine.marine_quality(raw), "unit_conversion_log": marine.unit_conversion_log(raw),
+        "schema": sinks.schema_report(clean, {MARINE_COLUMNS[v]: STANDARD_UNITS.get(v) for v in MARINE_VARIABLES}),
     }, out, sinks.input_provenance(raw)))
     return paths
 
 
-def clean_identity_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
-    """Identity table (CSV and Parquet) and per-page quality."""
+def clean_identity_job(spark: SparkSession, base: str, out: str, archive_path: str | None = None) -> dict[str, str]:
+    """Identity table (CSV and Parquet), per-page quality, schema and the mapping of source fields.
+
+    Landed pages are kept unedited under ``archive_path``, by default in the output folder.
+    """
     raw = read_table(spark, base, "identity_responses")
     ids = identity.clean_identity(raw).persist()
     try:
-        paths = sinks.write_clean(ids, out, "identity_clean")
-        paths.update(sinks.write_reports({"identity_quality": identity.identity_quality(raw, ids)}, out,
-                                         sinks.input_provenance(raw)))
+        kept = _keep_payloads(spark, base, archive_path or f"{out.rstrip('/')}/payload_archive")
+        paths = {"payloads": kept, **sinks.write_clean(ids, out, "identity_clean")}
+        paths.update(sinks.write_reports({
+            "identity_quality": identity.identity_quality(raw, ids),
+            "canonical_fields": identity.canonical_field_report(spark), "schema": sinks.schema_report(ids, {"speed_knots": "kn"}),
+        }, out, sinks.input_provenance(raw)))
     finally:
         ids.unpersist()
     return paths
@@ -95,13 +130,14 @@ def clean_identity_job(spark: SparkSession, base: str, out: str) -> dict[str, st
 def modeling_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     """Feature table with data dictionary, profile, option domains and key-overlap counts."""
     raw = read_table(spark, base, "fuel_logs")
+    fuel.check_required(raw)
     feats = model.modeling_dataset(raw)
     paths = sinks.write_clean(feats, out, "modeling_dataset")
     training = model.training_rows(feats)
     dictionary = spark.createDataFrame(
         [(c, "feature" if c in ("distance_per_efficiency", "efficiency_inverse", "month_number") else
-          ("target" if c in model.TARGETS else ("key" if c == "record_id" else "input")), None)
-         for c in feats.columns], "column_name string, role string, unit string")
+          ("target" if c in model.TARGETS else ("key" if c == "record_id" else "input")), FUEL_UNITS.get(c),
+          FEATURE_MEANINGS[c]) for c in feats.columns], "column_name string, role string, unit string, meaning string")
     paths.update(sinks.write_reports({
         "data_dictionary": dictionary,
         "missing_profile": fuel_quality.missing_profile(feats.select("record_id", *fuel.FUEL_COLUMNS)),
@@ -129,7 +165,6 @@ def marine_coverage(spark: SparkSession, base: str) -> DataFrame:
     return marine_coverage_job(spark, base, scratch_path(spark, "marine-coverage"))
 
 
-
 def write_clean(spark: SparkSession, base: str) -> DataFrame:
     """Write the four clean tables to a fresh folder; list what was written with row counts."""
     out = scratch_path(spark, "clean-tables")

@@ -37,3 +37,19 @@ def test_positions_written_partitioned_by_date(spark, data_root, tmp_path):
     assert parts and all(len(d) == len("date=2025-03-01") for d in parts)
     back = spark.read.parquet(paths["parquet"])
     assert back.where("to_date(timestamp) <> date").count() == 0
+
+
+def test_jobs_keep_payloads_and_describe_their_tables(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    for job in (jobs.clean_marine_job, jobs.clean_identity_job):
+        paths = job(spark, base, str(tmp_path / job.__name__))
+        landed = spark.read.parquet(f"{base}/identity_responses.parquet").select("response_id", "body")
+        kept = spark.read.parquet(paths["payloads"]).filter("endpoint = 'identity'").select("response_id", "payload")
+        assert landed.exceptAll(kept).isEmpty() and kept.exceptAll(landed).isEmpty()
+        assert spark.read.json(paths["schema"]).count() > 5
+    mapping = spark.read.json(paths["canonical_fields"]).filter("canonical_field = 'flag'").orderBy("priority")
+    assert [r["source_field"] for r in mapping.collect()] == ["registryInfo[0].flag", "selfReportedInfo.flag", "entry.flag"]
+    dictionary = {r["column_name"]: r for r in spark.read.json(
+        jobs.modeling_job(spark, base, str(tmp_path / "model"))["data_dictionary"]).collect()}
+    assert dictionary["co2_emissions"]["unit"] == "unconfirmed" and dictionary["engine_efficiency"]["unit"] == "%"
+    assert all(r["meaning"] for r in dictionary.values())
