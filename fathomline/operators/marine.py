@@ -219,20 +219,21 @@ def marine_quality(forecasts: DataFrame) -> DataFrame:
     nulls = sum((F.when(present[v] & F.col(MARINE_COLUMNS[v]).isNull(), 1).otherwise(0) for v in MARINE_VARIABLES),
                 F.lit(0))
     first_seen = F.min("time_index").over(Window.partitionBy("response_id", "item_pos", "time_text"))
-    per_row = rows.select(
-        "response_id", "item_pos", "time_index", "time_text", "is_invalid", "units", "_hourly",
-        nulls.alias("_nulls"),
-    ).withColumn("_repeat", F.col("time_index") > first_seen)
     present_list = F.filter(
         F.array(*[F.when(present[v], F.lit(v)) for v in MARINE_VARIABLES]), lambda x: x.isNotNull()
     )
+    # Only names travel with the hours, not the response's arrays.
+    per_row = rows.select(
+        "response_id", "item_pos", "time_index", "time_text", "is_invalid", "units",
+        present_list.alias("_present"), nulls.alias("_nulls"),
+    ).withColumn("_repeat", F.col("time_index") > first_seen)
     agg = per_row.groupBy("response_id", "item_pos").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum("_nulls").cast("bigint").alias("null_cells"),
         F.count_if("_repeat").alias("repeated_time_count"),
         F.array_sort(F.collect_list(F.when(F.col("_repeat"), F.struct("time_index", "time_text")))).alias("_rep"),
         F.count_if("is_invalid").alias("invalid_rows"),
-        F.first(present_list).alias("variables_present"),
+        F.first("_present").alias("variables_present"),
         F.first("units").alias("units"),
     )
     return agg.select(

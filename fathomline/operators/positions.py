@@ -240,10 +240,11 @@ def position_quality(raw: DataFrame, clean: DataFrame | None = None) -> DataFram
         x for f in RAW_POSITION_FIELDS
         for x in (F.lit(f), F.count_if(F.col("_raw_" + f).isNull() | (F.col("_raw_" + f) == "")))
     ])
-    kept = F.count_distinct(F.when(valid, F.col("mmsi")), F.col("timestamp"), lon, lat)
-    agg = typed.agg(
+    # Distinct keys are counted apart from the counters, which then need no shuffle by key.
+    keys = raw.select(*typed_columns(["row_id", *POSITION_KEY]))
+    kept = keys.where(valid_flag(keys)).groupBy(*POSITION_KEY).agg(F.lit(1)).agg(F.count("*").alias("kept_rows"))
+    counters = typed.agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        kept.alias("kept_rows"),
         blank.alias("blank_counts"),
         F.count_if(F.col("timestamp").isNull()).alias("invalid_timestamps"),
         F.count_if(lat.isNull() | lon.isNull()).alias("missing_coordinates"),
@@ -251,6 +252,8 @@ def position_quality(raw: DataFrame, clean: DataFrame | None = None) -> DataFram
         .alias("invalid_coordinates"),
         F.count_if(valid).alias("_valid"),
     )
+    both = counters.unionByName(kept, allowMissingColumns=True)
+    agg = both.agg(*[F.first(c, ignorenulls=True).alias(c) for c in both.columns])
     return agg.select(
         "raw_rows", F.col("kept_rows").cast("bigint"), "blank_counts", "invalid_timestamps",
         "missing_coordinates", "invalid_coordinates",
