@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
 
+def release_finished_steps(spark: SparkSession) -> None:
+    """Free memory and shuffle files of steps that nothing refers to any more.
+
+    Spark drops them only when the driver happens to collect garbage, which long chains
+    of short jobs may put off until the disk is full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node reachable) for every node of ``links`` (``a``, ``b``).
 
@@ -21,6 +33,7 @@ def components(links: DataFrame) -> DataFrame:
     labels = around.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     total = None
     while True:
+        release_finished_steps(links.sparkSession)
         labels = cut_lineage(labels)
         last, total = total, labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
         if total == last:
