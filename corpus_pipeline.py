@@ -9,15 +9,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fathomline.llm import byte_bpe, mixing, quality_rules, secret_scan, similarity_join
 from fathomline.llm.words import read_documents
 from fathomline.session import scratch_path
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """Bring the column ``n_chars``, where there is one, up to date with the text."""
+    return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and boilerplate lines from the others."""
-    return quality_rules.keep_good_documents(docs)
+    return _measured(quality_rules.keep_good_documents(docs))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -27,7 +33,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace credentials in the texts by their kind."""
-    return secret_scan.mask_secrets(docs)
+    return _measured(secret_scan.mask_secrets(docs))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .words import BLANKS, characters_in, text_of, word_count, words_of
+from .words import BLANKS, characters_in, text_of, words_of
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
