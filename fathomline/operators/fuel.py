@@ -65,12 +65,12 @@ CANONICAL_FIELDS = [
 def read_fuel_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read landed fuel CSV files as text with normalised headers.
 
-    A missing path is an error. Doubled quotes are unescaped. Missing-value
+    A missing path is an error, and so are files whose headers differ. Doubled quotes are unescaped. Missing-value
     tokens are left for :func:`scan_fuel_text`.
     """
     df = (
         spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-        .option("nullValue", None).option("emptyValue", "").csv(path)
+        .option("nullValue", None).option("emptyValue", "").option("enforceSchema", False).csv(path)
     )
     return df.toDF(*normalized_names(df.columns, normalize_header))
 

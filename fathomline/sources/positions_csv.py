@@ -9,6 +9,11 @@ is refused. The decompressed text is read with every field as a string.
 
 from __future__ import annotations
 
+import csv
+import io
+from functools import reduce
+
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +24,8 @@ from ..session import scratch_path
 # The first four bytes of every Zstandard frame.
 ZSTD_MAGIC = bytes([0x28, 0xB5, 0x2F, 0xFD])
 ZSTD_SUFFIXES = (".zst", ".zstd")
+# Read from the start of a file to find its header line.
+HEADER_BYTES = 1 << 16
 
 
 def _jpath(spark: SparkSession, path: str):
@@ -47,25 +54,26 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def leading_bytes(spark: SparkSession, path: str, n: int = 4) -> bytes:
-    """The first ``n`` bytes of one file, read through the cluster's file system."""
+def leading_bytes(spark: SparkSession, path: str, n: int) -> bytes:
+    """At most the first ``n`` bytes of one file, read through the cluster's file system."""
     stream = _fs(spark, path).open(_jpath(spark, path))
     try:
-        out = []
-        for _ in range(n):
-            b = stream.read()
-            if b < 0:
-                break
-            out.append(b)
-        return bytes(out)
+        return bytes(stream.readNBytes(n))
     finally:
         stream.close()
 
 
+def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The column names in the first line of a Zstandard CSV file."""
+    start = io.BytesIO(leading_bytes(spark, path, HEADER_BYTES))
+    text = zstandard.ZstdDecompressor().stream_reader(start, read_across_frames=True).read(HEADER_BYTES)
+    return tuple(next(csv.reader(io.StringIO(text.decode("utf-8", "replace"))), ()))
+
+
 def zstd_inputs(spark: SparkSession, path: str) -> list[str]:
     """Paths Spark can decompress: checked Zstandard files, misnamed ones staged under ``.zst``."""
     files = list_files(spark, path)
-    bad = [f for f in files if leading_bytes(spark, f) != ZSTD_MAGIC]
+    bad = [f for f in files if leading_bytes(spark, f, len(ZSTD_MAGIC)) != ZSTD_MAGIC]
     if bad:
         raise ValueError(f"not Zstandard-compressed (first bytes differ from 28 B5 2F FD): {bad}")
     ready = [f for f in files if f.endswith(ZSTD_SUFFIXES)]
@@ -84,15 +92,18 @@ def zstd_inputs(spark: SparkSession, path: str) -> list[str]:
 def scan_positions(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Broadcast CSV files as text with normalised headers and a landing-order ``row_id``.
 
-    Each Zstandard file is read by one task, so rows are spread over
+    Columns are matched by name: files that order them differently, or lack some, are read
+    by header and put together. Each file is read by one task, so rows are spread over
     ``partitions`` afterwards. ``row_id`` follows file path, then line order.
     """
-    files = zstd_inputs(spark, path)
-    raw = (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
-           .csv(files))
-    raw = raw.toDF(*normalized_names(raw.columns, normalize_position_header))
-    tagged = raw.select("*", F.col("_metadata.file_path").alias("_file"),
-                        F.monotonically_increasing_id().alias("_line"))
-    ranked = global_rank(tagged, ["_file", "_line"], "row_id", partitions)
-    cols = [c for c in raw.columns]
-    return ranked.select("row_id", *cols)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in zstd_inputs(spark, path):
+        by_header.setdefault(header_of(spark, file), []).append(file)
+    parts = []
+    for header, files in by_header.items():
+        rows = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(files)
+        rows = rows.select("*", F.col("_metadata.file_path").alias("_file"))
+        parts.append(rows.toDF(*normalized_names(list(header), normalize_position_header), "_file"))
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    ranked = global_rank(raw.withColumn("_line", F.monotonically_increasing_id()), ["_file", "_line"], "row_id", partitions)
+    return ranked.select("row_id", *[c for c in raw.columns if c != "_file"])

@@ -209,3 +209,10 @@ def test_rerun_after_new_response_serves_newly_covered_points(spark):
     assert enrichment.pending_requests(pts, later).count() == 0
     second = {r.row_id: (r.response_id, r.wave_height_m) for r in enrichment.enrich_points(pts, later).collect()}
     assert second == {1: (5, 4.0), 2: (5, 5.0)}
+
+
+def test_scan_positions_matches_columns_by_name(spark, tmp_path):
+    for name, text in {"a.csv.zst": "MMSI,LAT,LON\n1,10,20\n2,11,21\n", "b.tgz": "MMSI,LON,LAT,SOG\n3,22,12,5\n"}.items():
+        (tmp_path / name).write_bytes(zstandard.ZstdCompressor().compress(text.encode()))
+    rows = {r["mmsi"]: (r["lat"], r["lon"], r["sog"]) for r in scan_positions(spark, str(tmp_path)).collect()}
+    assert rows == {"1": ("10", "20", None), "2": ("11", "21", None), "3": ("12", "22", "5")}
