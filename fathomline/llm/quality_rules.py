@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .words import BLANKS, characters_in, text_of, words_of
 
 SYMBOLS = "#*$%&|<>"
@@ -23,6 +24,10 @@ MAX_LINE_DOCUMENTS = 20
 MAX_LINE_PART = 0.01
 # Joins on a line are dealt over this many tasks each, as one line may occur in most documents.
 SALTS = 16
+BROADCAST_ROWS = 1_000_000
+# Windows of four words by which near copies of a page are known, and the part of them in which copies may differ.
+SAMPLED_WINDOWS = 64
+NEAR_COPY_PART = 0.2
 
 
 def _join_hashes(rows: DataFrame, name: str, apart: int) -> DataFrame:
@@ -76,44 +81,70 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.btrim(line, F.lit(BLANKS))))
 
 
-def boilerplate_lines(docs: DataFrame) -> DataFrame:
-    """Lines (``source``, ``line``) that too many different documents of a host share.
+def _page_key() -> Column:
+    """Hash that stands for a row: its ``doc_id`` and text."""
+    return F.xxhash64("doc_id", text_of("text"))
 
-    Copies of one page must not turn its text into boilerplate, near copies included.
-    Each line is therefore counted by the company it keeps: documents are told apart by
-    another line of theirs, and the count is the effective number of such groups,
-    (sum n)^2 / sum n^2. A thousand copies of a page count about once; a notice under a
-    thousand different pages counts a thousand times. Two other lines are tried, those
-    with the smallest and the largest hash, and the lower count holds, as one of them may
-    be the line in which near copies differ.
-    """
-    lines = F.sort_array(F.array_distinct(F.transform(lines_of(text_of("text")), line_key)))
-    listed = docs.select("source", lines.alias("lines")).filter(F.size("lines") > 0)
-    line, end = F.col("line"), F.size("lines") - 1
-    others = [F.when(line == F.get("lines", edge), F.get("lines", inner)).otherwise(F.get("lines", edge))
-              for edge, inner in ((F.lit(0), F.lit(1)), (end, end - 1))]
-    company = listed.select("source", "lines", F.explode("lines").alias("line")).select(
-        "source", "line", F.posexplode(F.array(*others)).alias("side", "other"))
-    groups = company.groupBy("source", "line", "side", "other").agg(F.count("*").cast("double").alias("n"))
-    sides = groups.groupBy("source", "line", "side").agg((F.sum("n") ** 2 / F.sum(F.col("n") ** 2)).alias("documents"))
-    counts = sides.groupBy("source", "line").agg(F.min("documents").alias("documents"))
+
+def _above_limits(counts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The lines (``source``, ``line``) whose number of ``documents`` passes both limits."""
     hosts = docs.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("pages"))
     frequent = counts.filter(F.col("documents") > MAX_LINE_DOCUMENTS)
     return frequent.join(hosts, F.col("source").eqNullSafe(F.col("host"))).filter(
         F.col("documents") > MAX_LINE_PART * F.col("pages")).select("source", "line")
 
 
+def _shared_lines(docs: DataFrame) -> DataFrame:
+    """Each row's lines that pass the limits while copies still count: ``page``, ``source``, ``line``."""
+    each = docs.select(_page_key().alias("page"), F.col("source").alias("host"),
+                       F.explode(F.array_distinct(F.transform(lines_of(text_of("text")), line_key))).alias("key"))
+    counts = each.groupBy(F.col("host").alias("source"), F.col("key").alias("line")).agg(F.count("*").alias("documents"))
+    spread = _above_limits(counts, docs).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return each.join(spread, (F.col("key") == F.col("line")) & (F.pmod("page", F.lit(SALTS)) == F.col("part"))
+                     & F.col("host").eqNullSafe(F.col("source"))).select("page", "source", "line")
+
+
+def _copies(docs: DataFrame, pages: DataFrame) -> DataFrame:
+    """How many documents of its host each of the ``pages`` is a near copy of, itself included: ``page``, ``copies``.
+
+    A page is known by a sample of its windows of four words, those with the smallest
+    hashes. Near copies have all but a fifth of them in common, so the window at that
+    rank, counted from the rarest, occurs in as many documents as there are copies.
+    Different pages have a fifth of their own, however many lines they share.
+    """
+    few = pages.count() <= BROADCAST_ROWS
+    worded = docs.select(_page_key().alias("page"), "source", words_of(text_of("text")).alias("words"))
+    if few:
+        worded = worded.join(F.broadcast(pages), "page")
+    hashed = worded.withColumn("words", F.transform("words", lambda word: F.xxhash64(F.lower(word)))).withColumn(
+        "whole", F.xxhash64("words"))
+    windows = _join_hashes(_join_hashes(hashed, "words", 1), "words", 2)
+    sample = F.slice(F.sort_array(F.array_distinct("words")), 1, SAMPLED_WINDOWS)
+    sampled = windows.select("page", "source", F.when(F.size("words") > 0, sample).otherwise(F.array("whole")).alias("sample"))
+    # Many pages are joined by a shuffle, which then moves the samples and not the texts.
+    sampled = cut_lineage(sampled if few else sampled.join(pages, "page"))
+    each = sampled.select("page", F.explode(F.transform("sample", lambda window: F.xxhash64("source", window))).alias("window"))
+    counts = each.groupBy("window").agg(F.count("*").alias("documents"))
+    rank = F.ceil(F.count("*") * NEAR_COPY_PART).cast("int")
+    return each.join(counts, "window").groupBy("page").agg(
+        F.element_at(F.sort_array(F.collect_list("documents")), rank).alias("copies"))
+
+
 def _boilerplate_of(docs: DataFrame) -> DataFrame:
-    """The boilerplate lines of each document that has any: ``doc_id``, ``text_key``, ``removed`` (hashes)."""
-    text = text_of("text")
-    each = docs.select("doc_id", F.xxhash64(text).alias("text_key"), F.col("source").alias("host"),
-                       F.explode(F.array_distinct(F.transform(lines_of(text), line_key))).alias("key")).withColumn(
-        "salt", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(SALTS)).cast("int"))
-    spread = boilerplate_lines(docs).select("source", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("part"))
-    hit = each.join(spread, (F.col("key") == F.col("line")) & (F.col("salt") == F.col("part"))
-                    & F.col("host").eqNullSafe(F.col("source")))
-    return hit.groupBy(F.col("doc_id").alias("removed_id"), F.col("text_key").alias("removed_key")).agg(
-        F.collect_set("key").alias("removed"))
+    """The boilerplate lines of each row that has any: ``page``, ``removed`` (hashes).
+
+    Boilerplate are lines that too many different documents of a host share. Copies of one
+    page must not turn its text into boilerplate, near copies included, so each document
+    counts as one part in as many as it has copies.
+    """
+    shared = cut_lineage(_shared_lines(docs))
+    copies = _copies(docs, shared.select("page").distinct())
+    counts = shared.join(copies, "page").groupBy("source", "line").agg(F.sum(1 / F.col("copies")).alias("documents"))
+    spread = _above_limits(counts, docs).select(
+        F.col("source").alias("host"), F.col("line").alias("key"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("part"))
+    hit = shared.join(spread, (F.col("key") == F.col("line")) & (F.pmod("page", F.lit(SALTS)) == F.col("part"))
+                      & F.col("host").eqNullSafe(F.col("source")))
+    return hit.groupBy("page").agg(F.collect_set("line").alias("removed"))
 
 
 def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
@@ -128,11 +159,11 @@ def _depleted(n_words: Column, words_left: Column) -> Column:
 def _judged(docs: DataFrame, carried: list[Column]) -> DataFrame:
     """``carried`` columns, the quality figures, ``kept`` and the hashes of the ``removed`` lines."""
     text = text_of("text")
-    own = [F.struct(*carried).alias("carried"), F.col("doc_id").alias("own_id"), F.xxhash64(text).alias("own_key")]
+    own = [F.struct(*carried).alias("carried"), _page_key().alias("own_page")]
     figures = [F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
                characters_in(text, SYMBOLS).alias("n_symbols")]
     measured = docs.select(*own, *figures, lines_of(text).alias("lines"), words_of(text).alias("words")).select(
-        "carried", "own_id", "own_key", "word_chars", "n_symbols", F.size("words").cast("long").alias("n_words"),
+        "carried", "own_page", "word_chars", "n_symbols", F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("lines", lambda line: F.struct(line_key(line).alias("line"), F.length(line).alias("chars"))).alias("lines"),
         "words")
@@ -140,8 +171,7 @@ def _judged(docs: DataFrame, carried: list[Column]) -> DataFrame:
     # A filter on these figures must not be moved below their computation, which would repeat it many times.
     measured = measured.select(F.inline(F.array(F.struct(*measured.columns))))
     removed = _boilerplate_of(docs)
-    joined = measured.join(removed, measured["own_id"].eqNullSafe(removed["removed_id"])
-                           & (measured["own_key"] == removed["removed_key"]), "left")
+    joined = measured.join(removed, measured["own_page"] == removed["page"], "left")
     characters = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line["chars"])
     gone = F.when(F.col("removed").isNull(), F.lit(0).cast("long")).otherwise(
         characters(F.filter("lines", lambda line: F.array_contains("removed", line["line"]))))
