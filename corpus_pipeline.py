@@ -1,13 +1,15 @@
 """From landed documents to training tokens, in five stages.
 
 ``STAGES`` lists ``(name, function)``; each function takes ``(spark, docs, base_dir)`` and
-returns the documents that go on, with their columns. The last one adds the tokens.
+returns the documents that go on, with their columns. The last one adds the tokens and
+each row's place in training order.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +43,24 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     return mixing.mix_documents(docs)
 
 
+def _placed(docs: DataFrame) -> DataFrame:
+    """Add ``training_place``, a number that rises in the order in which the rows were written.
+
+    Reading deals files out by size, so the order of the rows read says nothing. Spark
+    numbers the files it writes by partition, and a partition's further files after ``-c``.
+    """
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long")
+    place = F.shiftleft(number("^part-([0-9]+)-"), 43) + F.shiftleft(number(r"-c([0-9]+)\."), 33) + F.col("_metadata.row_index")
+    try:
+        return docs.withColumn("training_place", place)
+    except AnalysisException:  # not read from files: the rows are still in order
+        return docs.withColumn("training_place", F.monotonically_increasing_id())
+
+
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Add the tokens (``ids``) of every text; ``text`` is what they decode to."""
+    """Add the tokens (``ids``) of every text and its ``training_place``; ``text`` is what the tokens decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.decode_texts(byte_bpe.encode_texts(docs, ranks), ranks)
+    return byte_bpe.decode_texts(byte_bpe.encode_texts(_placed(docs), ranks), ranks)
 
 
 STAGES = [
