@@ -23,6 +23,12 @@ _HARMLESS_FORMS = [
     "call ###-####-####-## for", "chapter-##-section-##-page-### of", "www.@@@@@@@@.@@@/####/@@@@@@@ has",
     "the @@@@@@@@@@@@@@@@@@#", "rows ########-######## of",
 ]
+# Long runs without a digit in ordinary text. ~ is a word of several syllables, ^ one with a capital, % one in capitals.
+_WORDY_FORMS = [
+    "the ~~ of", "a ~-~-~ for", "see www.~.com/~/~ for", "~/~/~ or", "call ^^^ with", "the ~^^ of", "set ~_~_~ to", "%% AND", "%_%_% is",
+    "end.^~ was", "at ~.~.org/~-~-~ we", "^-^-^ in", "---------------------- and", "==================== then", "________________________ name",
+    "so...................^ said",
+]
 _SYLLABLES = ["an", "the", "er", "tion", "re", "on", "st", "en", "es", "or", "ti", "al", "un", "de", "la"]
 
 
@@ -30,6 +36,16 @@ def _prose(rng: random.Random) -> str:
     return " ".join("".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) for _ in range(8))
 
 
+def _wordy(rng: random.Random) -> str:
+    """One of the wordy forms, filled in; its run has the 16 characters of a candidate."""
+    shape = {"~": str.lower, "^": str.capitalize, "%": str.upper}
+    while True:
+        form = rng.choice(_WORDY_FORMS)
+        middle = "".join(shape[c]("".join(rng.choices(_SYLLABLES, k=rng.randint(2, 5)))) if c in shape else c for c in form)
+        if len(max(middle.split(), key=len)) >= 16:
+            return middle
+
+
 def labelled_findings(count: int, seed: int) -> list[tuple[str, int, int, bool]]:
     """``count`` texts with the bounds of a finding in each and whether it is a secret."""
     rng = random.Random(seed)
@@ -39,6 +55,8 @@ def labelled_findings(count: int, seed: int) -> list[tuple[str, int, int, bool]]
         secret = rng.random() < 0.5
         if secret:
             form, letters, (least, most) = rng.choice(_SECRET_FORMS)
+            if rng.random() < 0.15:  # short values often have no digit
+                letters = [c for c in letters if c not in string.digits]
             value = "".join(rng.choices(letters, k=rng.randint(least, most)))
             if rng.random() < 0.3:
                 form = "{}"
@@ -46,7 +64,8 @@ def labelled_findings(count: int, seed: int) -> list[tuple[str, int, int, bool]]
             at = middle.index(value)
         else:
             form = rng.choice(_HARMLESS_FORMS)
-            middle = "".join(rng.choice(string.digits) if c == "#" else rng.choice(string.ascii_lowercase) if c == "@" else c for c in form)
+            middle = _wordy(rng) if rng.random() < 0.5 else "".join(
+                rng.choice(string.digits) if c == "#" else rng.choice(string.ascii_lowercase) if c == "@" else c for c in form)
             value = max(middle.split(), key=len)
             at = middle.index(value)
         start = len(before) + 1 + at

@@ -25,7 +25,6 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{14,}[A-Za-z0-9+/_=-]")
-_DIGIT = re.compile(r"[0-9]")
 
 CONTEXT = 24
 TRAINING_FINDINGS = 4_000
@@ -44,8 +43,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Runs of 16 or more characters that credentials are made of, with a digit among them."""
-    return [m.span() for m in _CANDIDATE.finditer(text) if _DIGIT.search(m.group())]
+    """Runs of 16 or more characters that credentials are made of."""
+    return [m.span() for m in _CANDIDATE.finditer(text)]
 
 
 class SecretNetwork:
