@@ -118,7 +118,7 @@ class SecretNetwork:
                     value -= 0.01 * (means[k] / (1 - 0.9**step)) / (np.sqrt(squares[k] / (1 - 0.999**step)) + 1e-8)
         scores = self.score([f[:3] for f in checked])
         secret = np.array([f[3] for f in checked])
-        self.threshold = float(max(0.5, np.quantile(scores[secret], 1 - recall, method="lower")))
+        self.threshold = float(np.quantile(scores[secret], 1 - recall, method="lower"))
         return self
 
     def score(self, findings: list[tuple[str, int, int]]) -> np.ndarray:
