@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (
     byte_bpe,
+    lexical_search,
     mixing,
     nearest_vectors,
     pii_scan,
@@ -18,6 +20,8 @@ from . import (
     secret_scan,
     sharding,
     similarity_join,
+    simhash,
+    token_alignment,
 )
 from .words import read_documents
 
@@ -77,3 +81,22 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five nearest embeddings to every fiftieth one."""
     vectors = nearest_vectors.usable_vectors(read_documents(spark, base_dir, "embeddings"))
     return nearest_vectors.nearest_vectors(vectors, vectors.filter(F.col("id") % 50 == 0))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their rare terms."""
+    return lexical_search.rank_documents(read_documents(spark, base_dir), read_documents(spark, base_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document; the groups as a check sum."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    digest = lambda groups: F.when(groups == "", groups).otherwise(F.sha2(groups, 256))
+    return token_alignment.align_tokens(
+        read_documents(spark, base_dir), (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"),
+        (folder / "piece_bpe_32k.model").read_bytes(), keep=digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of documents with nearly the same one."""
+    return simhash.fingerprint_classes(read_documents(spark, base_dir))
