@@ -15,14 +15,15 @@ more often than there are chunks.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from .buffers import chunks
 
 CHUNK_BYTES = 2 << 20
 _REACH = 8
+# How byte-level vocabularies cut texts before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # What follows an id in the written form of the groups: within a side, before B, before the next group, at the end.
 _MARKS = (b",", b"|", b";", b"")
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
@@ -44,16 +47,25 @@ def _byte_letters() -> dict[str, int]:
 
 
 class Tokenizers:
-    """Both tokenizers with the bytes of all their tokens."""
+    """Both tokenizers with the bytes of all their tokens.
+
+    The ids of byte-level BPE must rise in the order of the merges, as is usual. Then they are
+    the ranks by which tiktoken merges, in a third of the time. Special tokens are left out,
+    so their strings are ordinary text.
+    """
 
     def __init__(self, bpe_json: str, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        self.bpe = tokenizers.Tokenizer.from_str(bpe_json)
-        self.bpe.encode_special_tokens = True
-        letters, vocabulary = _byte_letters(), self.bpe.get_vocab()
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            self.bytes_a[number] = bytes(letters[c] for c in token)
+        described = json.loads(bpe_json)
+        special = {token["id"] for token in described.get("added_tokens", [])}
+        letters, vocabulary = _byte_letters(), described["model"]["vocab"]
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in described["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the byte-level vocabulary are not in the order of its merges")
+        ranks = {bytes(letters[c] for c in token): number for token, number in vocabulary.items() if number not in special}
+        self.bpe = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, number in ranks.items():
+            self.bytes_a[number] = token
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         texts = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.bytes_b = [bytes([int(t[3:5], 16)]) if self.pieces.is_byte(i) else t.replace("▁", " ").encode() for i, t in enumerate(texts)]
@@ -62,7 +74,7 @@ class Tokenizers:
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of both tokenizers; none where one of them does not give back the text."""
-        found_a = [e.ids for e in self.bpe.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+        found_a = [self.bpe.encode_ordinary(" " + text) for text in texts]
         found_b = self.pieces.encode(texts, num_threads=1)
         for i, text in enumerate(texts):
             whole = b" " + text.encode()
@@ -71,6 +83,9 @@ class Tokenizers:
         return found_a, found_b
 
 
+_loaded = lru_cache(maxsize=1)(Tokenizers)
+
+
 def _nearest_common(low: np.ndarray, high: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
     """For each stretch of A tokens ``low:high`` the one nearest to the middle that ends with a B token; else -1."""
     middle, found = (low + high) // 2, np.full(len(low), -1)
@@ -129,10 +144,17 @@ def _written_groups(ids: tuple[np.ndarray, np.ndarray], cuts: tuple[np.ndarray,
     return [b"".join(map(table.__getitem__, listed[i:j])).decode() for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order."""
+    values = np.sort(values, kind="stable")
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def _pairs_of(links: np.ndarray, document: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different links in order, the place of each link among them, and how many documents hold each."""
-    pairs, places = np.unique(links, return_inverse=True)
-    held = np.unique(places * count + document) // max(count, 1)
+    pairs = _distinct(links)
+    places = np.searchsorted(pairs, links)
+    held = _distinct(places * count + document) // max(count, 1)
     return pairs, places, np.bincount(held, minlength=len(pairs))
 
 
@@ -140,14 +162,14 @@ def align_texts(texts: list[str], both: Tokenizers) -> dict[str, np.ndarray | li
     """Groups and links of a chunk of texts; ``links`` are places in the sorted ``pairs``, text after text."""
     found = both.encode(texts)
     counts = tuple(np.array([len(ids) for ids in side], dtype=np.int64) for side in found)
-    a, b = (np.fromiter((i for ids in side for i in ids), dtype=np.int64, count=n.sum()) for side, n in zip(found, counts, strict=True))
+    a, b = (np.fromiter(chain.from_iterable(side), dtype=np.int64, count=n.sum()) for side, n in zip(found, counts, strict=True))
     ends_a, ends_b = np.cumsum(both.length_a[a]), np.cumsum(both.length_b[b])
     firsts = np.concatenate([[0], np.cumsum(counts[0])])
     cut_a = shared_cuts(ends_a, ends_b, firsts)
     cut_b = np.zeros(len(b), dtype=bool)
     cut_b[np.searchsorted(ends_b, ends_a[cut_a])] = True
     # Between two neighbouring ends of any kind lies one token of A and one of B: a link.
-    ends = np.union1d(ends_a, ends_b)
+    ends = _distinct(np.concatenate([ends_a, ends_b]))
     at = np.searchsorted(ends_a, ends)
     document = np.repeat(np.arange(len(texts)), counts[0])[at]
     pairs, links, held = _pairs_of(a[at] << 32 | b[np.searchsorted(ends_b, ends)], document, len(texts))
@@ -161,7 +183,7 @@ def _one_list(values: pa.Array) -> pa.Array:
 
 
 def _aligned_chunks(batches: Iterator[pa.RecordBatch], bpe_json: str, piece_model: bytes) -> Iterator[pa.RecordBatch]:
-    both = Tokenizers(bpe_json, piece_model)
+    both = _loaded(bpe_json, piece_model)
     for rows, _, _ in chunks(batches, "text", CHUNK_BYTES):
         found = align_texts([text or "" for text in rows.column("text").to_pylist()], both)
         columns = {"ids": _one_list(rows.column("doc_id"))} | {

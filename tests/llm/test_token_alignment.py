@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+import tokenizers
 
 from fathomline.llm import token_alignment
 from fathomline.llm.token_alignment import Tokenizers, align_tokens, shared_cuts
@@ -18,12 +19,13 @@ def files():
     return (folder / "byte_bpe_50k.json").read_text(), (folder / "piece_bpe_32k.model").read_bytes()
 
 
-def plain_alignment(texts, both):
+def plain_alignment(texts, bpe_json, both):
     """Groups and links of each text, token by token."""
-    aligned = []
+    aligned, bpe = [], tokenizers.Tokenizer.from_str(bpe_json)
+    bpe.encode_special_tokens = True
     for text in texts:
         whole = b" " + (text or "").encode()
-        ids = both.bpe.encode(" " + (text or ""), add_special_tokens=False).ids, both.pieces.encode(text or "")
+        ids = bpe.encode(" " + (text or ""), add_special_tokens=False).ids, both.pieces.encode(text or "")
         tables = both.bytes_a, both.bytes_b
         if not text or any(b"".join(t[i] for i in side) != whole for side, t in zip(ids, tables, strict=True)):
             aligned.append(("", [], 0, 0, 0))
@@ -49,14 +51,14 @@ def plain_alignment(texts, both):
             for groups, links, n_a, n_b, n_groups in aligned]
 
 
-def test_alignment_of_documents(spark, odd_docs, odd_rows, no_docs, files, monkeypatch):
+def test_alignment_of_documents(spark, odd_docs, odd_rows, no_docs, files):
     both = Tokenizers(*files)
     short = [r for r in odd_rows if r[1] is None or len(r[1]) < 20_000]
     extra = ["<|endoftext|> <s> </s> <0x41> <unk>", "a▁b", "▁", "\x00\x01 tab\tand\r\n\n\n  lines   ", "日本語のテキスト 🙂🙃 é", " ", "=" * 300]
     rows = [(r[0], r[1]) for r in short] + [(300 + i, t) for i, t in enumerate(extra)]
     docs = odd_docs.filter("text is null or length(text) < 20000").select("doc_id", "text").union(
         spark.createDataFrame([(300 + i, t) for i, t in enumerate(extra)], "doc_id long, text string"))
-    expected = [(i, *found) for (i, _), found in zip(rows, plain_alignment([t for _, t in rows], both), strict=True)]
+    expected = [(i, *found) for (i, _), found in zip(rows, plain_alignment([t for _, t in rows], files[0], both), strict=True)]
     columns = ["doc_id", "groups", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     assert sorted(map(tuple, align_tokens(docs, *files).select(columns).collect())) == sorted(expected)
     assert align_tokens(no_docs, *files).count() == 0
