@@ -1,25 +1,36 @@
 """Route and fuel decisions for whole tables of operating contexts.
 
-The model is fitted once. Category levels, route medians, scales and
-coefficients are small (bounded by the number of levels) and become literals
-of the plan, so scoring a context is pure column arithmetic on its own row:
-every route × fuel candidate is evaluated with ``transform`` and the best one
-is picked with ``array_min`` — no join, no shuffle, whatever the number of
-contexts.
+The model is fitted once. What belongs to kinds of ships, fuels and weather is small and
+becomes part of the expressions; what belongs to routes stays a table, however many there
+are. For a decision, routes that another one beats in every possible context are ruled
+out first. For any efficiency, the exponent of a prediction lies between its values at the
+smallest and the largest one, so it is enough to compare these. The few routes left are
+packed into arrays, and every context is scored against an array at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from . import model
 from .fuel import MONTH_NAMES, month_number
+from .quantiles import exact_quantiles
 
 DEFAULT_W_FUEL = 0.7
 DEFAULT_W_CO2 = 0.3
+# Routes in one array; a context meets them together.
+ROUTES_AT_ONCE = 1000
+# Routes that one task compares with each other.
+ROUTES_PER_TASK = 100_000
+# Far above rounding errors of an exponent, far below differences that matter.
+_MARGIN = 1e-9
 
 # Reasons a context is rejected, in the order they are checked.
 CONTEXT_REJECT_REASONS = [
@@ -30,32 +41,56 @@ CONTEXT_REJECT_REASONS = [
 
 @dataclass
 class DecisionModel:
-    """Everything a decision needs, small enough to live in the plan as literals."""
+    """Everything a decision needs.
+
+    ``routes`` has ``route_id``, ``route_index`` (in sorted order, from 0), the median
+    ``distance`` and the route's coefficients ``k_fuel`` and ``k_co2``.
+    """
 
     levels: dict[str, list[str]]
-    medians: dict[str, float]
+    routes: DataFrame
+    route_count: int
     defaults: dict
     fuel_scale: float
     co2_scale: float
     fit: model.LogLinearFit
 
-    @property
-    def routes(self) -> list[str]:
-        return self.levels["route_id"]
-
     @property
     def fuels(self) -> list[str]:
         return self.levels["fuel_type"]
 
+    def coefficient(self, target: str, term: str) -> float:
+        return float(self.fit.coefficients[target][self.fit.terms.index(term)])
+
+    def fuel_table(self) -> Column:
+        """All fuels in sorted order with their coefficients, as an array."""
+        own = lambda fuel_type: [F.lit(self.coefficient(t, f"fuel_type_{fuel_type}")).alias(name)
+                                 for t, name in zip(model.TARGETS, ("c_fuel", "c_co2"), strict=True)]
+        return F.array(*[F.struct(F.lit(f).alias("fuel_type"), *own(f)) for f in self.fuels])
+
+
+def route_table(domains: DataFrame, medians: DataFrame) -> DataFrame:
+    """``route_id``, ``route_index`` and median ``distance`` of every route."""
+    known = domains.filter("category = 'route_id'").select(F.col("value").alias("route_id"), F.col("level_index").alias("route_index"))
+    return known.join(medians.select("route_id", F.col("median_distance").alias("distance")), "route_id")
+
 
 def build_decision_model(training: DataFrame) -> DecisionModel:
-    """Fit once and gather domains, medians, defaults and scales (all bounded by the levels)."""
+    """Fit once and gather domains, medians, defaults and scales."""
     lv = model.levels(training)
-    medians = {r["route_id"]: r["median_distance"] for r in model.route_median_distance(training).collect()}
-    defaults = model.default_context(training).first().asDict()
-    scales = model.target_scales(training).first()
     fit = model.fit_log_linear(training, lv)
-    return DecisionModel(lv, medians, defaults, scales["fuel_scale"], scales["co2_scale"], fit)
+    # The medians of each route's distance and of all efficiencies are found together.
+    values = F.array(F.struct(F.concat(F.lit("="), "route_id").alias("part"), F.col("distance").alias("value")),
+                     F.struct(F.lit("").alias("part"), F.col("engine_efficiency").alias("value")))
+    medians = cut_lineage(exact_quantiles(training.select(F.inline(values)), ["value"], [0.5], ["part"]).select(
+        "part", F.col("quantiles")[0].alias("median_distance")))
+    named = medians.filter("part <> ''").select(F.substring("part", 2, 1 << 30).alias("route_id"), "median_distance")
+    coefficients = fit.routes.select("route_id", F.col(model.TARGETS[0]).alias("k_fuel"), F.col(model.TARGETS[1]).alias("k_co2"))
+    routes = cut_lineage(route_table(model.option_domains(training), named).join(coefficients, "route_id"))
+    rest = training.agg(*model.common_context(), F.avg("fuel_consumption").alias("fuel_scale"), F.avg("co2_emissions").alias("co2_scale")).first()
+    middle = medians.filter("part = ''").first()
+    defaults = rest.asDict() | {"engine_efficiency": middle["median_distance"] if middle else None}
+    return DecisionModel(lv, routes, fit.route_count, defaults, rest["fuel_scale"], rest["co2_scale"], fit)
 
 
 def validate_contexts(contexts: DataFrame, dm: DecisionModel) -> DataFrame:
@@ -68,24 +103,25 @@ def validate_contexts(contexts: DataFrame, dm: DecisionModel) -> DataFrame:
     w_fuel = F.coalesce(F.col("w_fuel"), F.lit(DEFAULT_W_FUEL))
     w_co2 = F.coalesce(F.col("w_co2"), F.lit(DEFAULT_W_CO2))
     lv = dm.levels
-    resolved = contexts.select(
+    known = dm.routes.select(F.col("route_id").alias("known_route"))
+    resolved = contexts.join(known, F.col("route_id") == F.col("known_route"), "left").select(
         "context_id", ship.alias("ship_type"), month.alias("month"), weather.alias("weather_conditions"),
         eff.cast("double").alias("engine_efficiency"), "route_id", "fuel_type",
-        w_fuel.cast("double").alias("w_fuel"), w_co2.cast("double").alias("w_co2"),
+        w_fuel.cast("double").alias("w_fuel"), w_co2.cast("double").alias("w_co2"), "known_route",
     )
     e = F.col("engine_efficiency")
     reason = (
         F.when(~F.col("ship_type").isin(lv["ship_type"]), F.lit("unknown_ship_type"))
         .when(~(F.col("month").isin(lv["month"]) & F.col("month").isin(MONTH_NAMES)), F.lit("unknown_month"))
         .when(~F.col("weather_conditions").isin(lv["weather_conditions"]), F.lit("unknown_weather"))
-        .when(F.col("route_id").isNotNull() & ~F.col("route_id").isin(lv["route_id"]), F.lit("unknown_route"))
+        .when(F.col("route_id").isNotNull() & F.col("known_route").isNull(), F.lit("unknown_route"))
         .when(F.col("fuel_type").isNotNull() & ~F.col("fuel_type").isin(lv["fuel_type"]), F.lit("unknown_fuel_type"))
         .when((e < d["efficiency_min"]) | (e > d["efficiency_max"]) | (e == 0) | F.isnan(e),
               F.lit("efficiency_out_of_range"))
         .when((F.col("w_fuel") < 0) | (F.col("w_co2") < 0) | ((F.col("w_fuel") + F.col("w_co2")) <= 0)
               | F.isnan(F.col("w_fuel")) | F.isnan(F.col("w_co2")), F.lit("invalid_weights"))
     )
-    return resolved.withColumn("reject_reason", reason)
+    return resolved.withColumn("reject_reason", reason).drop("known_route")
 
 
 def _lookup(values: dict[str, float], key: Column) -> Column:
@@ -95,74 +131,97 @@ def _lookup(values: dict[str, float], key: Column) -> Column:
     return expr.otherwise(F.lit(0.0)) if expr is not None else F.lit(0.0)
 
 
-def candidates(dm: DecisionModel) -> Column:
-    """Literal array of every route × fuel pair in sorted order with its fixed score parts."""
-    terms = dm.fit.terms
-    idx = {t: i for i, t in enumerate(terms)}
-    out = []
-    for ri, route in enumerate(dm.routes):
-        for fi, fuel_type in enumerate(dm.fuels):
-            parts = []
-            for target in model.TARGETS:
-                b = dm.fit.coefficients[target]
-                parts.append(float(b[idx[f"route_id_{route}"]] + b[idx[f"fuel_type_{fuel_type}"]]))
-            out.append(F.struct(
-                F.lit(ri).alias("ri"), F.lit(fi).alias("fi"), F.lit(route).alias("route_id"),
-                F.lit(fuel_type).alias("fuel_type"), F.lit(float(dm.medians[route])).alias("distance"),
-                F.lit(parts[0]).alias("k_fuel"), F.lit(parts[1]).alias("k_co2"),
-            ))
-    return F.array(*out)
-
-
-def _scored(valid: DataFrame, dm: DecisionModel) -> DataFrame:
-    """Adds ``_scores``: one struct per candidate, ordered by (objective, route level, fuel level)."""
-    terms = dm.fit.terms
-    idx = {t: i for i, t in enumerate(terms)}
+def with_parts(valid: DataFrame, dm: DecisionModel) -> DataFrame:
+    """Adds what a context fixes: the exponents without route and fuel, their rise with distance, and the weights over the scales."""
     e = F.col("engine_efficiency")
     mn = month_number(F.col("month")).cast("double")
-    base, slope = {}, {}
-    for target in model.TARGETS:
-        b = dm.fit.coefficients[target]
-        ship = _lookup({lvl: b[idx[f"ship_type_{lvl}"]] for lvl in dm.levels["ship_type"]}, F.col("ship_type"))
-        weather = _lookup({lvl: b[idx[f"weather_conditions_{lvl}"]] for lvl in dm.levels["weather_conditions"]},
-                          F.col("weather_conditions"))
-        base[target] = (F.lit(float(b[idx["intercept"]])) + F.lit(float(b[idx["engine_efficiency"]])) * e
-                        + F.lit(float(b[idx["month_number"]])) * mn
-                        + F.try_divide(F.lit(float(b[idx["efficiency_inverse"]])), e) + ship + weather)
-        slope[target] = F.lit(float(b[idx["distance"]])) + F.try_divide(F.lit(float(b[idx["distance_per_efficiency"]])), e)
-    with_parts = valid.withColumn("_bf", base["fuel_consumption"]).withColumn("_bc", base["co2_emissions"]) \
-        .withColumn("_sf", slope["fuel_consumption"]).withColumn("_sc", slope["co2_emissions"])
-
-    def score(c):
-        f = F.expm1(F.col("_bf") + c["k_fuel"] + F.col("_sf") * c["distance"])
-        co2 = F.expm1(F.col("_bc") + c["k_co2"] + F.col("_sc") * c["distance"])
-        obj = F.col("w_fuel") * f / F.lit(dm.fuel_scale) + F.col("w_co2") * co2 / F.lit(dm.co2_scale)
-        return F.struct(obj.alias("objective"), c["ri"].alias("ri"), c["fi"].alias("fi"),
-                        c["route_id"].alias("route_id"), c["fuel_type"].alias("fuel_type"),
-                        c["distance"].alias("derived_distance"), f.alias("fuel"), co2.alias("co2"))
-
-    return with_parts.withColumn("_scores", F.transform(candidates(dm), score)).drop("_bf", "_bc", "_sf", "_sc")
+    columns = {}
+    for target, name, weight, scale in zip(model.TARGETS, ("fuel", "co2"), ("w_fuel", "w_co2"), (dm.fuel_scale, dm.co2_scale), strict=True):
+        b = lambda term, target=target: F.lit(dm.coefficient(target, term))
+        kinds = [_lookup({lvl: dm.coefficient(target, f"{g}_{lvl}") for lvl in dm.levels[g]}, F.col(g)) for g in ("ship_type", "weather_conditions")]
+        columns[f"base_{name}"] = (b("intercept") + b("engine_efficiency") * e + b("month_number") * mn
+                                   + F.try_divide(b("efficiency_inverse"), e) + kinds[0] + kinds[1])
+        columns[f"rise_{name}"] = b("distance") + F.try_divide(b("distance_per_efficiency"), e)
+        columns[f"share_{name}"] = F.try_divide(F.col(weight), F.lit(scale))
+    return valid.withColumns(columns)
+
+
+PART_COLUMNS = [f"{part}_{name}" for part in ("base", "rise", "share") for name in ("fuel", "co2")]
+
+
+def _score(route: Column, fuel_type: Column) -> Column:
+    """Objective and predictions of one route and fuel for a context with its parts."""
+    fuel, co2 = (F.expm1(F.col(f"base_{n}") + route[f"k_{n}"] + fuel_type[f"c_{n}"] + F.col(f"rise_{n}") * route["distance"]) for n in ("fuel", "co2"))
+    # Structs compare by their first differing field: the objective, then route and fuel in sorted order.
+    return F.struct((F.col("share_fuel") * fuel + F.col("share_co2") * co2).alias("objective"), route["route_id"].alias("route_id"),
+                    fuel_type["fuel_type"].alias("fuel_type"), route["distance"].alias("derived_distance"), fuel.alias("fuel"), co2.alias("co2"))
+
+
+def _scored(contexts: DataFrame, routes: DataFrame, dm: DecisionModel) -> DataFrame:
+    """Each context once for every array of routes, with the scores of those routes and all fuels."""
+    parts = max(1, -(-routes.count() // ROUTES_AT_ONCE))
+    arrays = routes.groupBy(F.pmod("route_index", F.lit(parts)).alias("part")).agg(
+        F.collect_list(F.struct("route_id", "distance", "k_fuel", "k_co2")).alias("routes"))
+    spread = with_parts(contexts, dm).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    scores = F.flatten(F.transform("routes", lambda r: F.transform(dm.fuel_table(), lambda f: _score(r, f))))
+    return spread.join(arrays, "part", "left").withColumn("scores", scores)
 
 
 def score_scenarios(contexts: DataFrame, dm: DecisionModel) -> DataFrame:
     """Predicted fuel, CO2 and objective of every route × fuel pair for every valid context."""
     valid = validate_contexts(contexts, dm).where(F.col("reject_reason").isNull())
-    s = _scored(valid, dm).select("context_id", F.explode("_scores").alias("s"))
+    s = _scored(valid, dm.routes, dm).select("context_id", F.explode("scores").alias("s"))
     return s.select("context_id", "s.route_id", "s.fuel_type", "s.derived_distance",
                     F.col("s.fuel").alias("predicted_fuel_consumption"),
                     F.col("s.co2").alias("predicted_co2_emissions"), "s.objective")
 
 
+# ---------------------------------------------------------------- best decision
+
+def _unbeaten(points: np.ndarray) -> np.ndarray:
+    """Places of the points that no other point beats in all coordinates."""
+    left, kept = np.argsort(points.sum(axis=1), kind="stable"), []
+    while len(left):
+        best = points[left[0]]  # the smallest sum is beaten by none
+        kept.append(left[0])
+        left = left[1:][~(best <= points[left[1:]] - _MARGIN).all(axis=1)]
+    return np.array(kept, dtype=np.int64)
+
+
+def possible_routes(dm: DecisionModel) -> DataFrame:
+    """The routes that can be the best one for some valid context; all others are beaten by one of these."""
+    ends = [dm.defaults[f"efficiency_{end}"] for end in ("min", "max")]
+    if None in ends:
+        return dm.routes
+    rises = {n: [dm.coefficient(t, "distance") + dm.coefficient(t, "distance_per_efficiency") / e for e in ends]
+             for t, n in zip(model.TARGETS, ("fuel", "co2"), strict=True)}
+
+    def frontier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).combine_chunks() if (batches := [b for b in batches if b.num_rows]) else None
+        if rows is None:
+            return
+        distance = rows["distance"].to_numpy()
+        exponents = np.column_stack([rows[f"k_{n}"].to_numpy() + rise * distance for n, both in rises.items() for rise in both])
+        yield from rows.take(_unbeaten(exponents)).to_batches()
+
+    # Routes with equal figures differ in nothing but the name; the first one wins.
+    figures = ["distance", "k_fuel", "k_co2"]
+    apart = dm.routes.groupBy(*figures).agg(F.min(F.struct("route_id", "route_index")).alias("first")).select("first.*", *figures)
+    near = cut_lineage(apart.mapInArrow(frontier, apart.schema))
+    tasks = max(1, -(-near.count() // ROUTES_PER_TASK))
+    return cut_lineage(near.repartition(tasks).mapInArrow(frontier, apart.schema))
+
+
 def _decided(validated: DataFrame, dm: DecisionModel) -> DataFrame:
-    scored = _scored(validated, dm)
-    best = F.when(F.col("reject_reason").isNull(), F.array_min("_scores"))
-    return scored.withColumn("_best", best).select(
-        "*", F.col("_best.route_id").alias("selected_route_id"), F.col("_best.fuel_type").alias("selected_fuel_type"),
-        F.col("_best.derived_distance").alias("derived_distance"),
-        *[F.when(F.col(f"_best.{part}").isNotNull(), F.greatest(F.col(f"_best.{part}"), F.lit(0.0))).alias(name)
+    best = F.when(F.col("reject_reason").isNull(), F.array_min("scores"))
+    found = _scored(validated, possible_routes(dm), dm).groupBy(*validated.columns).agg(F.min(best).alias("best"))
+    return found.select(
+        *validated.columns, F.col("best.route_id").alias("selected_route_id"), F.col("best.fuel_type").alias("selected_fuel_type"),
+        F.col("best.derived_distance").alias("derived_distance"),
+        *[F.when(F.col(f"best.{part}").isNotNull(), F.greatest(F.col(f"best.{part}"), F.lit(0.0))).alias(name)
           for part, name in (("fuel", "predicted_fuel_consumption"), ("co2", "predicted_co2_emissions"))],
-        F.col("_best.objective").alias("objective"),
-    ).drop("_best", "_scores")
+        F.col("best.objective").alias("objective"),
+    )
 
 
 def best_decision(contexts: DataFrame, dm: DecisionModel) -> DataFrame:
@@ -183,16 +242,10 @@ def recommend(contexts: DataFrame, dm: DecisionModel) -> DataFrame:
     )
 
 
-def objective_grid(contexts: DataFrame, dm: DecisionModel) -> DataFrame:
-    """Valid contexts with their candidate scores as arrays in route-major order (for searches)."""
-    valid = validate_contexts(contexts, dm).where(F.col("reject_reason").isNull())
-    s = _scored(valid, dm)
-    return s.select(
-        "context_id",
-        F.transform("_scores", lambda c: c["objective"]).alias("grid_objective"),
-        F.transform("_scores", lambda c: c["fuel"]).alias("grid_fuel"),
-        F.transform("_scores", lambda c: c["co2"]).alias("grid_co2"),
-    )
+# ---------------------------------------------------------------- search vectors
+
+def _inside(routes: int, fuels: int) -> Column:
+    return (F.col("x") >= 0) & (F.col("x") <= routes - 1) & (F.col("y") >= 0) & (F.col("y") <= fuels - 1)
 
 
 def score_vectors(contexts: DataFrame, vectors: DataFrame, dm: DecisionModel) -> DataFrame:
@@ -201,37 +254,32 @@ def score_vectors(contexts: DataFrame, vectors: DataFrame, dm: DecisionModel) ->
     x and y, rounded half to even, number the route and the fuel. Outside the bounds the
     predictions and the objective are infinite and no route or fuel is named.
     """
-    routes, fuels = len(dm.routes), len(dm.fuels)
-    valid = validate_contexts(contexts, dm).where(F.col("reject_reason").isNull())
-    inside = (F.col("x") >= 0) & (F.col("x") <= routes - 1) & (F.col("y") >= 0) & (F.col("y") <= fuels - 1)
-    place = F.when(F.col("feasible"), F.bround("x", 0) * fuels + F.bround("y", 0)).cast("int")
-    scored = _scored(valid, dm).select("context_id", "_scores").join(vectors, "context_id").withColumn(
-        "feasible", F.coalesce(inside, F.lit(False))).withColumn("_s", F.get("_scores", place))
-    number = lambda part: F.when(F.col("feasible"), F.col(f"_s.{part}")).otherwise(F.lit(float("inf")))
-    return scored.select("context_id", "x", "y", "feasible", "_s.route_id", "_s.fuel_type",
+    valid = with_parts(validate_contexts(contexts, dm).where(F.col("reject_reason").isNull()), dm).select("context_id", *PART_COLUMNS)
+    placed = valid.join(vectors, "context_id").withColumn("feasible", F.coalesce(_inside(dm.route_count, len(dm.fuels)), F.lit(False))).withColumn(
+        "place", F.when(F.col("feasible"), F.bround("x", 0)).cast("int"))
+    routes = dm.routes.select("route_index", F.struct("route_id", "distance", "k_fuel", "k_co2").alias("route"))
+    own_fuel = F.get(dm.fuel_table(), F.when(F.col("feasible"), F.bround("y", 0)).cast("int"))
+    scored = placed.join(routes, F.col("place") == F.col("route_index"), "left").withColumn("own_fuel", own_fuel).withColumn(
+        "s", F.when(F.col("feasible"), _score(F.col("route"), F.col("own_fuel"))))
+    number = lambda part: F.when(F.col("feasible"), F.col(f"s.{part}")).otherwise(F.lit(float("inf")))
+    return scored.select("context_id", "x", "y", "feasible", "s.route_id", "s.fuel_type",
                          number("fuel").alias("predicted_fuel_consumption"), number("co2").alias("predicted_co2_emissions"),
                          number("objective").alias("objective"))
 
 
-def decode_candidates(spark: SparkSession, levels: dict[str, list[str]], medians: dict[str, float]) -> DataFrame:
-    """Stand-in vectors (x, y) on a half-step grid around the bounds, decoded to route and fuel."""
-    routes, fuels_ = levels["route_id"], levels["fuel_type"]
-    R, Fn = len(routes), len(fuels_)
-    xs = F.sequence(F.lit(-2), F.lit(2 * R)).alias("xs")
-    ys = F.sequence(F.lit(-2), F.lit(2 * Fn)).alias("ys")
-    grid = spark.range(1).select(F.explode(xs).alias("hx")).select(
-        (F.col("hx") / 2.0).alias("x"), F.explode(ys).alias("hy")
-    ).select("x", (F.col("hy") / 2.0).alias("y"))
-    ri = F.least(F.greatest(F.bround("x", 0), F.lit(0.0)), F.lit(float(R - 1))).cast("int")
-    fi = F.least(F.greatest(F.bround("y", 0), F.lit(0.0)), F.lit(float(Fn - 1))).cast("int")
-    route_arr = F.array(*[F.lit(r) for r in routes])
-    fuel_arr = F.array(*[F.lit(f) for f in fuels_])
-    dists = F.array(*[F.lit(float(medians[r])) for r in routes])
-    feasible = (F.col("x") >= 0) & (F.col("x") <= R - 1) & (F.col("y") >= 0) & (F.col("y") <= Fn - 1)
-    return grid.select(
-        "x", "y", feasible.alias("feasible"), ri.alias("route_index"), fi.alias("fuel_index"),
-        route_arr[ri].alias("route_id"), fuel_arr[fi].alias("fuel_type"), dists[ri].alias("distance"),
-    )
+def decode_candidates(spark: SparkSession, fuels: list[str], routes: DataFrame) -> DataFrame:
+    """Stand-in vectors (x, y) on a half-step grid around the bounds, decoded to route and fuel.
+
+    ``routes`` is a table as :func:`route_table` makes it.
+    """
+    count = routes.count()
+    grid = spark.range(-2, 2 * count + 1).select((F.col("id") / 2.0).alias("x"), F.explode(
+        F.sequence(F.lit(-2), F.lit(2 * len(fuels)))).alias("hy")).select("x", (F.col("hy") / 2.0).alias("y"))
+    clipped = lambda value, n: F.least(F.greatest(F.bround(value, 0), F.lit(0.0)), F.lit(float(n - 1))).cast("int")
+    decoded = grid.select("x", "y", _inside(count, len(fuels)).alias("feasible"), clipped("x", count).alias("route_index"),
+                          clipped("y", len(fuels)).alias("fuel_index"))
+    return decoded.join(routes, "route_index").select(
+        "x", "y", "feasible", "route_index", "fuel_index", "route_id", F.get(F.lit(fuels), F.col("fuel_index")).alias("fuel_type"), "distance")
 
 
 # ---------------------------------------------------------------- reference SQL

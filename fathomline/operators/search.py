@@ -1,7 +1,8 @@
 """Stochastic route and fuel searches over many contexts and seeds at once.
 
-The runs table (valid context × seed, with the context's candidate objectives
-as a route-major grid) is partitioned by Spark. Each task advances its batch
+The runs table (valid context × seed, with what the context fixes of a score) is
+partitioned by Spark; routes and fuels are numbered, and every task holds their
+coefficients. Each task advances its batch
 of runs together with vectorised NumPy (``mapInArrow``): populations are
 ``runs × members`` arrays, and whole generations update at once. Random draws
 come from a counter-based hash of (seed, context, generation, member,
@@ -13,11 +14,15 @@ particle swarm optimisation (QPSO) are provided.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import decisions, model
+
 DE = "differential_evolution"
 QPSO = "qpso"
 OPTIMIZERS = [DE, QPSO]
@@ -25,6 +30,8 @@ OPTIMIZERS = [DE, QPSO]
 DEFAULT_SEEDS = [11, 22, 33, 44, 55]
 DEFAULT_POPULATION = 30
 DEFAULT_ITERATIONS = 50
+# Every task holds 24 bytes for each route.
+MAX_ROUTES = 5_000_000
 DE_WEIGHT = 0.8
 DE_CROSSOVER = 0.9
 
@@ -55,10 +62,34 @@ def uniform(seed: np.ndarray, context: np.ndarray, t: int, member: np.ndarray, p
     return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)
 
 
-def _score(grid: np.ndarray, x: np.ndarray, y: np.ndarray, routes: int, fuels: int) -> np.ndarray:
-    ri = np.clip(np.rint(x), 0, routes - 1).astype(np.int64)
-    fi = np.clip(np.rint(y), 0, fuels - 1).astype(np.int64)
-    return np.take_along_axis(grid, ri * fuels + fi, axis=1)
+@dataclass
+class Choices:
+    """Coefficients of all routes and fuels (fuel, then CO2), and the routes' distances."""
+
+    distance: np.ndarray
+    routes: np.ndarray
+    fuels: np.ndarray
+
+    @classmethod
+    def of(cls, dm: decisions.DecisionModel) -> Choices:
+        if dm.route_count > MAX_ROUTES:
+            raise ValueError(f"searches hold at most {MAX_ROUTES} routes; use the exact decision for more")
+        rows = dm.routes.select("route_index", "distance", "k_fuel", "k_co2").toPandas().sort_values("route_index")
+        fuels = [[dm.coefficient(t, f"fuel_type_{f}") for f in dm.fuels] for t in model.TARGETS]
+        return cls(rows["distance"].to_numpy(), rows[["k_fuel", "k_co2"]].to_numpy().T, np.array(fuels))
+
+    def predicted(self, parts: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Objective, fuel and CO2 at each run's positions; ``parts`` has the contexts' parts, one row for each kind."""
+        ri = np.clip(np.rint(x), 0, len(self.distance) - 1).astype(np.int64)
+        fi = np.clip(np.rint(y), 0, self.fuels.shape[1] - 1).astype(np.int64)
+        base, rise, share = (parts[k : k + 2, :, None] for k in (0, 2, 4))
+        found = np.expm1(base + self.routes[:, ri] + self.fuels[:, fi] + rise * self.distance[ri])
+        return (share * found).sum(axis=0), *found
+
+
+def _score(grid: tuple[Choices, np.ndarray], x: np.ndarray, y: np.ndarray, routes: int, fuels: int) -> np.ndarray:
+    choices, parts = grid
+    return choices.predicted(parts, x, y)[0]
 
 
 def _de(seed, ctx, grid, routes, fuels, p, iterations):
@@ -127,21 +158,24 @@ def _qpso(seed, ctx, grid, routes, fuels, p, iterations):
     return px[rows, best], py[rows, best], history
 
 
-def runs_table(grid: DataFrame, seeds: list[int]) -> DataFrame:
-    """One row per (valid context, seed) with the context's candidate grids."""
-    return grid.select("*", F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed"))
+def runs_table(contexts: DataFrame, dm: decisions.DecisionModel, seeds: list[int]) -> DataFrame:
+    """One row per (valid context, seed) with what the context fixes of a score."""
+    valid = decisions.validate_contexts(contexts, dm).where(F.col("reject_reason").isNull())
+    return decisions.with_parts(valid, dm).select(
+        "context_id", *decisions.PART_COLUMNS, F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed"))
 
 
-RUN_STATE = ("context_id bigint, seed int, optimizer string, best_index int, best_route_index int, "
-             "best_fuel_index int, history array<double>")
+RUN_STATE = ("context_id bigint, seed int, optimizer string, best_objective double, predicted_fuel_consumption double, "
+             "predicted_co2_emissions double, best_route_index int, best_fuel_index int, history array<double>")
 
 
-def run_search(runs: DataFrame, optimizer: str, routes: int, fuels: int, population: int = DEFAULT_POPULATION,
+def run_search(runs: DataFrame, optimizer: str, choices: Choices, population: int = DEFAULT_POPULATION,
                iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
     """Advance every run for ``iterations`` generations; one row per run with its best candidate."""
     if population < 4 or iterations < 1:
         raise ValueError("population must be at least 4 and iterations at least 1")
     step = _de if optimizer == DE else _qpso
+    routes, fuels = len(choices.distance), choices.fuels.shape[1]
 
     def advance(batches):
         for batch in batches:
@@ -150,40 +184,30 @@ def run_search(runs: DataFrame, optimizer: str, routes: int, fuels: int, populat
                 continue
             ctx = batch.column("context_id").to_numpy(zero_copy_only=False).astype(np.int64)
             seed = batch.column("seed").to_numpy(zero_copy_only=False).astype(np.int64)
-            grid = np.asarray(batch.column("grid_objective").to_pylist(), dtype=float).reshape(n, routes * fuels)
-            bx, by, hist = step(seed, ctx, grid, routes, fuels, population, iterations)
-            ri = np.clip(np.rint(bx), 0, routes - 1).astype(np.int32)
-            fi = np.clip(np.rint(by), 0, fuels - 1).astype(np.int32)
-            yield pa.RecordBatch.from_pydict({
-                "context_id": pa.array(ctx, pa.int64()),
-                "seed": pa.array(seed.astype(np.int32), pa.int32()),
-                "optimizer": pa.array([optimizer] * n, pa.string()),
-                "best_index": pa.array(ri * fuels + fi, pa.int32()),
-                "best_route_index": pa.array(ri, pa.int32()),
-                "best_fuel_index": pa.array(fi, pa.int32()),
-                "history": pa.array(list(hist), pa.list_(pa.float64())),
-            })
-
-    final = runs.select("context_id", "seed", "grid_objective").mapInArrow(advance, RUN_STATE)
+            parts = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in decisions.PART_COLUMNS])
+            bx, by, hist = step(seed, ctx, (choices, parts), routes, fuels, population, iterations)
+            best = choices.predicted(parts, bx[:, None], by[:, None])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(ctx, pa.int64()), pa.array(seed.astype(np.int32)), pa.array([optimizer] * n, pa.string()),
+                *[pa.array(values[:, 0]) for values in best],
+                *[pa.array(np.clip(np.rint(at), 0, size - 1).astype(np.int32)) for at, size in ((bx, routes), (by, fuels))],
+                pa.array(list(hist), pa.list_(pa.float64())),
+            ], names=["context_id", "seed", "optimizer", "best_objective", "predicted_fuel_consumption", "predicted_co2_emissions",
+                      "best_route_index", "best_fuel_index", "history"])
+
+    final = runs.mapInArrow(advance, RUN_STATE)
     return final.withColumn("iterations", F.lit(iterations)).withColumn(
         "evaluation_count", F.lit(population * (iterations + 1))
     ).withColumn("population_size", F.lit(population))
 
 
-def run_records(final: DataFrame, grid: DataFrame, routes: list[str], fuels: list[str],
-                medians: dict[str, float]) -> DataFrame:
+def run_records(final: DataFrame, dm: decisions.DecisionModel) -> DataFrame:
     """One record per run: best objective, decision, predictions and evaluation count."""
-    r_arr = F.array(*[F.lit(r) for r in routes])
-    f_arr = F.array(*[F.lit(f) for f in fuels])
-    d_arr = F.array(*[F.lit(float(medians[r])) for r in routes])
-    j = final.join(grid, "context_id")
-    k = F.col("best_index")
-    return j.select(
-        "context_id", "seed", "optimizer", F.col("grid_objective")[k].alias("best_objective"),
-        F.col("grid_fuel")[k].alias("predicted_fuel_consumption"), F.col("grid_co2")[k].alias("predicted_co2_emissions"),
-        r_arr[F.col("best_route_index")].alias("selected_route_id"),
-        f_arr[F.col("best_fuel_index")].alias("selected_fuel_type"),
-        d_arr[F.col("best_route_index")].alias("derived_distance"), F.col("iterations").cast("int"),
+    named = final.join(dm.routes.select("route_index", "route_id", "distance"), F.col("best_route_index") == F.col("route_index"))
+    return named.select(
+        "context_id", "seed", "optimizer", "best_objective", "predicted_fuel_consumption", "predicted_co2_emissions",
+        F.col("route_id").alias("selected_route_id"), F.get(F.lit(dm.fuels), F.col("best_fuel_index")).alias("selected_fuel_type"),
+        F.col("distance").alias("derived_distance"), F.col("iterations").cast("int"),
         F.col("evaluation_count").cast("int"), F.col("population_size").cast("int"),
     )
 

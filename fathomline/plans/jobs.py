@@ -19,6 +19,7 @@ from ..operators import decisions, enrichment, fuel, fuel_quality, identity, mar
 from ..operators.spacetime_join import MATCHED
 from ..session import cut_lineage, read_table, scratch_path, table_path
 from ..sources import archive, sinks
+from ..streaming.latest import read_latest_positions, start_latest_positions
 from ..streaming.positions import read_counters, start_position_stream
 from . import queries
 
@@ -243,6 +244,14 @@ def stream_position_counters(spark: SparkSession, base: str) -> DataFrame:
     return read_counters(spark, job.counters, job.sink)
 
 
+def stream_latest_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Every vessel's latest position and number of broadcasts after the whole table has arrived as a stream."""
+    table, root = table_path(base, "ais_broadcasts"), scratch_path(spark, "latest-positions")
+    landing = spark.readStream.schema(spark.read.parquet(table).schema).parquet(_stream_source(spark, table))
+    start_latest_positions(landing, f"{root}/table", f"{root}/checkpoint", available_now=True).awaitTermination()
+    return read_latest_positions(spark, f"{root}/table")
+
+
 def query_points_job(spark: SparkSession, base: str, out: str, k: int = 200) -> dict[str, str]:
     """Write the sampled query points and a report of valid rows, points, vessels and ranges."""
     raw = read_table(spark, base, "ais_broadcasts")
@@ -286,7 +295,7 @@ def recommend_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     paths.update(sinks.write_reports({
         "coefficients": dm.fit.as_dataframe(spark), "fit_summary": dm.fit.summary(spark),
         "scales": spark.createDataFrame([(dm.fuel_scale, dm.co2_scale)], "fuel_scale double, co2_scale double"),
-        "route_medians": spark.createDataFrame(sorted(dm.medians.items()), "route_id string, median_distance double"),
+        "route_medians": dm.routes.select("route_id", F.col("distance").alias("median_distance")),
     }, model_dir, sinks.input_provenance(read_table(spark, base, "fuel_logs"))))
     return paths
 
@@ -300,18 +309,15 @@ def compare_optimizers_job(spark: SparkSession, base: str, out: str, seeds=None,
     """
     seeds = seeds or search.DEFAULT_SEEDS
     dm = queries.decision_model(spark, base)
-    grid = decisions.objective_grid(read_table(spark, base, "operating_contexts"), dm).persist()
-    runs_df = search.runs_table(grid, seeds)
+    runs_df, choices = search.runs_table(read_table(spark, base, "operating_contexts"), dm, seeds), search.Choices.of(dm)
     root = out.rstrip("/")
     records, histories = None, None
     for opt in search.OPTIMIZERS:
         started = time.perf_counter()
-        final = search.run_search(runs_df, opt, len(dm.routes), len(dm.fuels), population, iterations)
-        final = final.persist()
+        final = cut_lineage(search.run_search(runs_df, opt, choices, population, iterations))
         n = final.count()
         per_run = (time.perf_counter() - started) / max(n, 1)
-        rec = search.run_records(final, grid, dm.routes, dm.fuels, dm.medians).withColumn(
-            "runtime_seconds", F.lit(per_run))
+        rec = search.run_records(final, dm).withColumn("runtime_seconds", F.lit(per_run))
         hist = search.convergence(final)
         records = rec if records is None else records.unionByName(rec)
         histories = hist if histories is None else histories.unionByName(hist)
@@ -325,5 +331,4 @@ def compare_optimizers_job(spark: SparkSession, base: str, out: str, seeds=None,
                      ("improvement_percent", runs.improvement_percent(written))):
         paths[name] = f"{root}/{name}.parquet"
         df.write.mode("overwrite").parquet(paths[name])
-    grid.unpersist()
     return paths

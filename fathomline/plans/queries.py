@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from ..functions.geo import haversine_km as haversine_expr
 from ..functions.text import normalize_header, normalize_position_header, normalized_names
 from ..operators import (
-    decisions, enrichment, fleet, fuel, fuel_quality, identity, marine, model, positions, runs, search,
+    decisions, enrichment, fleet, fuel, fuel_quality, identity, marine, model, positions, runs, search, validation,
 )
 from ..operators.spacetime_join import brute_force_sql
 from ..operators.spacetime_join import nearest_spacetime_join as band_join
-from ..session import read_table
+from ..session import cut_lineage, read_table
 
 MEASURES = marine.MEASURE_COLUMNS
 
@@ -343,14 +343,18 @@ def target_scales(spark, base):
 
 
 def design_matrix(spark, base):
-    tr = _training(spark, base)
-    return model.design_matrix(tr, model.levels(tr))
+    return model.design_matrix(_training(spark, base))
 
 
 def fit_log_linear(spark, base):
     return model.fit_log_linear(_training(spark, base)).as_dataframe(spark)
 
 
+def cross_validate_model(spark, base):
+    """Errors of the fuel and CO2 model on ships it has not seen, by fold and target."""
+    return validation.cross_validate(_training(spark, base))
+
+
 def key_overlap(spark, base):
     """Clean fuel and position row counts and how many fuel ship ids also occur as MMSIs."""
     f = clean_fuel(spark, base)
@@ -380,7 +384,7 @@ def score_scenarios(spark, base):
 def score_vectors(spark, base):
     """Score one vector per valid context; the vectors step through and beyond the bounds by context id."""
     dm, contexts = decision_model(spark, base), _contexts(spark, base)
-    wide, high = 2 * len(dm.routes) + 3, 2 * len(dm.fuels) + 3
+    wide, high = 2 * dm.route_count + 3, 2 * len(dm.fuels) + 3
     n = F.col("context_id")
     vectors = contexts.select("context_id", (F.pmod(n, F.lit(wide)) / 2 - 1).alias("x"),
                               (F.pmod(F.floor(n / wide), F.lit(high)) / 2 - 1).alias("y"))
@@ -397,56 +401,46 @@ def recommend(spark, base):
 
 def decode_candidates(spark, base):
     tr = _training(spark, base)
-    lv = model.levels(tr)
-    medians = {r["route_id"]: r["median_distance"] for r in model.route_median_distance(tr).collect()}
-    return decisions.decode_candidates(spark, lv, medians)
+    routes = decisions.route_table(model.option_domains(tr), model.route_median_distance(tr))
+    return decisions.decode_candidates(spark, model.levels(tr)["fuel_type"], cut_lineage(routes))
 
 
 # ---------------------------------------------------------------- searches
 
 def _search(spark, base, optimizers, seeds, population, iterations):
+    """The records of all runs of each optimizer."""
     dm = decision_model(spark, base)
-    grid = decisions.objective_grid(_contexts(spark, base), dm)
-    runs_df = search.runs_table(grid, seeds)
-    started = time.perf_counter()
-    finals = {o: search.run_search(runs_df, o, len(dm.routes), len(dm.fuels), population, iterations)
-              for o in optimizers}
-    return dm, grid, finals, started
+    runs_df, choices = search.runs_table(_contexts(spark, base), dm, seeds), search.Choices.of(dm)
+    return [search.run_records(search.run_search(runs_df, o, choices, population, iterations), dm) for o in optimizers]
+
+
+SEARCH_COLUMNS = ["context_id", "seed", "best_objective", "selected_route_id", "selected_fuel_type", "iterations", "evaluation_count"]
 
 
 def de_search(spark, base, seeds=search.DEFAULT_SEEDS, population=search.DEFAULT_POPULATION,
               iterations=search.DEFAULT_ITERATIONS):
-    dm, grid, finals, _ = _search(spark, base, [search.DE], seeds, population, iterations)
-    return search.run_records(finals[search.DE], grid, dm.routes, dm.fuels, dm.medians).select(
-        "context_id", "seed", "best_objective", "selected_route_id", "selected_fuel_type", "iterations",
-        "evaluation_count")
+    return _search(spark, base, [search.DE], seeds, population, iterations)[0].select(SEARCH_COLUMNS)
 
 
 def qpso_search(spark, base, seeds=search.DEFAULT_SEEDS, population=search.DEFAULT_POPULATION,
                 iterations=search.DEFAULT_ITERATIONS):
-    dm, grid, finals, _ = _search(spark, base, [search.QPSO], seeds, population, iterations)
-    return search.run_records(finals[search.QPSO], grid, dm.routes, dm.fuels, dm.medians).select(
-        "context_id", "seed", "best_objective", "selected_route_id", "selected_fuel_type", "iterations",
-        "evaluation_count")
+    return _search(spark, base, [search.QPSO], seeds, population, iterations)[0].select(SEARCH_COLUMNS)
 
 
 def compare_optimizers(spark, base, seeds=search.DEFAULT_SEEDS, population=search.DEFAULT_POPULATION,
                        iterations=search.DEFAULT_ITERATIONS):
-    dm, grid, finals, _ = _search(spark, base, search.OPTIMIZERS, seeds, population, iterations)
-    recs = [search.run_records(finals[o], grid, dm.routes, dm.fuels, dm.medians) for o in search.OPTIMIZERS]
+    recs = _search(spark, base, search.OPTIMIZERS, seeds, population, iterations)
     return recs[0].unionByName(recs[1]).drop("population_size")
 
 
 def run_records(spark, base, seeds=search.DEFAULT_SEEDS, population=search.DEFAULT_POPULATION,
                 iterations=search.DEFAULT_ITERATIONS):
     """Search run records with runtime: job time of each optimizer divided by its runs."""
-    dm, grid, finals, _ = _search(spark, base, search.OPTIMIZERS, seeds, population, iterations)
     out = None
-    for o in search.OPTIMIZERS:
-        rec = search.run_records(finals[o], grid, dm.routes, dm.fuels, dm.medians).persist()
+    for rec in _search(spark, base, search.OPTIMIZERS, seeds, population, iterations):
         started = time.perf_counter()
-        n = rec.count()
-        per_run = (time.perf_counter() - started) / max(n, 1)
+        rec = cut_lineage(rec)
+        per_run = (time.perf_counter() - started) / max(rec.count(), 1)
         rec = rec.withColumn("runtime_seconds", F.lit(per_run))
         out = rec if out is None else out.unionByName(rec)
     return out

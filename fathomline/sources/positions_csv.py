@@ -1,109 +1,99 @@
-"""Zstandard-compressed broadcast CSV files.
+"""Zstandard-compressed broadcast CSV files, as a table or as a stream.
 
-Spark picks a decompression codec from the file suffix, so a Zstandard file
-named ``.tgz`` would be read as garbage. Every file's first four bytes are
-checked against the Zstandard magic number; files that pass but carry another
-suffix are copied once under a ``.zst`` name in a staging folder; anything else
-is refused. The decompressed text is read with every field as a string.
+Files are told by their content, not their name: the first four bytes must be the
+Zstandard magic number, or the file is refused. Spark reads the compressed files where
+they lie, in many tasks, and each task decompresses and cuts its own into rows. Columns go
+by header name, so files may order them differently or lack some.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
 
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_position_header, normalized_names
+from ..operators.positions import RAW_POSITION_FIELDS
 from ..operators.ranking import global_rank
-from ..session import scratch_path
 
 # The first four bytes of every Zstandard frame.
 ZSTD_MAGIC = bytes([0x28, 0xB5, 0x2F, 0xFD])
-ZSTD_SUFFIXES = (".zst", ".zstd")
-# Read from the start of a file to find its header line.
-HEADER_BYTES = 1 << 16
-
-
-def _jpath(spark: SparkSession, path: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
-
-
-def _fs(spark: SparkSession, path: str):
-    return _jpath(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files under ``path`` (a file or a folder), skipping hidden and marker files."""
-    fs = _fs(spark, path)
-    p = _jpath(spark, path)
-    if not fs.exists(p):
-        raise FileNotFoundError(path)
-    status = fs.getFileStatus(p)
-    if status.isFile():
-        return [status.getPath().toString()]
-    out = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        f = it.next().getPath()
-        if not f.getName().startswith((".", "_")):
-            out.append(f.toString())
-    return sorted(out)
-
-
-def leading_bytes(spark: SparkSession, path: str, n: int) -> bytes:
-    """At most the first ``n`` bytes of one file, read through the cluster's file system."""
-    stream = _fs(spark, path).open(_jpath(spark, path))
-    try:
-        return bytes(stream.readNBytes(n))
-    finally:
-        stream.close()
-
-
-def header_of(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The column names in the first line of a Zstandard CSV file."""
-    start = io.BytesIO(leading_bytes(spark, path, HEADER_BYTES))
-    text = zstandard.ZstdDecompressor().stream_reader(start, read_across_frames=True).read(HEADER_BYTES)
-    return tuple(next(csv.reader(io.StringIO(text.decode("utf-8", "replace"))), ()))
-
-
-def zstd_inputs(spark: SparkSession, path: str) -> list[str]:
-    """Paths Spark can decompress: checked Zstandard files, misnamed ones staged under ``.zst``."""
-    files = list_files(spark, path)
-    bad = [f for f in files if leading_bytes(spark, f, len(ZSTD_MAGIC)) != ZSTD_MAGIC]
-    if bad:
-        raise ValueError(f"not Zstandard-compressed (first bytes differ from 28 B5 2F FD): {bad}")
-    ready = [f for f in files if f.endswith(ZSTD_SUFFIXES)]
-    misnamed = [f for f in files if not f.endswith(ZSTD_SUFFIXES)]
-    if misnamed:
-        stage = scratch_path(spark, "zstd-staging")
-        util = spark._jvm.org.apache.hadoop.fs.FileUtil
-        conf = spark._jsc.hadoopConfiguration()
-        for i, f in enumerate(misnamed):
-            target = f"{stage}/{i:06d}-{f.rsplit('/', 1)[-1]}.zst"
-            util.copy(_fs(spark, f), _jpath(spark, f), _fs(spark, target), _jpath(spark, target), False, conf)
-            ready.append(target)
-    return ready
-
-
-def scan_positions(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+ROWS_AT_ONCE = 20_000
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def _lines(content: bytes) -> Iterator[list[str]]:
+    """The rows of a compressed file, header first; blank lines are passed over."""
+    plain = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(content), read_across_frames=True)
+    return filter(None, csv.reader(io.TextIOWrapper(plain, encoding="utf-8-sig", errors="replace", newline="")))
+
+
+def _headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's path and normalised column names; null for what is not Zstandard."""
+    for batch in batches:
+        contents = (c.as_py() for c in batch.column("content"))
+        names = [normalized_names(next(_lines(c), []), normalize_position_header) if c.startswith(ZSTD_MAGIC) else None for c in contents]
+        yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(names, pa.list_(pa.string()))], names=["path", "names"])
+
+
+def _rows(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, landed, content in zip(*[batch.column(c) for c in ("path", "landed", "content")], strict=True):
+            content = content.as_py()
+            if not content.startswith(ZSTD_MAGIC):
+                raise ValueError(f"not Zstandard-compressed (first bytes differ from 28 B5 2F FD): {path}")
+            lines, count = _lines(content), 0
+            names = normalized_names(next(lines, []), normalize_position_header)
+            places = [names.index(c) if c in names else len(names) for c in columns]
+            while rows := list(islice(lines, ROWS_AT_ONCE)):
+                cells = [pa.array([row[k] or None if k < len(row) and k < len(names) else None for row in rows], pa.string()) for k in places]
+                numbers = pa.array(range(count, count + len(rows)), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array([path.as_py()] * len(rows)), pa.array([landed.as_py()] * len(rows), pa.int64()), numbers, *cells],
+                                                 names=["file", "landed", "line", *columns])
+                count += len(rows)
+
+
+def _read(files: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of all files with their ``file``, the second it ``landed``, and ``line``."""
+    known = ["file string", "landed bigint", "line bigint"]
+    return files.select("path", F.unix_timestamp("modificationTime").alias("landed"), "content").mapInArrow(
+        partial(_rows, columns=columns), ", ".join(known + [f"`{c}` string" for c in columns]))
+
+
+def scan_positions(spark: SparkSession, path: str, columns: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Broadcast CSV files as text with normalised headers and a landing-order ``row_id``.
 
-    Columns are matched by name: files that order them differently, or lack some, are read
-    by header and put together. Each file is read by one task, so rows are spread over
-    ``partitions`` afterwards. ``row_id`` follows file path, then line order.
+    ``columns`` names the columns wanted; without it, the headers of all files are read first
+    and the columns of any of them returned. Empty fields are null. ``row_id`` follows file
+    path, then line order; each file is read by one task, and rows are spread over
+    ``partitions`` afterwards.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    if columns is None:
+        headers = files.select("path", "content").mapInArrow(_headers, "path string, names array<string>")
+        kinds = headers.groupBy("names").agg(F.min("path").alias("path")).orderBy("path").collect()
+        bad = [k["path"] for k in kinds if k["names"] is None]
+        if bad:
+            raise ValueError(f"not Zstandard-compressed (first bytes differ from 28 B5 2F FD), among others: {bad}")
+        columns = list(dict.fromkeys(name for k in kinds for name in k["names"]))
+    ranked = global_rank(_read(files, columns), ["file", "line"], "row_id", partitions)
+    return ranked.select("row_id", *columns)
+
+
+def stream_positions_csv(spark: SparkSession, path: str, columns: list[str] = RAW_POSITION_FIELDS, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same files as a stream of rows, as they land.
+
+    ``row_id`` rises with the second in which a file landed, then with the line. Numbers of
+    files that land in the same second may coincide.
     """
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for file in zstd_inputs(spark, path):
-        by_header.setdefault(header_of(spark, file), []).append(file)
-    parts = []
-    for header, files in by_header.items():
-        rows = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(files)
-        rows = rows.select("*", F.col("_metadata.file_path").alias("_file"))
-        parts.append(rows.toDF(*normalized_names(list(header), normalize_position_header), "_file"))
-    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    ranked = global_rank(raw.withColumn("_line", F.monotonically_increasing_id()), ["_file", "_line"], "row_id", partitions)
-    return ranked.select("row_id", *[c for c in raw.columns if c != "_file"])
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return _read(reader.load(path), columns).select((F.shiftleft("landed", 32) + F.col("line")).alias("row_id"), *columns)

@@ -53,19 +53,22 @@ def _typed(stream: DataFrame) -> DataFrame:
 
 
 def start_position_stream(
-    spark: SparkSession, source: str, schema: StructType, sink: str, counters: str, checkpoint: str,
+    spark: SparkSession, source: str | DataFrame, schema: StructType | None, sink: str, counters: str, checkpoint: str,
     lateness: str | None = None, max_files_per_trigger: int | None = None, available_now: bool = False,
 ) -> PositionStream:
-    """Start the positions and counters queries over landing folder ``source``.
+    """Start the positions and counters queries over ``source``.
 
+    That is a folder in which Parquet files with the given ``schema`` land, or a stream of
+    landed rows, such as compressed CSV files give.
     ``lateness`` is a delay such as ``"2 hours"``; None keeps every key.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source)
-    typed = _typed(raw)
+    if isinstance(source, str):
+        reader = spark.readStream.schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        source = reader.parquet(source)
+    typed = _typed(source)
 
     kept = typed.where(valid_flag(typed))
     if lateness:

@@ -72,12 +72,13 @@ def test_vectors_score_like_scenarios(spark, data_root):
     vectors = valid.crossJoin(spark.createDataFrame([(1.4, 0.0), (0.0, 0.6), (-0.1, 0.0), (0.0, 99.0)], "x double, y double"))
     scored = decisions.score_vectors(contexts, vectors, dm).collect()
     scenarios = {(r["context_id"], r["route_id"], r["fuel_type"]): r["objective"] for r in decisions.score_scenarios(contexts, dm).collect()}
-    assert len(scored) == 12
+    routes = {r["route_index"]: r["route_id"] for r in dm.routes.collect()}
+    assert len(scored) == 12 and list(routes.values()) != [] and [routes[i] for i in range(len(routes))] == sorted(routes.values())
     for r in scored:
         inside = r["x"] >= 0 and r["y"] < 99
         assert r["feasible"] == inside
         if inside:
-            assert (r["route_id"], r["fuel_type"]) == (dm.routes[round(r["x"])], dm.fuels[round(r["y"])])
+            assert (r["route_id"], r["fuel_type"]) == (routes[round(r["x"])], dm.fuels[round(r["y"])])
             assert r["objective"] == scenarios[r["context_id"], r["route_id"], r["fuel_type"]]
         else:
             assert r["objective"] == float("inf") and r["route_id"] is None
