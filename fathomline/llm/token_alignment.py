@@ -18,7 +18,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -72,15 +71,15 @@ class Tokenizers:
         self.length_a, self.length_b = (np.array([len(b) for b in table], dtype=np.int64) for table in (self.bytes_a, self.bytes_b))
         self.written = [b"%d%b" % (i, mark) for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in _MARKS]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both tokenizers; none where one of them does not give back the text."""
-        found_a = [self.bpe.encode_ordinary(" " + text) for text in texts]
-        found_b = self.pieces.encode(texts, num_threads=1)
-        for i, text in enumerate(texts):
+        if text:
             whole = b" " + text.encode()
-            if not text or any(b"".join(map(table.__getitem__, ids)) != whole for ids, table in ((found_a[i], self.bytes_a), (found_b[i], self.bytes_b))):
-                found_a[i], found_b[i] = [], []
-        return found_a, found_b
+            ids = self.bpe.encode_ordinary(" " + text), self.pieces.encode(text)
+            if all(b"".join(map(table.__getitem__, side)) == whole for side, table in zip(ids, (self.bytes_a, self.bytes_b), strict=True)):
+                # Lists of numbers take nine times the room, so only one text has them at a time.
+                return np.array(ids[0], dtype=np.int32), np.array(ids[1], dtype=np.int32)
+        return np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
 
 
 _loaded = lru_cache(maxsize=1)(Tokenizers)
@@ -140,8 +139,7 @@ def _written_groups(ids: tuple[np.ndarray, np.ndarray], cuts: tuple[np.ndarray,
     coded[np.arange(len(b)) + upto_a[group_b]] = b * len(_MARKS) + 2 * cuts[1]
     bounds = np.concatenate([[0], np.cumsum(counts[0] + counts[1])])
     coded[bounds[1:][counts[0] > 0] - 1] += 1  # no mark at the end of a text
-    listed = coded.tolist()
-    return [b"".join(map(table.__getitem__, listed[i:j])).decode() for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+    return [b"".join(map(table.__getitem__, coded[i:j].tolist())).decode() for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -160,9 +158,9 @@ def _pairs_of(links: np.ndarray, document: np.ndarray, count: int) -> tuple[np.n
 
 def align_texts(texts: list[str], both: Tokenizers) -> dict[str, np.ndarray | list[str]]:
     """Groups and links of a chunk of texts; ``links`` are places in the sorted ``pairs``, text after text."""
-    found = both.encode(texts)
+    found = list(zip(*[both.encode(text) for text in texts], strict=True))
     counts = tuple(np.array([len(ids) for ids in side], dtype=np.int64) for side in found)
-    a, b = (np.fromiter(chain.from_iterable(side), dtype=np.int64, count=n.sum()) for side, n in zip(found, counts, strict=True))
+    a, b = (np.concatenate(side).astype(np.int64) for side in found)
     ends_a, ends_b = np.cumsum(both.length_a[a]), np.cumsum(both.length_b[b])
     firsts = np.concatenate([[0], np.cumsum(counts[0])])
     cut_a = shared_cuts(ends_a, ends_b, firsts)
@@ -178,6 +176,11 @@ def align_texts(texts: list[str], both: Tokenizers) -> dict[str, np.ndarray | li
             "groups": _written_groups((a, b), (cut_a, cut_b), counts, both.written), "pairs": pairs, "held": held, "links": links}
 
 
+def _place_type(pairs: int) -> type:
+    """What holds a place among so many pairs."""
+    return np.uint16 if pairs <= 1 << 16 else np.int32
+
+
 def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
@@ -188,7 +191,7 @@ def _aligned_chunks(batches: Iterator[pa.RecordBatch], bpe_json: str, piece_mode
         found = align_texts([text or "" for text in rows.column("text").to_pylist()], both)
         columns = {"ids": _one_list(rows.column("doc_id"))} | {
             name: _one_list(pa.array(found[name], pa.string() if name == "groups" else pa.int64())) for name in (*_COUNTS, "pairs", "held", "groups")}
-        yield pa.RecordBatch.from_pydict(columns | {"links": pa.array([found["links"].astype(np.int32).tobytes()], pa.binary())})
+        yield pa.RecordBatch.from_pydict(columns | {"links": pa.array([found["links"].astype(_place_type(len(found["pairs"]))).tobytes()], pa.binary())})
 
 
 def _rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,10 +199,10 @@ def _rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(batch.num_rows):
             row = {name: batch.column(name)[k].values for name in ("ids", "groups", *_COUNTS)}
-            links = np.frombuffer(batch.column("links")[k].as_py(), dtype=np.int32)
             bounds = np.concatenate([[0], np.cumsum(row["n_links"].to_numpy())])
             sums = {}
             rated = batch.column("rated")[k].values
+            links = np.frombuffer(batch.column("links")[k].as_py(), dtype=_place_type(len(rated)))
             for name, field in (("n_best", "best"), ("count_sum", "documents")):
                 values = rated.field(field).to_numpy(zero_copy_only=False).astype(np.int64)[links] if len(links) else np.zeros(0, np.int64)
                 sums[name] = pa.array(np.diff(np.concatenate([[0], np.cumsum(values)])[bounds]))
