@@ -27,6 +27,9 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{14,}[A-Za-z0-9+/_=-]")
 
 CONTEXT = 24
+# Long findings are read in pieces of this many characters, and so many characters at a time, padding included.
+PIECE = 512
+BATCH_CHARACTERS = 1 << 15
 TRAINING_FINDINGS = 4_000
 RECALL = 0.95
 
@@ -65,29 +68,39 @@ class SecretNetwork:
         return [self.letters, self.filters, self.bias, self.weights, self.offset]
 
     @staticmethod
-    def read(findings: list[tuple[str, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    def pieces(finding: tuple[str, int, int]) -> list[tuple[str, int, int, int]]:
+        """A finding with its surroundings in pieces: characters, windows that start there, and where the finding lies."""
+        text, start, end = finding
+        first, last = max(0, start - CONTEXT), min(len(text), end + CONTEXT)
+        return [(text[at : min(at + PIECE + SecretNetwork.WIDTH - 1, last)], min(PIECE, last - at), start - at, end - at)
+                for at in range(first, last, PIECE)]
+
+    @staticmethod
+    def read(pieces: list[tuple[str, int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
         """Character numbers (0: none, 129: beyond ASCII) and which belong to the finding."""
-        parts = [(text[max(0, start - CONTEXT) : end + CONTEXT], min(start, CONTEXT), end - start) for text, start, end in findings]
-        room = max([len(p[0]) for p in parts] + [SecretNetwork.WIDTH])
-        letters, inside = np.zeros((len(parts), room), dtype=np.int64), np.zeros((len(parts), room))
-        for row, (text, at, size) in enumerate(parts):
-            codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+        room = max(p[1] for p in pieces) + SecretNetwork.WIDTH - 1
+        letters, inside = np.zeros((len(pieces), room), dtype=np.int64), np.zeros((len(pieces), room))
+        for row, (text, _, start, end) in enumerate(pieces):
+            codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
             letters[row, : len(codes)] = np.minimum(codes, 128) + 1
-            inside[row, at : at + size] = 1
+            inside[row, max(start, 0) : max(end, 0)] = 1
         return letters, inside
 
-    def _forward(self, letters: np.ndarray, inside: np.ndarray):
+    def _respond(self, letters: np.ndarray, inside: np.ndarray):
+        """Windows of characters, the filters' responses to them, and how many windows start at a character."""
         seen = np.concatenate([self.letters[letters], inside[:, :, None]], axis=2)
         windows = np.lib.stride_tricks.sliding_window_view(seen, self.WIDTH, axis=1).transpose(0, 1, 3, 2)
         windows = windows.reshape(len(letters), -1, self.WIDTH * (self.VECTOR + 1))
         real = (letters[:, : windows.shape[1]] > 0)[:, :, None]
-        response = np.maximum(windows @ self.filters + self.bias, 0) * real
-        count = np.maximum(real.sum(axis=1), 1)
-        pooled = np.concatenate([response.max(axis=1), response.sum(axis=1) / count], axis=1)
-        return windows, response, count, pooled, 1 / (1 + np.exp(-np.clip(pooled @ self.weights + self.offset, -30, 30)))
+        return windows, np.maximum(windows @ self.filters + self.bias, 0) * real, real.sum(axis=1)
+
+    def _judge(self, strongest: np.ndarray, total: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pooled = np.concatenate([strongest, total / count], axis=1)
+        return pooled, 1 / (1 + np.exp(-np.clip(pooled @ self.weights + self.offset, -30, 30)))
 
     def _gradients(self, letters: np.ndarray, inside: np.ndarray, truth: np.ndarray) -> list[np.ndarray]:
-        windows, response, count, pooled, score = self._forward(letters, inside)
+        windows, response, count = self._respond(letters, inside)
+        pooled, score = self._judge(response.max(axis=1), response.sum(axis=1), count)
         error = (score - truth) / len(truth)
         to_pool = error[:, None] * self.weights
         to_response = np.repeat((to_pool[:, self.FILTERS :] / count)[:, None, :], response.shape[1], axis=1)
@@ -102,11 +115,11 @@ class SecretNetwork:
                 pooled.T @ error, np.array([error.sum()])]
 
     def fit(self, findings: list[tuple[str, int, int, bool]], recall: float = RECALL, passes: int = 8, seed: int = 5) -> SecretNetwork:
-        """Train by Adam on four fifths of the findings; set the threshold on the others."""
+        """Train by Adam on four fifths of the findings, the first piece of each; set the threshold on the others."""
         rng = np.random.default_rng(seed)
         held = len(findings) // 5
         learned, checked = findings[held:], findings[:held]
-        letters, inside = self.read([f[:3] for f in learned])
+        letters, inside = self.read([self.pieces(f[:3])[0] for f in learned])
         truth = np.array([f[3] for f in learned], dtype=float)
         means, squares, step = [np.zeros_like(p) for p in self._parameters()], [np.zeros_like(p) for p in self._parameters()], 0
         for _ in range(passes):
@@ -122,13 +135,28 @@ class SecretNetwork:
         return self
 
     def score(self, findings: list[tuple[str, int, int]]) -> np.ndarray:
-        """The chance that each finding is a secret."""
-        scores = np.zeros(len(findings))
-        by_length = sorted(range(len(findings)), key=lambda i: findings[i][2] - findings[i][1])
-        for at in range(0, len(by_length), 256):
-            rows = by_length[at : at + 256]
-            scores[rows] = self._forward(*self.read([findings[i] for i in rows]))[-1]
-        return scores
+        """The chance that each finding is a secret, however long it is: responses are pooled over all its pieces."""
+        strongest, total = np.zeros((len(findings), self.FILTERS)), np.zeros((len(findings), self.FILTERS))
+        count = np.zeros((len(findings), 1))
+
+        def pool(batch: list[tuple[int, tuple[str, int, int, int]]]) -> None:
+            rows = np.array([row for row, _ in batch])
+            _, response, windows = self._respond(*self.read([piece for _, piece in batch]))
+            np.maximum.at(strongest, rows, response.max(axis=1))
+            np.add.at(total, rows, response.sum(axis=1))
+            np.add.at(count, rows, windows)
+
+        batch, longest = [], 0
+        for row in sorted(range(len(findings)), key=lambda i: findings[i][2] - findings[i][1]):
+            for piece in self.pieces(findings[row]):
+                longest = max(longest, piece[1])
+                if batch and (len(batch) + 1) * longest > BATCH_CHARACTERS:
+                    pool(batch)
+                    batch, longest = [], piece[1]
+                batch.append((row, piece))
+        if batch:
+            pool(batch)
+        return self._judge(strongest, total, count)[1]
 
 
 def trained_network() -> SecretNetwork:
@@ -181,5 +209,8 @@ def _masked(batches: Iterator[pa.RecordBatch], network: SecretNetwork) -> Iterat
 
 
 def mask_secrets(docs: DataFrame, network: SecretNetwork | None = None) -> DataFrame:
-    """The documents, all columns kept, with every secret in ``text`` replaced by its kind in brackets."""
+    """The documents, all columns kept, with every secret in ``text`` replaced by its kind in brackets.
+
+    A null text stays null and an empty one empty. Texts are read whole, whatever their length.
+    """
     return docs.mapInArrow(partial(_masked, network=network or trained_network()), docs.schema)

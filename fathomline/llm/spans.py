@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterable
 
 # (kind, start, end) in characters, end exclusive.
@@ -20,11 +21,21 @@ def digest(spans: Iterable[Span]) -> str:
 
 def apart_from(found: Iterable[tuple[float, Span]], taken: Iterable[Span]) -> list[Span]:
     """Scored spans, best first, that overlap neither each other nor the ``taken`` ones."""
+    # Busy stretches lie apart, in order, so only the last one that starts before a span's end can overlap it.
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end in sorted((start, end) for _, start, end in taken):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     kept: list[Span] = []
-    busy = sorted((start, end) for _, start, end in taken)
     for _, span in sorted(found, key=lambda f: (-f[0], f[1])):
-        if all(span[2] <= start or end <= span[1] for start, end in busy):
-            busy.append((span[1], span[2]))
+        place = bisect_left(starts, span[2])
+        if not place or ends[place - 1] <= span[1]:
+            starts.insert(place, span[1])
+            ends.insert(place, span[2])
             kept.append(span)
     return kept
 
