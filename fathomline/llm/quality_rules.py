@@ -25,9 +25,9 @@ MAX_LINE_PART = 0.01
 # Joins on a line are dealt over this many tasks each, as one line may occur in most documents.
 SALTS = 16
 BROADCAST_ROWS = 1_000_000
-# Windows of four words by which near copies of a page are known, and the part of them in which copies may differ.
-SAMPLED_WINDOWS = 64
-NEAR_COPY_PART = 0.2
+# Near copies are known by windows of three words, so many of each line, and have this part of their own lines in common.
+LINE_WINDOWS = 8
+COMMON_PART = 1 / 3
 
 
 def _join_hashes(rows: DataFrame, name: str, apart: int) -> DataFrame:
@@ -104,30 +104,43 @@ def _shared_lines(docs: DataFrame) -> DataFrame:
                      & F.col("host").eqNullSafe(F.col("source"))).select("page", "source", "line")
 
 
-def _copies(docs: DataFrame, pages: DataFrame) -> DataFrame:
-    """How many documents of its host each of the ``pages`` is a near copy of, itself included: ``page``, ``copies``.
+def _line_windows(line: Column) -> Column:
+    """The windows of three words of a line with the smallest hashes; a shorter line is one window."""
+    once = lambda value, then: F.get(F.transform(F.array(value), then), F.lit(0))
+    windows = lambda words: F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))), lambda word, i: F.xxhash64(
+        word, F.get(words, i + 1), F.get(words, i + 2)))
+    return F.slice(F.sort_array(F.array_distinct(once(words_of(F.lower(line)), windows))), 1, LINE_WINDOWS)
+
 
-    A page is known by a sample of its windows of four words, those with the smallest
-    hashes. Near copies have all but a fifth of them in common, so the window at that
-    rank, counted from the rarest, occurs in as many documents as there are copies.
-    Different pages have a fifth of their own, however many lines they share.
+def _copies(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """How many documents of its host each page with ``shared`` lines is a near copy of, itself included: ``page``, ``copies``.
+
+    Only what a page has besides the shared lines tells. Of a near copy these are edited
+    lines, and most of their windows occur in the other copies too; the number of
+    documents that a third of them reaches is the number of copies. The own lines of a
+    different page occur nowhere else, however few they are. Pages without own lines are
+    copies when all their lines are equal.
     """
-    few = pages.count() <= BROADCAST_ROWS
-    worded = docs.select(_page_key().alias("page"), "source", words_of(text_of("text")).alias("words"))
+    pages = shared.groupBy("page").agg(F.collect_set("line").alias("shared"))
+    ids = shared.select("page").distinct()
+    lined = docs.select(_page_key().alias("page"), "source", lines_of(text_of("text")).alias("lines"))
+    few = ids.count() <= BROADCAST_ROWS
     if few:
-        worded = worded.join(F.broadcast(pages), "page")
-    hashed = worded.withColumn("words", F.transform("words", lambda word: F.xxhash64(F.lower(word)))).withColumn(
-        "whole", F.xxhash64("words"))
-    windows = _join_hashes(_join_hashes(hashed, "words", 1), "words", 2)
-    sample = F.slice(F.sort_array(F.array_distinct("words")), 1, SAMPLED_WINDOWS)
-    sampled = windows.select("page", "source", F.when(F.size("words") > 0, sample).otherwise(F.array("whole")).alias("sample"))
-    # Many pages are joined by a shuffle, which then moves the samples and not the texts.
-    sampled = cut_lineage(sampled if few else sampled.join(pages, "page"))
-    each = sampled.select("page", F.explode(F.transform("sample", lambda window: F.xxhash64("source", window))).alias("window"))
-    counts = each.groupBy("window").agg(F.count("*").alias("documents"))
-    rank = F.ceil(F.count("*") * NEAR_COPY_PART).cast("int")
-    return each.join(counts, "window").groupBy("page").agg(
-        F.element_at(F.sort_array(F.collect_list("documents")), rank).alias("copies"))
+        lined = lined.join(F.broadcast(ids), "page")
+    keyed = lined.select("page", "source", F.transform("lines", lambda line: F.struct(
+        line_key(line).alias("line"), _line_windows(line).alias("windows"))).alias("lines"))
+    # Many pages are joined by a shuffle, which then moves the windows and not the texts.
+    keyed = cut_lineage((keyed if few else keyed.join(ids, "page")).dropDuplicates(["page"]))
+    in_host = lambda windows: F.transform(F.array_distinct(windows), lambda window: F.xxhash64("source", window))
+    whole = F.array(F.xxhash64(F.lit("whole"), F.col("lines.line")))
+    counts = keyed.select(F.explode(in_host(F.concat(F.flatten("lines.windows"), whole))).alias("window")).groupBy("window").agg(
+        F.count("*").alias("documents")).filter("documents > 1")
+    own = F.flatten(F.filter("lines", lambda line: ~F.array_contains("shared", line["line"]))["windows"])
+    each = keyed.join(pages, "page").withColumn("own", own).select(
+        "page", F.explode(in_host(F.when(F.size("own") > 0, F.col("own")).otherwise(whole))).alias("window"))
+    found = each.join(counts, "window", "left").select("page", F.coalesce("documents", F.lit(1)).alias("documents"))
+    return found.groupBy("page").agg(F.sort_array(F.collect_list("documents"), asc=False).alias("documents")).select(
+        "page", F.element_at("documents", F.ceil(F.size("documents") * COMMON_PART).cast("int")).alias("copies"))
 
 
 def _boilerplate_of(docs: DataFrame) -> DataFrame:
@@ -138,7 +151,7 @@ def _boilerplate_of(docs: DataFrame) -> DataFrame:
     counts as one part in as many as it has copies.
     """
     shared = cut_lineage(_shared_lines(docs))
-    copies = _copies(docs, shared.select("page").distinct())
+    copies = _copies(docs, shared)
     counts = shared.join(copies, "page").groupBy("source", "line").agg(F.sum(1 / F.col("copies")).alias("documents"))
     spread = _above_limits(counts, docs).select(
         F.col("source").alias("host"), F.col("line").alias("key"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("part"))
@@ -147,15 +160,6 @@ def _boilerplate_of(docs: DataFrame) -> DataFrame:
     return hit.groupBy("page").agg(F.collect_set("line").alias("removed"))
 
 
-def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:
-    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
-
-
-def _depleted(n_words: Column, words_left: Column) -> Column:
-    """Too few words left, and most of the document was boilerplate."""
-    return (words_left < MIN_WORDS) & (2 * words_left < n_words)
-
-
 def _judged(docs: DataFrame, carried: list[Column]) -> DataFrame:
     """``carried`` columns, the quality figures, ``kept`` and the hashes of the ``removed`` lines."""
     text = text_of("text")
