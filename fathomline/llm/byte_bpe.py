@@ -240,6 +240,22 @@ def decode_texts(tokens: DataFrame, ranks_path: str | Path) -> DataFrame:
     return rows.mapInArrow(partial(_decoded, vocabulary=vocabulary), _schema_with(rows, "text", "text string"))
 
 
+def encode_and_decode_texts(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
+    """All columns of ``docs``, ``ids`` (the text's tokens) and ``text`` as decoded from them.
+
+    The same as ``decode_texts`` of ``encode_texts``, in one pass with one vocabulary in memory.
+    """
+    rows = docs.drop("ids")
+    vocabulary = Vocabulary(read_ranks(ranks_path))
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = _encoded(batches, vocabulary, "text")
+        return _decoded((batch.drop_columns(["text"]) for batch in encoded), vocabulary)
+
+    kept = _schema_with(rows, "text", "ids array<int>")
+    return rows.mapInArrow(both, f"{kept}, text string")
+
+
 def token_digests(docs: DataFrame, ranks_path: str | Path) -> DataFrame:
     """Token count of every document, with check sums of its ids and of the text decoded from them.
 
