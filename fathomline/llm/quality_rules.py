@@ -130,7 +130,7 @@ def _copies(docs: DataFrame, shared: DataFrame) -> DataFrame:
     keyed = lined.select("page", "source", F.transform("lines", lambda line: F.struct(
         line_key(line).alias("line"), _line_windows(line).alias("windows"))).alias("lines"))
     # Many pages are joined by a shuffle, which then moves the windows and not the texts.
-    keyed = cut_lineage((keyed if few else keyed.join(ids, "page")).dropDuplicates(["page"]))
+    keyed = cut_lineage(keyed if few else keyed.join(ids, "page"))
     in_host = lambda windows: F.transform(F.array_distinct(windows), lambda window: F.xxhash64("source", window))
     whole = F.array(F.xxhash64(F.lit("whole"), F.col("lines.line")))
     counts = keyed.select(F.explode(in_host(F.concat(F.flatten("lines.windows"), whole))).alias("window")).groupBy("window").agg(

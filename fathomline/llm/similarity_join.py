@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, islice
 from math import ceil, comb
 
 import numpy as np
@@ -34,7 +34,10 @@ BUCKET_BYTES = 16 << 20
 # Members of a list that the others are checked against before all open pairs are.
 LEADERS = 1
 BROADCAST_ROWS = 1_000_000
+BATCH_ROWS = 10_000
+# A list is cut into parts of about so many members, and so many shingles in all of them.
 MEMBERS_PER_TASK = 2_000
+SHINGLES_PER_TASK = 4_000_000
 _MULTIPLIERS = np.random.default_rng(2).integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -260,28 +263,90 @@ def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             if may_be_linked(_outline(bits_a), size_a, _outline(bits_b), size_b)], ["leader", "node"])
 
 
-def _scan_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by list and block: yield the promising pairs of members in different classes."""
-    current, members = None, []
+def _gathered(rows: Iterator[tuple[int, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Rows of whole numbers in batches of a fair size."""
+    while some := list(islice(rows, BATCH_ROWS)):
+        yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*some, strict=True)], names=names)
 
-    def pairs(block: tuple) -> list[tuple[int, int]]:
-        _, low, high = block
-        first = [m for m in members if m[0] == low]
-        second = first if low == high else [m for m in members if m[0] == high]
-        return [(min(a[1], b[1]), max(a[1], b[1])) for i, a in enumerate(first) for b in (second[i + 1 :] if low == high else second)
-                if a[2] != b[2] and may_be_linked(a[4], a[3], b[4], b[3])]
 
+def _blocks(batches: Iterator[pa.RecordBatch], columns: tuple[str, ...]) -> Iterator[tuple[tuple[int, int, int], list[tuple]]]:
+    """The members of every block (``list``, ``low``, ``high``), whose rows follow one another."""
+    current, members = None, []
     for batch in batches:
-        found = []
-        for block, low, high, part, node, component, size, outline in zip(*[batch.column(c).to_pylist() for c in (
-                "list", "low", "high", "part", "node", "component", "size", "outline")], strict=True):
+        for block, low, high, *member in zip(*[batch.column(c).to_pylist() for c in ("list", "low", "high", *columns)], strict=True):
             if (block, low, high) != current:
-                found += pairs(current) if current else []
+                if members:
+                    yield current, members
                 current, members = (block, low, high), []
-            members.append((part, node, component, size, _outline(outline)))
-        yield _pairs_batch(list(set(found)), ["leader", "node"])
-    if current:
-        yield _pairs_batch(pairs(current), ["leader", "node"])
+            members.append(tuple(member))
+    if members:
+        yield current, members
+
+
+def _partners(block: tuple[int, int, int], members: list[tuple]) -> Iterator[tuple[int, int]]:
+    """Every two members (by place) that this block has to compare: of one part, or of two different ones."""
+    _, low, high = block
+    first = [i for i, m in enumerate(members) if m[0] == low]
+    second = first if low == high else [i for i, m in enumerate(members) if m[0] == high]
+    return ((i, j) for at, i in enumerate(first) for j in (second[at + 1 :] if low == high else second))
+
+
+def _hopeful_of(block: tuple[int, int, int], members: list[tuple]) -> list[tuple[int, ...]]:
+    outlines = [_outline(m[4]) for m in members]
+    hopeful = [False] * len(members)
+    for i, j in _partners(block, members):
+        if not (hopeful[i] and hopeful[j]) and members[i][2] != members[j][2] and may_be_linked(
+                outlines[i], members[i][3], outlines[j], members[j][3]):
+            hopeful[i] = hopeful[j] = True
+    found = [m for m, h in zip(members, hopeful, strict=True) if h]
+    nodes = np.array([m[1] for m in found], dtype=np.int64).view(np.uint64)
+    name = int(mix(np.array([mix(nodes).sum(dtype=np.uint64)], dtype=np.uint64)).view(np.int64)[0])
+    _, low, high = block
+    return [(name, 0, int(low != high), int(m[0] != low), m[1], m[2]) for m in found]
+
+
+def _hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each block that may be linked to one of another class, going by their outlines.
+
+    ``list`` becomes a hash of these members and parts become 0 and 1, so that blocks with
+    the same members are one.
+    """
+    blocks = _blocks(batches, ("part", "node", "component", "size", "outline"))
+    rows = (row for block, members in blocks for row in _hopeful_of(block, members))
+    yield from _gathered(rows, ["list", "low", "high", "part", "node", "component"])
+
+
+def _connections(block: tuple[int, int, int], members: list[tuple]) -> Iterator[tuple[int, int]]:
+    sets = [np.frombuffer(m[3], dtype=np.uint64) for m in members]
+    outlines = [_outline(parity_bits(s)) for s in sets]
+    above = {m[2]: m[2] for m in members}
+
+    def top(component: int) -> int:
+        while above[component] != component:
+            above[component] = component = above[above[component]]
+        return component
+
+    for i, j in _partners(block, members):
+        a, b = top(members[i][2]), top(members[j][2])
+        if a != b and may_be_linked(outlines[i], len(sets[i]), outlines[j], len(sets[j])) and linked(
+                _common(sets[i], sets[j]), len(sets[i]), len(sets[j])):
+            above[a] = b
+            yield members[i][1], members[j][1]
+
+
+def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between members of each block that connect two classes: fewer than the block has members.
+
+    Classes are united as links are found, so no pair within a class is compared.
+    """
+    blocks = _blocks(batches, ("part", "node", "component", "members"))
+    yield from _gathered((link for block, members in blocks for link in _connections(block, members)), ["a", "b"])
+
+
+def _common(one: np.ndarray, other: np.ndarray) -> int:
+    """How many members two sorted sets share."""
+    at = np.minimum(np.searchsorted(one, other), len(one) - 1)
+    return int((one[at] == other).sum())
 
 
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -303,32 +368,56 @@ def _check_against_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             if (leader, part) != group:
                 group, leading = (leader, part), own
                 continue
-            at = np.minimum(np.searchsorted(leading, own), len(leading) - 1)
-            if linked(int((leading[at] == own).sum()), len(own), len(leading)):
+            if linked(_common(leading, own), len(own), len(leading)):
                 found.append((leader, node))
         yield _pairs_batch(found, ["a", "b"])
 
 
+def _sets_of(nodes: DataFrame, texts: DataFrame, holders: DataFrame) -> DataFrame:
+    """The packed set (``members``) of every wanted ``node``.
+
+    ``holders`` names a document for every node; sets are made from its text again, which
+    moves less than keeping all of them.
+    """
+    wanted = cut_lineage(holders.select("node", "doc_id").join(nodes.select("node").distinct(), "node"))
+    if wanted.count() <= BROADCAST_ROWS:  # 16 bytes a row; more are joined by a shuffle of the texts
+        wanted = F.broadcast(wanted)
+    return cut_lineage(texts.join(wanted, "doc_id").select("node", "text").mapInArrow(_packed_sets, "node long, members binary"))
+
+
 def _linked_pairs(pairs: DataFrame, texts: DataFrame, holders: DataFrame) -> DataFrame:
     """Those of the pairs (``leader``, ``node``) whose sets are alike enough, as links ``a``, ``b``.
 
-    ``holders`` names a document for every node; sets are made from its text again, which
-    moves less than keeping all of them. A leader of many is copied to several tasks.
+    A leader of many is copied to several tasks.
     """
     pairs = cut_lineage(pairs.distinct())
     counts = pairs.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts"))
     dealt = cut_lineage(pairs.join(counts, "leader").select("leader", "node", F.pmod(F.xxhash64("node"), "parts").alias("part")))
-    nodes = dealt.select("node").union(dealt.select("leader")).distinct()
-    wanted = cut_lineage(holders.select("node", "doc_id").join(nodes, "node"))
-    if wanted.count() <= BROADCAST_ROWS:  # 16 bytes a row; more are joined by a shuffle of the texts
-        wanted = F.broadcast(wanted)
-    sets = cut_lineage(texts.join(wanted, "doc_id").select("node", "text").mapInArrow(_packed_sets, "node long, members binary"))
+    sets = _sets_of(dealt.select("node").union(dealt.select("leader")), texts, holders)
     heads = dealt.select("leader", "part").distinct().withColumn("node", F.col("leader"))
     both = heads.withColumn("member", F.lit(0)).unionByName(dealt.withColumn("member", F.lit(1)))
     return both.join(sets, "node").repartition("leader", "part").sortWithinPartitions("leader", "part", "member").select(
         "leader", "part", "node", "members").mapInArrow(_check_against_leader, "a long, b long")
 
 
+def _links_within_lists(lists: DataFrame, outlines: DataFrame, texts: DataFrame, holders: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect the classes that meet in ``lists`` (``list``, ``node``, ``component``, ``size``, ``parts``).
+
+    Long lists are cut into parts, and every two parts meet in a task of their own. Sets
+    travel only for members that their outlines leave a partner.
+    """
+    block = ["list", "low", "high"]
+    dealt = lists.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts"))).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    hopeful = dealt.join(outlines, "node").select(
+        "list", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "component", "size",
+        "outline").repartition(*block).sortWithinPartitions(*block).mapInArrow(
+        _hopeful, "list long, low long, high long, part long, node long, component long")
+    hopeful = cut_lineage(hopeful.distinct())
+    return hopeful.join(_sets_of(hopeful, texts, holders), "node").select(*block, "part", "node", "component", "members").repartition(
+        *block).sortWithinPartitions(*block, "node").mapInArrow(_connect, "a long, b long")
+
+
 def _component_of(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
 
@@ -354,8 +443,9 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     a null text, has none and is a class of its own. Repeated rows are kept. Further
     columns are ignored.
 
-    The members of each list are checked against one of them first. Then lists whose members are still in different classes are scanned for every
-    pair that could connect two classes; no pair within a class is looked at.
+    The members of each list are checked against one of them first. Lists whose members are
+    still in different classes are then searched for links that connect two classes; no
+    pair within a class is looked at, and a list gives fewer links than it has members.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -378,7 +468,8 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     for turn in range(LEADERS + 1):
         placed = open_lists.join(_component_of(nodes, links), "node")
         spans = placed.groupBy("list").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                           F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("parts")).filter("least < most")
+                                           F.ceil(F.greatest(F.count("*") / MEMBERS_PER_TASK, F.sum("size") / SHINGLES_PER_TASK)).alias("parts")
+                                           ).filter("least < most")
         split = cut_lineage(placed.join(spans.select("list", "parts"), "list"))
         open_lists = split.select("list", "node", "size")
         if turn < LEADERS:
@@ -388,16 +479,10 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
                 F.col("head.node").alias("leader"), F.col("head.size").alias("leader_size"), "node", "size").distinct()
             drawn = pairs.join(outlines, "node").join(
                 outlines.select(F.col("node").alias("leader"), F.col("outline").alias("leader_outline")), "leader")
-            promising = drawn.mapInArrow(_promising, "leader long, node long")
+            found = _linked_pairs(drawn.mapInArrow(_promising, "leader long, node long"), texts, holders)
         else:
-            # Long lists are cut into parts, and every two parts meet in a task of their own.
-            part = F.pmod(F.xxhash64("node"), F.col("parts"))
-            blocks = split.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-            promising = blocks.join(outlines, "node").select(
-                "list", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "component",
-                "size", "outline").repartition("list", "low", "high").sortWithinPartitions("list", "low", "high").mapInArrow(
-                _scan_lists, "leader long, node long")
-        links = cut_lineage(links.union(_linked_pairs(promising, texts, holders)))
+            found = _links_within_lists(split, outlines, texts, holders)
+        links = cut_lineage(links.union(found))
 
     classes = _component_of(nodes, links).join(holders, "node")
     smallest = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
