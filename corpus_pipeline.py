@@ -60,7 +60,7 @@ def _placed(docs: DataFrame) -> DataFrame:
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Add the tokens (``ids``) of every text and its ``training_place``; ``text`` is what the tokens decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.decode_texts(byte_bpe.encode_texts(_placed(docs), ranks), ranks)
+    return byte_bpe.encode_and_decode_texts(_placed(docs), ranks)
 
 
 STAGES = [
