@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import half_degree_cell
 from ..functions.units import MARINE_COLUMNS, MARINE_VARIABLES, STANDARD_UNITS
-from ..operators import decisions, enrichment, fuel, fuel_quality, identity, marine, model, positions, runs, search
+from ..operators import catalog, decisions, enrichment, fuel, fuel_quality, identity, marine, model, positions, runs, search
 from ..operators.spacetime_join import MATCHED
 from ..session import cut_lineage, read_table, scratch_path, table_path
 from ..sources import archive, sinks
@@ -30,15 +30,6 @@ FUEL_UNITS = {
     "distance": UNCONFIRMED, "fuel_consumption": UNCONFIRMED, "co2_emissions": UNCONFIRMED, "engine_efficiency": "%",
     "distance_per_efficiency": "distance unit / %", "efficiency_inverse": "1 / %", "month_number": "month of the year",
 }
-# What each column of the feature table means.
-FEATURE_MEANINGS = {
-    "record_id": "landing order of the report", "ship_id": "ship as named by the source", "ship_type": "kind of ship",
-    "route_id": "route sailed", "month": "English month name", "distance": "distance sailed in the month",
-    "fuel_type": "fuel burnt", "fuel_consumption": "fuel burnt in the month", "co2_emissions": "CO2 emitted in the month",
-    "weather_conditions": "prevailing weather", "engine_efficiency": "efficiency of the engine",
-    "distance_per_efficiency": "distance divided by efficiency", "efficiency_inverse": "one divided by efficiency",
-    "month_number": "1 to 12 for a known month name",
-}
 
 
 def clean_fuel_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
@@ -138,7 +129,7 @@ def modeling_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
     dictionary = spark.createDataFrame(
         [(c, "feature" if c in ("distance_per_efficiency", "efficiency_inverse", "month_number") else
           ("target" if c in model.TARGETS else ("key" if c == "record_id" else "input")), FUEL_UNITS.get(c),
-          FEATURE_MEANINGS[c]) for c in feats.columns], "column_name string, role string, unit string, meaning string")
+          catalog.FEATURE_MEANINGS[c]) for c in feats.columns], "column_name string, role string, unit string, meaning string")
     paths.update(sinks.write_reports({
         "data_dictionary": dictionary,
         "missing_profile": fuel_quality.missing_profile(feats.select("record_id", *fuel.FUEL_COLUMNS)),
@@ -332,3 +323,23 @@ def compare_optimizers_job(spark: SparkSession, base: str, out: str, seeds=None,
         paths[name] = f"{root}/{name}.parquet"
         df.write.mode("overwrite").parquet(paths[name])
     return paths
+
+
+def catalog_job(spark: SparkSession, base: str, out: str) -> dict[str, str]:
+    """Write the five cleaned tables, their columns' meanings in the schema, and a catalog of them beside them.
+
+    The catalog counts rows and missing values in the written tables, so nothing is cleaned twice.
+    """
+    paths = {}
+    for name in catalog.MEANINGS:
+        paths[name] = f"{out.rstrip('/')}/{name}.parquet"
+        catalog.with_meanings(getattr(queries, name)(spark, base), name).write.mode("overwrite").parquet(paths[name])
+    described = catalog.catalog_of({name: spark.read.parquet(path) for name, path in paths.items()})
+    paths["data_catalog"] = f"{out.rstrip('/')}/data_catalog.parquet"
+    described.coalesce(1).write.mode("overwrite").parquet(paths["data_catalog"])
+    return paths
+
+
+def data_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Type, unit, role, meaning and missing values of every column of the cleaned tables, as written beside them."""
+    return spark.read.parquet(catalog_job(spark, base, scratch_path(spark, "catalog"))["data_catalog"])
