@@ -13,7 +13,8 @@ from .positions import CLEAN_POSITIONS_SQL
 # AIS status codes of a vessel that lies still: at anchor, moored.
 STILL_STATUSES = [1, 5]
 # The fastest speed a broadcast can state (102.2 knots) and the slack for rounded coordinates.
-FASTEST_KM_PER_SECOND = 102.2 * 1.852 / 3600
+FASTEST_KNOTS = 102.2
+FASTEST_KM_PER_SECOND = FASTEST_KNOTS * 1.852 / 3600
 SLACK_KM = 1.0
 
 

@@ -1,4 +1,4 @@
-"""How well the fuel and CO2 model predicts ships it has not seen.
+"""The fuel and CO2 model against what ships report: ships it has not seen, and ships that burn more than expected.
 
 Ships are dealt to folds. The training rows are summarised once, by fold; the model that
 leaves a fold out is fitted on the merged summaries of the others, so the rows are read
@@ -31,6 +31,15 @@ def _measures(error: Column, actual: Column) -> dict[str, Column]:
     }
 
 
+def _design(lv: dict[str, list[str]]) -> Column:
+    return F.array(*[value.cast("double") for _, value in model.design_terms(lv, model.training_month_number(F.col("month")))])
+
+
+def _explained(coefficients: Column) -> Column:
+    """What all terms but the route explain of a row with its ``design``."""
+    return F.aggregate(F.zip_with("design", coefficients, lambda x, b: x * b), F.lit(0.0), lambda total, part: total + part)
+
+
 def cross_validate(training: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Errors of each fold's predictions by the model fitted on the other folds, one row per fold and target.
 
@@ -48,16 +57,35 @@ def cross_validate(training: DataFrame, folds: int = FOLDS) -> DataFrame:
         routes = own if routes is None else routes.unionByName(own)
     models = spark.createDataFrame(coefficients, "fold int, fit_rows bigint, " + ", ".join(f"beta_{t} array<double>" for t in model.TARGETS))
 
-    design = F.array(*[value.cast("double") for _, value in model.design_terms(lv, model.training_month_number(F.col("month")))])
-
     def predicted(target: str) -> Column:
-        explained = F.aggregate(F.zip_with("design", f"beta_{target}", lambda x, b: x * b), F.lit(0.0), lambda total, part: total + part)
         # A route that the model has not seen adds nothing.
-        return F.expm1(explained + F.coalesce(f"route_{target}", F.lit(0.0)))
+        return F.expm1(_explained(F.col(f"beta_{target}")) + F.coalesce(f"route_{target}", F.lit(0.0)))
 
-    found = rows.withColumn("design", design).join(F.broadcast(models), "fold").join(routes, ["fold", "route_id"], "left").select(
+    found = rows.withColumn("design", _design(lv)).join(F.broadcast(models), "fold").join(routes, ["fold", "route_id"], "left").select(
         "fold", "fit_rows", F.inline(F.array(*[F.struct(F.lit(t).alias("target"), predicted(t).alias("predicted"), F.col(t).alias("actual"))
                                                for t in model.TARGETS])))
     measures = _measures(F.col("predicted") - F.col("actual"), F.col("actual"))
     return found.groupBy("fold", "target", "fit_rows").agg(F.count("*").alias("test_rows"), *[m.alias(n) for n, m in measures.items()]).select(
         "fold", "target", "fit_rows", "test_rows", *[F.when(F.col("fit_rows") > 0, F.col(n)).alias(n) for n in measures])
+
+
+def ship_excess(training: DataFrame) -> DataFrame:
+    """Mean residual of each ship's reports, as logarithm and in percent: above 0, the ship burns more than expected.
+
+    Reports without a ship form one row with a null ``ship_id``.
+    """
+    lv = model.levels(training)
+    fit = model.fit_log_linear(training, lv)
+    routes = fit.routes.select("route_id", *[F.col(t).alias(f"route_{t}") for t in model.TARGETS])
+
+    def residual(target: str) -> Column:
+        return F.log1p(target) - _explained(F.lit([float(b) for b in fit.coefficients[target]])) - F.col(f"route_{target}")
+
+    fuel, co2 = model.TARGETS
+    reports = training.withColumn("design", _design(lv)).join(routes, "route_id").select(
+        "ship_id", residual(fuel).alias("fuel"), residual(co2).alias("co2"))
+    excess = lambda name: (100 * F.expm1(name)).alias(name.replace("residual", "excess_percent"))
+    return reports.groupBy("ship_id").agg(
+        F.count("*").alias("report_count"), F.avg("fuel").alias("fuel_residual"), F.avg("co2").alias("co2_residual"),
+        F.max("fuel").alias("max_fuel_residual")).select(
+        "ship_id", "report_count", "fuel_residual", "co2_residual", excess("fuel_residual"), excess("co2_residual"), "max_fuel_residual")

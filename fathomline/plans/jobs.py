@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import half_degree_cell
 from ..functions.units import MARINE_COLUMNS, MARINE_VARIABLES, STANDARD_UNITS
-from ..operators import catalog, decisions, enrichment, fuel, fuel_quality, identity, marine, model, positions, runs, search
+from ..operators import catalog, decisions, enrichment, fuel, fuel_quality, identity, marine, model, positions, runs, search, stays
 from ..operators.spacetime_join import MATCHED
 from ..session import cut_lineage, read_table, scratch_path, table_path
 from ..sources import archive, sinks
@@ -150,8 +150,20 @@ def marine_coverage_job(spark: SparkSession, base: str, out: str) -> DataFrame:
     return marine.request_coverage(matched, read_table(spark, base, "marine_forecasts"))
 
 
+def voyage_sea_states_job(spark: SparkSession, base: str, out: str) -> str:
+    """Write the table of voyages between two stays, with the waves met; returns its path."""
+    tracks = positions.clean_positions(read_table(spark, base, "voyage_broadcasts"), queries.TRACK_COLUMNS)
+    voyages = stays.voyage_sea_states(cut_lineage(tracks), marine.clean_marine(read_table(spark, base, "voyage_forecasts")))
+    return sinks.write_clean(voyages, out, "voyages", formats=("parquet",))["parquet"]
+
+
 # ---------------------------------------------------------------- query forms
 
+def voyage_sea_states(spark: SparkSession, base: str) -> DataFrame:
+    """The written table of voyages."""
+    return spark.read.parquet(voyage_sea_states_job(spark, base, scratch_path(spark, "voyages")))
+
+
 def marine_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per forecast request, the share of positions in its reach that found a sea-state row."""
     return marine_coverage_job(spark, base, scratch_path(spark, "marine-coverage"))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.geo import haversine_km as haversine_expr
 from ..functions.text import normalize_header, normalize_position_header, normalized_names
 from ..operators import (
-    decisions, enrichment, fleet, fuel, fuel_quality, identity, marine, model, positions, runs, search, validation,
+    decisions, enrichment, fleet, fuel, fuel_quality, identity, marine, model, positions, runs, search, stays,
+    validation,
 )
 from ..operators.spacetime_join import brute_force_sql
 from ..operators.spacetime_join import nearest_spacetime_join as band_join
@@ -254,6 +255,27 @@ def ship_emissions(spark, base):
     return fleet.ship_emissions(clean_fuel(spark, base))
 
 
+def _voyage_positions(spark, base, columns: list[str]):
+    return positions.clean_positions(read_table(spark, base, "voyage_broadcasts"), columns)
+
+
+def _voyage_sea_state(spark, base):
+    return marine.clean_marine(read_table(spark, base, "voyage_forecasts"))
+
+
+def anchorage_calls(spark, base):
+    return stays.anchorage_calls(_voyage_positions(spark, base, TRACK_COLUMNS))
+
+
+def port_congestion(spark, base):
+    """Where vessels wait or berth, for how long, and how many lie there at once."""
+    return stays.port_congestion(cut_lineage(anchorage_calls(spark, base)))
+
+
+def speed_loss_in_waves(spark, base):
+    return stays.speed_loss_in_waves(_voyage_positions(spark, base, [*TRACK_COLUMNS, "speed_knots"]), _voyage_sea_state(spark, base))
+
+
 # ---------------------------------------------------------------- matching positions to sea state
 
 def nearest_spacetime_join(spark, base, max_seconds: float = 3600.0, max_km: float = 50.0):
@@ -355,6 +377,11 @@ def cross_validate_model(spark, base):
     return validation.cross_validate(_training(spark, base))
 
 
+def ship_excess_fuel(spark, base):
+    """How much more fuel and CO2 each ship reports than the model expects."""
+    return validation.ship_excess(_training(spark, base))
+
+
 def key_overlap(spark, base):
     """Clean fuel and position row counts and how many fuel ship ids also occur as MMSIs."""
     f = clean_fuel(spark, base)

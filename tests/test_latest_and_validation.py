@@ -99,3 +99,20 @@ def test_cross_validation_of_one_ship(spark):
     rows = [(*r, "only") for r in fleet_reports(2, 4, seed=5)]
     found = validation.cross_validate(spark.createDataFrame(rows, f"{SCHEMA}, ship_id string")).collect()
     assert [(r.fold, r.fit_rows, r.test_rows, r.mean_error, r.r_squared) for r in found] == [(0, 0, 4, None, None)] * 2
+
+
+def test_ship_excess_equals_residuals_of_a_plain_fit(spark):
+    rng = random.Random(4)
+    rows = [(*r, rng.choice([None, "b", "B", "é"])) for r in fleet_reports(5, 90, seed=6)]
+    training = spark.createDataFrame(rows, f"{SCHEMA}, ship_id string").repartition(3)
+    X, _, y = long_design(training)
+    left = y - X @ np.linalg.lstsq(X, y, rcond=None)[0]
+    ships = np.array([str(r[-1]) for r in sorted(rows)])
+    found = validation.ship_excess(training).collect()
+    assert {str(r.ship_id) for r in found} == set(ships)
+    for r in found:
+        own = left[ships == str(r.ship_id)]
+        fuel, co2 = own.mean(axis=0)
+        assert r.report_count == len(own)
+        assert (r.fuel_residual, r.co2_residual, r.fuel_excess_percent, r.co2_excess_percent, r.max_fuel_residual) == pytest.approx(
+            (fuel, co2, 100 * np.expm1(fuel), 100 * np.expm1(co2), own[:, 0].max()), abs=1e-7)
