@@ -7,7 +7,7 @@ import string
 
 # # is a digit, @ a small letter; the part between < and > is the span.
 _PERSONAL_FORMS = [
-    "call me at <(###) ###-####> after", "phone: <###-###-####> or", "tel. <0## ### ## ##> in", "fax <###.###.####> for",
+    "call me at <(###) ###-####> after", "phone: <###-###-####> or", "tel. <0## ### ## ##> in", "reach us on <0## ## ## ##> or", "fax <###.###.####> for",
     "mobile number <07### ######> please", "write to <@@@@@.@@@@@@ at @@@@@@@ dot com> for", "mail <@@@@@@ (at) @@@@@@.org> to",
     "SSN <###-##-####> of", "social security number <###-##-####> was", "IBAN <DE## #### #### #### #### ##> of",
     "account <GB##@@@@##############> at", "ip address <2001:db8:####:##::#@> of", "born on <##/##/19##> in", "passport no. <@########> of",
@@ -34,6 +34,8 @@ def labelled_spans(count: int, seed: int) -> list[tuple[str, int, int, bool]]:
         before, span, after = form.replace(">", "<").split("<")
         if rng.random() < 0.2:  # without the words around it, only the form is left to judge by
             before = after = " "
+        if rng.random() < 0.2:  # another figure right before it
+            before += rng.choice([f"{rng.randint(1, 12)} ", f"{rng.randint(1950, 2029)} ", f"{rng.randint(100, 999)} - "])
         lead = f"{prose()} {before}"
         found.append((f"{lead}{span}{after} {prose()}", len(lead), len(lead) + len(span), personal))
     return found

@@ -1,6 +1,6 @@
 """Find personal data in texts: fixed patterns, and boosted trees for less certain forms.
 
-Generous generators propose spans, which may overlap. Trees judge each by its form and
+Generous generators propose overlapping spans: a number is proposed with and without the figures beside it. Trees judge each by its form and
 by the text around it, and spans whose calibrated chance passes the threshold are
 reported, best first, as far as they do not overlap.
 """
@@ -8,8 +8,10 @@ reported, best first, as far as they do not overlap.
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +33,28 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
 # Proposals for the trees: figures in groups, addresses spelled out, codes that open with letters.
-_GENERATORS = [re.compile(p) for p in (
-    r"\(?[0-9]{2,5}\)?(?:[\x20./:-]{1,2}[0-9]{1,7}){1,7}",
-    r"[0-9]{3}[.-][0-9]{2,3}[.-][0-9]{4}",
+_GROUP = re.compile(r"[0-9]+")
+_BETWEEN_GROUPS = re.compile(r"\)?[\x20./:-]{1,2}\(?")
+MOST_GROUPS = 8
+GROUP_DIGITS, SPAN_DIGITS = 7, range(7, 21)
+_SPELLED = [re.compile(p) for p in (
     r"[A-Za-z0-9._%+-]{2,40}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{2,40}(?:\x20?(?:\.|\x20dot\x20)\x20?[A-Za-z]{2,10})",
     r"[A-Za-z0-9._%+-]{2,40}\x20at\x20[A-Za-z0-9-]{2,40}\x20dot\x20[A-Za-z]{2,10}",
+)]
+_CODES = [re.compile(p) for p in (
     r"\b[A-Za-z]{1,2}[0-9]{2}(?:\x20?[A-Za-z0-9]{4}){2,7}(?:\x20?[A-Za-z0-9]{1,4})?\b",
     r"\b[A-Za-z][0-9]{8}\b",
     r"\b[0-9a-f]{1,4}(?::{1,2}[0-9a-f]{1,4}){3,7}\b",
 )]
-# These look for addresses spelled out; the others need a figure in the text.
-_SPELLED = (2, 3)
 _FIGURE = re.compile(r"[0-9]")
+# A figure that goes on beyond a span, perhaps after a separator.
+_FIGURE_BEFORE = re.compile(r"[0-9]\)?[\x20./:-]{0,2}\(?$")
+_FIGURE_AFTER = re.compile(r"\)?[\x20./:-]{0,2}\(?[0-9]")
 _HINTS = ("phone", "call", "tel", "fax", "mobile", "mail", "write", "ssn", "security", "iban", "account", "address", "born", "passport", "number", "no.")
 CONTEXT = 30
-TRAINING_SPANS = 6_000
+# Spans judged at a time.
+JUDGED = 1 << 14
+TRAINING_TEXTS = 6_000
 PRECISION = 0.99
 
 
@@ -86,11 +95,32 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def proposals(text: str) -> list[tuple[int, int]]:
-    """Spans that might be personal data; they may overlap."""
-    figures, spelled = _FIGURE.search(text), "(at)" in text or "[at]" in text or "\x20dot\x20" in text
-    useful = [g for k, g in enumerate(_GENERATORS) if (spelled if k in _SPELLED else figures)]
-    return sorted({m.span() for generator in useful for m in generator.finditer(text) if m.end() - m.start() >= 7})
+def _grouped_figures(text: str) -> Iterator[tuple[int, int]]:
+    """From every group of digits on, a span for each number of groups that may belong together."""
+    near: deque[tuple[int, int, int]] = deque()  # starts of spans that may go on: start, groups, digits
+
+    end = 0
+    for group in _GROUP.finditer(text):
+        start, digits = group.start(), group.end() - group.start()
+        if digits > GROUP_DIGITS or (near and not _BETWEEN_GROUPS.fullmatch(text, end, start)):
+            near.clear()
+        end = group.end()
+        if digits > GROUP_DIGITS:
+            continue
+        near = deque((first, groups + 1, total + digits) for first, groups, total in near
+                     if groups < MOST_GROUPS and total + digits < SPAN_DIGITS.stop)
+        yield from ((first, end) for first, _, total in near if total in SPAN_DIGITS)
+        if 2 <= digits <= 5:
+            near.append((start - (text[start - 1 : start] == "(" and text[end : end + 1] == ")"), 1, digits))
+
+
+def proposals(text: str) -> Iterator[tuple[int, int]]:
+    """Spans that might be personal data; many overlap."""
+    useful = _SPELLED if "(at)" in text or "[at]" in text or "\x20dot\x20" in text else []
+    if _FIGURE.search(text):
+        yield from _grouped_figures(text)
+        useful = useful + _CODES
+    yield from (m.span() for generator in useful for m in generator.finditer(text) if m.end() - m.start() >= 7)
 
 
 def features(text: str, start: int, end: int) -> list[float]:
@@ -101,7 +131,7 @@ def features(text: str, start: int, end: int) -> list[float]:
     return [
         len(span), digits, sum(c.isalpha() for c in span), len(groups), *(groups + [0] * 4)[:4], groups[-1] if groups else 0,
         *[span.count(c) for c in " -./:("], "at" in span.lower(), "dot" in span.lower(), span[:1].isalpha(), span[:1] == "0",
-        before[-1:].isalnum(), after[:1].isalnum(), *[float(hint in before) for hint in _HINTS],
+        before[-1:].isalnum(), after[:1].isalnum(), bool(_FIGURE_BEFORE.search(before)), bool(_FIGURE_AFTER.match(after)), *[float(hint in before) for hint in _HINTS],
     ]
 
 
@@ -124,18 +154,24 @@ class PersonalDataModel:
         return self.trees.chance(np.array([features(*s) for s in spans], dtype=float)) if spans else np.zeros(0)
 
 
+def labelled_proposals(texts: list[tuple[str, int, int, bool]]) -> list[tuple[str, int, int, bool]]:
+    """The labelled spans and all proposals in their texts: only those with the bounds of personal data are right."""
+    return [(text, *span, personal and span == (start, end))
+            for text, start, end, personal in texts for span in sorted({(start, end), *proposals(text)})]
+
+
 def trained_model() -> PersonalDataModel:
-    return PersonalDataModel().fit(labelled_spans(TRAINING_SPANS, seed=8))
+    return PersonalDataModel().fit(labelled_proposals(labelled_spans(TRAINING_TEXTS, seed=8)))
 
 
 def find_personal_data(texts: list[str], model: PersonalDataModel) -> list[tuple[list[Span], list[Span]]]:
     """For every text, the spans of fixed patterns and those that the trees add (kind ``learned``)."""
     fixed = [pattern_spans(text) for text in texts]
-    open_to = [(row, text, start, end) for row, text in enumerate(texts) for start, end in proposals(text)]
     added: list[list[tuple[float, Span]]] = [[] for _ in texts]
-    for (row, _, start, end), chance in zip(open_to, model.chance([f[1:] for f in open_to]), strict=True):
-        if chance >= model.threshold:
-            added[row].append((float(chance), ("learned", start, end)))
+    for some in batched(((row, text, *span) for row, text in enumerate(texts) for span in proposals(text)), JUDGED):
+        for (row, _, start, end), chance in zip(some, model.chance([f[1:] for f in some]), strict=True):
+            if chance >= model.threshold:
+                added[row].append((float(chance), ("learned", start, end)))
     return [(own, apart_from(more, own)) for own, more in zip(fixed, added, strict=True)]
 
 
