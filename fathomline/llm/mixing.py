@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.ranking import global_rank
+from ..session import cut_lineage
 from .words import text_of, word_count
 
 # (time, weight) points, times rising from 0 to 1; the weight runs straight between them.
@@ -118,6 +120,21 @@ def plan_mixture(docs: DataFrame, schedules=rising_weights, seed: int = 9) -> Da
         .otherwise(F.array().cast("array<double>")).alias("positions"), "text_key")
 
 
+def place_copies(plan: DataFrame) -> DataFrame:
+    """Sort all copies that a planned mixture takes by their time in training, whatever their source.
+
+    Adds ``places`` to every row of the plan: where each of its copies comes in training
+    order, gapless from 0. The sort is by range, so no task sees the whole mixture.
+    """
+    # Rows may be equal; the number tells them apart, and the checkpoint keeps it.
+    rows = cut_lineage(plan.withColumn("row", F.monotonically_increasing_id()))
+    copies = rows.select("row", "doc_id", "text_key", F.explode("positions").alias("position"))
+    order = ["position", "doc_id", "text_key", "row"]
+    places = global_rank(copies, order, "place").groupBy("row").agg(F.array_sort(F.collect_list("place")).alias("places"))
+    return rows.join(places, "row", "left").withColumn(
+        "places", F.coalesce("places", F.array().cast("array<long>"))).drop("row")
+
+
 def mix_documents(docs: DataFrame, schedules=rising_weights, seed: int = 9) -> DataFrame:
     """The documents in training order, each as often as the mixture takes it.
 

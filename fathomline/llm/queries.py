@@ -37,8 +37,8 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Words that the training mixture takes from every document."""
-    return mixing.plan_mixture(read_documents(spark, base_dir))
+    """Words that the training mixture takes from every document, and where in training order they come."""
+    return mixing.place_copies(mixing.plan_mixture(read_documents(spark, base_dir)))
 
 
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -126,6 +126,16 @@ def test_mixture_meets_targets(spark, odd_docs, no_docs):
     assert mixing.plan_mixture(no_docs).count() == 0
 
 
+def test_copies_are_placed_in_training_order(odd_docs, no_docs):
+    rows = mixing.place_copies(mixing.plan_mixture(odd_docs)).collect()
+    assert len(rows) == odd_docs.count()
+    assert all(len(r["places"]) == len(r["positions"]) for r in rows)
+    placed = sorted((place, time) for r in rows for place, time in zip(r["places"], r["positions"], strict=True))
+    assert [place for place, _ in placed] == list(range(len(placed)))
+    assert [time for _, time in placed] == sorted(time for _, time in placed)
+    assert mixing.place_copies(mixing.plan_mixture(no_docs)).count() == 0
+
+
 def test_share_out_respects_limits():
     assert mixing.share_out(60, [1, 2, 3], [100, 100, 100]) == [10, 20, 30]
     assert mixing.share_out(60, [1, 2, 3], [100, 100, 12]) == [16, 32, 12]
