@@ -129,3 +129,11 @@ def test_clean_positions_plan_has_no_window_over_everything(spark, data_root):
     plan = pos.clean_positions(raw)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "BroadcastNestedLoopJoin" not in plan and "PythonUDF" not in plan
     assert F is not None
+
+
+def test_every_field_is_read_once(spark):
+    # Repeated readings make the typing step too large to compile, which slows it many times over.
+    raw = raw_rows(spark, [(1, "1", "2025-01-01", "1", "1")])
+    for typed in (pos.canonicalize_positions(raw), pos.clean_positions(raw)):
+        plan = typed._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("try_cast(") == len(pos.DOUBLE_FIELDS) + len(pos.INT_FIELDS) + 1
