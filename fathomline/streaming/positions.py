@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..operators.positions import POSITION_COLUMNS, POSITION_KEY, typed_columns, valid_flag
+from ..operators.positions import POSITION_COLUMNS, POSITION_KEY, canonicalize_positions, filter_valid_positions, valid_flag
 from ..session import use_utc
 
 COUNTER_COLUMNS = ["raw_rows", "invalid_timestamps", "missing_coordinates", "invalid_coordinates", "valid_rows"]
@@ -48,10 +48,6 @@ class PositionStream:
             q.stop()
 
 
-def _typed(stream: DataFrame) -> DataFrame:
-    return stream.select(*typed_columns())
-
-
 def start_position_stream(
     spark: SparkSession, source: str | DataFrame, schema: StructType | None, sink: str, counters: str, checkpoint: str,
     lateness: str | None = None, max_files_per_trigger: int | None = None, available_now: bool = False,
@@ -68,9 +64,7 @@ def start_position_stream(
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         source = reader.parquet(source)
-    typed = _typed(source)
-
-    kept = typed.where(valid_flag(typed))
+    kept = filter_valid_positions(source)
     if lateness:
         kept = kept.withWatermark("timestamp", lateness)
     kept = kept.dropDuplicates(POSITION_KEY).select(*POSITION_COLUMNS)
@@ -78,6 +72,7 @@ def start_position_stream(
     w = w.trigger(availableNow=True) if available_now else w
     q1 = w.start(sink)
 
+    typed = canonicalize_positions(source, POSITION_KEY)
     lat, lon = F.col("latitude"), F.col("longitude")
     totals = typed.agg(
         F.count(F.lit(1)).alias("raw_rows"),
