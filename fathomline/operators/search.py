@@ -14,6 +14,7 @@ particle swarm optimisation (QPSO) are provided.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,26 +41,37 @@ _INIT_X, _INIT_Y = 1, 2
 _PICK_A, _PICK_B, _PICK_C, _FORCED, _CROSS_X, _CROSS_Y = 3, 4, 5, 6, 7, 8
 _PHI_X, _PHI_Y, _U_X, _U_Y, _SIGN_X, _SIGN_Y = 9, 10, 11, 12, 13, 14
 
-_M64 = np.uint64(0xFFFFFFFFFFFFFFFF)
+# Runs advanced together; their populations fit a processor's cache.
+RUNS_AT_ONCE = 256
+# Runs of one task, some seconds of work.
+RUNS_PER_TASK = 20_000
 
 
 def _mix(z: np.ndarray) -> np.ndarray:
     """SplitMix64 finaliser: a well-spread 64-bit hash of a 64-bit counter."""
-    z = (z + np.uint64(0x9E3779B97F4A7C15)) & _M64
-    z = ((z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)) & _M64
-    z = ((z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)) & _M64
-    return z ^ (z >> np.uint64(31))
+    z = z + np.uint64(0x9E3779B97F4A7C15)
+    z ^= z >> np.uint64(30)
+    z *= np.uint64(0xBF58476D1CE4E5B9)
+    z ^= z >> np.uint64(27)
+    z *= np.uint64(0x94D049BB133111EB)
+    z ^= z >> np.uint64(31)
+    return z
 
 
-def uniform(seed: np.ndarray, context: np.ndarray, t: int, member: np.ndarray, purpose: int) -> np.ndarray:
-    """Draws in [0, 1) fixed by (seed, context, generation, member, purpose); broadcasts like NumPy."""
-    with np.errstate(over="ignore"):
-        h = _mix(seed.astype(np.uint64))
-        h = _mix(h ^ context.astype(np.uint64))
-        h = _mix(h ^ np.uint64(t))
-        h = _mix(h ^ member.astype(np.uint64))
-        h = _mix(h ^ np.uint64(purpose))
-    return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+def draws(seed: np.ndarray, context: np.ndarray, members: int) -> Callable[[int], Callable[[int], np.ndarray]]:
+    """Draws in [0, 1) fixed by (seed, context, generation, member, purpose).
+
+    Called with a generation, then with a purpose; gives one row for each run and one
+    column for each member. What draws have in common is hashed once.
+    """
+    run = _mix(_mix(seed.astype(np.uint64)) ^ context.astype(np.uint64))[:, None]
+    member = np.arange(members, dtype=np.uint64)[None, :]
+
+    def generation(t: int) -> Callable[[int], np.ndarray]:
+        h = _mix(_mix(run ^ np.uint64(t)) ^ member)
+        return lambda purpose: (_mix(h ^ np.uint64(purpose)) >> np.uint64(11)) * (1.0 / (1 << 53))
+
+    return generation
 
 
 @dataclass
@@ -87,37 +99,47 @@ class Choices:
         return (share * found).sum(axis=0), *found
 
 
-def _score(grid: tuple[Choices, np.ndarray], x: np.ndarray, y: np.ndarray, routes: int, fuels: int) -> np.ndarray:
-    choices, parts = grid
-    return choices.predicted(parts, x, y)[0]
+def _scorer(choices: Choices, parts: np.ndarray, evaluations: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """The objective at each run's positions.
+
+    Where a run asks more often than there are pairs of route and fuel, all pairs are
+    worked out first and then looked up.
+    """
+    routes, fuels = len(choices.distance), choices.fuels.shape[1]
+    if routes * fuels > evaluations:
+        return lambda x, y: choices.predicted(parts, x, y)[0]
+    every = np.arange(routes * fuels)[None, :]
+    known = choices.predicted(parts, every // fuels, every % fuels)[0].ravel()
+    first = np.arange(parts.shape[1])[:, None] * (routes * fuels)
+    # Positions are inside the bounds, so rounding them gives a route and a fuel.
+    return lambda x, y: known[first + (np.rint(x) * fuels + np.rint(y)).astype(np.int64)]
 
 
-def _de(seed, ctx, grid, routes, fuels, p, iterations):
-    b = len(seed)
-    s_, c_ = seed[:, None], ctx[:, None]
-    m = np.arange(p)[None, :]
-    x = uniform(s_, c_, 0, m, _INIT_X) * (routes - 1)
-    y = uniform(s_, c_, 0, m, _INIT_Y) * (fuels - 1)
-    x, y = np.broadcast_to(x, (b, p)).copy(), np.broadcast_to(y, (b, p)).copy()
-    s = _score(grid, x, y, routes, fuels)
+def _de(seed, ctx, choices, parts, p, iterations):
+    routes, fuels = len(choices.distance), choices.fuels.shape[1]
+    b, draw, score = len(seed), draws(seed, ctx, p), _scorer(choices, parts, p * (iterations + 1))
+    m, rows = np.arange(p)[None, :], np.arange(b)[:, None]
+    u = draw(0)
+    x, y = u(_INIT_X) * (routes - 1), u(_INIT_Y) * (fuels - 1)
+    s = score(x, y)
     history = np.empty((b, iterations))
-    rows = np.arange(b)[:, None]
     for t in range(1, iterations + 1):
-        o1 = 1 + np.floor(uniform(s_, c_, t, m, _PICK_A) * (p - 1)).astype(np.int64)
-        o2 = 1 + np.floor(uniform(s_, c_, t, m, _PICK_B) * (p - 2)).astype(np.int64)
-        o2 = o2 + (o2 >= o1)
+        u = draw(t)
+        o1 = 1 + (u(_PICK_A) * (p - 1)).astype(np.int64)
+        o2 = 1 + (u(_PICK_B) * (p - 2)).astype(np.int64)
+        o2 += o2 >= o1
         lo, hi = np.minimum(o1, o2), np.maximum(o1, o2)
-        o3 = 1 + np.floor(uniform(s_, c_, t, m, _PICK_C) * (p - 3)).astype(np.int64)
-        o3 = o3 + (o3 >= lo)
-        o3 = o3 + (o3 >= hi)
-        a, bb, c = (m + o1) % p, (m + o2) % p, (m + o3) % p
-        mx = np.clip(x[rows, a] + DE_WEIGHT * (x[rows, bb] - x[rows, c]), 0, routes - 1)
-        my = np.clip(y[rows, a] + DE_WEIGHT * (y[rows, bb] - y[rows, c]), 0, fuels - 1)
-        forced = np.floor(uniform(s_, c_, t, m, _FORCED) * 2).astype(np.int64)
-        cx = (uniform(s_, c_, t, m, _CROSS_X) < DE_CROSSOVER) | (forced == 0)
-        cy = (uniform(s_, c_, t, m, _CROSS_Y) < DE_CROSSOVER) | (forced == 1)
-        tx, ty = np.where(cx, mx, x), np.where(cy, my, y)
-        ts = _score(grid, tx, ty, routes, fuels)
+        o3 = 1 + (u(_PICK_C) * (p - 3)).astype(np.int64)
+        o3 += o3 >= lo
+        o3 += o3 >= hi
+        # Places of the three other members in the flattened population.
+        a, bb, c = (rows * p + np.where(m + o >= p, m + o - p, m + o) for o in (o1, o2, o3))
+        mx = np.clip(x.take(a) + DE_WEIGHT * (x.take(bb) - x.take(c)), 0, routes - 1)
+        my = np.clip(y.take(a) + DE_WEIGHT * (y.take(bb) - y.take(c)), 0, fuels - 1)
+        first = u(_FORCED) < 0.5
+        tx = np.where((u(_CROSS_X) < DE_CROSSOVER) | first, mx, x)
+        ty = np.where((u(_CROSS_Y) < DE_CROSSOVER) | ~first, my, y)
+        ts = score(tx, ty)
         keep = ts <= s
         x, y, s = np.where(keep, tx, x), np.where(keep, ty, y), np.where(keep, ts, s)
         history[:, t - 1] = s.min(axis=1)
@@ -125,32 +147,26 @@ def _de(seed, ctx, grid, routes, fuels, p, iterations):
     return x[np.arange(b), best], y[np.arange(b), best], history
 
 
-def _qpso(seed, ctx, grid, routes, fuels, p, iterations):
-    b = len(seed)
-    s_, c_ = seed[:, None], ctx[:, None]
-    m = np.arange(p)[None, :]
-    x = np.broadcast_to(uniform(s_, c_, 0, m, _INIT_X) * (routes - 1), (b, p)).copy()
-    y = np.broadcast_to(uniform(s_, c_, 0, m, _INIT_Y) * (fuels - 1), (b, p)).copy()
-    px, py = x.copy(), y.copy()
-    ps = _score(grid, x, y, routes, fuels)
+def _qpso(seed, ctx, choices, parts, p, iterations):
+    routes, fuels = len(choices.distance), choices.fuels.shape[1]
+    b, draw, score = len(seed), draws(seed, ctx, p), _scorer(choices, parts, p * (iterations + 1))
+    u = draw(0)
+    x, y = u(_INIT_X) * (routes - 1), u(_INIT_Y) * (fuels - 1)
+    px, py, ps = x, y, score(x, y)
     history = np.empty((b, iterations))
     rows = np.arange(b)
     for t in range(1, iterations + 1):
-        alpha = 1.0 - 0.5 * t / iterations
+        alpha, u = 1.0 - 0.5 * t / iterations, draw(t)
         g = np.argmin(ps, axis=1)
-        gx, gy = px[rows, g][:, None], py[rows, g][:, None]
-        mx, my = px.mean(axis=1, keepdims=True), py.mean(axis=1, keepdims=True)
-
-        def move(pos, pbest, gbest, mbest, phi_p, u_p, sign_p, upper):
-            phi = uniform(s_, c_, t, m, phi_p)
-            u = uniform(s_, c_, t, m, u_p)
-            sign = np.where(uniform(s_, c_, t, m, sign_p) < 0.5, -1.0, 1.0)
-            step = alpha * np.abs(mbest - pos) * np.log(1.0 / np.maximum(u, 1e-12))
-            return np.clip(phi * pbest + (1.0 - phi) * gbest + sign * step, 0, upper)
-
-        x = move(x, px, gx, mx, _PHI_X, _U_X, _SIGN_X, routes - 1)
-        y = move(y, py, gy, my, _PHI_Y, _U_Y, _SIGN_Y, fuels - 1)
-        s = _score(grid, x, y, routes, fuels)
+
+        def move(pos, pbest, phi_p, u_p, sign_p, upper):
+            gbest, mbest, phi = pbest[rows, g][:, None], pbest.mean(axis=1, keepdims=True), u(phi_p)
+            step = alpha * np.abs(mbest - pos) * np.log(1.0 / np.maximum(u(u_p), 1e-12))
+            return np.clip(phi * pbest + (1.0 - phi) * gbest + np.where(u(sign_p) < 0.5, -step, step), 0, upper)
+
+        x = move(x, px, _PHI_X, _U_X, _SIGN_X, routes - 1)
+        y = move(y, py, _PHI_Y, _U_Y, _SIGN_Y, fuels - 1)
+        s = score(x, y)
         better = s < ps
         px, py, ps = np.where(better, x, px), np.where(better, y, py), np.where(better, s, ps)
         history[:, t - 1] = ps.min(axis=1)
@@ -159,10 +175,16 @@ def _qpso(seed, ctx, grid, routes, fuels, p, iterations):
 
 
 def runs_table(contexts: DataFrame, dm: decisions.DecisionModel, seeds: list[int]) -> DataFrame:
-    """One row per (valid context, seed) with what the context fixes of a score."""
+    """One row per (valid context, seed) with what the context fixes of a score.
+
+    Contexts take little room and so arrive in few parts, but a search works long on each.
+    The runs are dealt to as many tasks as their number asks for.
+    """
     valid = decisions.validate_contexts(contexts, dm).where(F.col("reject_reason").isNull())
-    return decisions.with_parts(valid, dm).select(
+    runs = decisions.with_parts(valid, dm).select(
         "context_id", *decisions.PART_COLUMNS, F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed"))
+    cores = contexts.sparkSession.sparkContext.defaultParallelism
+    return runs.repartition(max(cores, -(-contexts.count() * len(seeds) // RUNS_PER_TASK)), "context_id", "seed")
 
 
 RUN_STATE = ("context_id bigint, seed int, optimizer string, best_objective double, predicted_fuel_consumption double, "
@@ -178,20 +200,18 @@ def run_search(runs: DataFrame, optimizer: str, choices: Choices, population: in
     routes, fuels = len(choices.distance), choices.fuels.shape[1]
 
     def advance(batches):
-        for batch in batches:
+        for batch in (whole.slice(at, RUNS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, RUNS_AT_ONCE)):
             n = batch.num_rows
-            if n == 0:
-                continue
             ctx = batch.column("context_id").to_numpy(zero_copy_only=False).astype(np.int64)
             seed = batch.column("seed").to_numpy(zero_copy_only=False).astype(np.int64)
             parts = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in decisions.PART_COLUMNS])
-            bx, by, hist = step(seed, ctx, (choices, parts), routes, fuels, population, iterations)
+            bx, by, hist = step(seed, ctx, choices, parts, population, iterations)
             best = choices.predicted(parts, bx[:, None], by[:, None])
             yield pa.RecordBatch.from_arrays([
                 pa.array(ctx, pa.int64()), pa.array(seed.astype(np.int32)), pa.array([optimizer] * n, pa.string()),
                 *[pa.array(values[:, 0]) for values in best],
                 *[pa.array(np.clip(np.rint(at), 0, size - 1).astype(np.int32)) for at, size in ((bx, routes), (by, fuels))],
-                pa.array(list(hist), pa.list_(pa.float64())),
+                pa.ListArray.from_arrays(np.arange(0, hist.size + 1, iterations, dtype=np.int32), hist.ravel()),
             ], names=["context_id", "seed", "optimizer", "best_objective", "predicted_fuel_consumption", "predicted_co2_emissions",
                       "best_route_index", "best_fuel_index", "history"])
 

@@ -224,3 +224,15 @@ def test_parameter_limits(spark, data_root):
         search.run_search(runs, search.DE, choices, population=3)
     with pytest.raises(ValueError):
         search.run_search(runs, search.QPSO, choices, iterations=0)
+
+
+def test_search_runs_are_dealt_to_tasks_by_their_number(spark, four, monkeypatch):
+    dm = decisions.build_decision_model(four)
+    contexts = spark.range(400).coalesce(1).selectExpr("id as context_id", *[
+        f"cast(null as {kind}) as {name}" for name, kind in (
+            ("ship_type", "string"), ("month", "string"), ("weather_conditions", "string"), ("engine_efficiency", "double"),
+            ("route_id", "string"), ("fuel_type", "string"), ("w_fuel", "double"), ("w_co2", "double"))])
+    monkeypatch.setattr(search, "RUNS_PER_TASK", 20)
+    runs = search.runs_table(contexts, dm, [11, 22])
+    assert runs.rdd.getNumPartitions() == 40
+    assert max(runs.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 60
