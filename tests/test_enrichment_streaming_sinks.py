@@ -216,3 +216,19 @@ def test_scan_positions_matches_columns_by_name(spark, tmp_path):
         (tmp_path / name).write_bytes(zstandard.ZstdCompressor().compress(text.encode()))
     rows = {r["mmsi"]: (r["lat"], r["lon"], r["sog"]) for r in scan_positions(spark, str(tmp_path)).collect()}
     assert rows == {"1": ("10", "20", None), "2": ("11", "21", None), "3": ("12", "22", "5")}
+
+
+def test_points_without_response_are_spread_over_tasks(spark):
+    points = spark.range(1000).selectExpr("id as row_id", "if(id = 0, 7L, null) as response_id", "if(id = 0, 1, null) as coord_pos")
+    details = spark.createDataFrame([(7, 1, 3)], "response_id bigint, coord_pos int, item_pos int")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = enrichment.join_served(points, details, "coord_pos").withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 1000 and list(rows.dropna(subset="item_pos")["row_id"]) == [0]
+    assert rows["task"].value_counts().max() < 700
