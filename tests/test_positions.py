@@ -137,3 +137,18 @@ def test_every_field_is_read_once(spark):
     for typed in (pos.canonicalize_positions(raw), pos.clean_positions(raw)):
         plan = typed._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("try_cast(") == len(pos.DOUBLE_FIELDS) + len(pos.INT_FIELDS) + 1
+
+
+def test_quality_counters_type_every_broadcast_once(spark):
+    raw = raw_rows(spark, [
+        (0, "1", "2025-01-01", "1", "1"), (1, "1", "2025-01-01", "1.0", "1"), (2, "1", "never", "1", "95"), (3, "", "2025-01-01", None, "1"),
+    ])
+    counters = pos.position_quality(raw)
+    # Two coordinates and the time.
+    assert counters._jdf.queryExecution().optimizedPlan().toString().count("try_cast(") == 3
+    got = counters.first()
+    assert (got.raw_rows, got.kept_rows, got.duplicate_observations) == (4, 1, 1)
+    assert (got.invalid_timestamps, got.missing_coordinates, got.invalid_coordinates) == (1, 1, 1)
+    assert got.blank_counts["mmsi"] == 1 and got.blank_counts["longitude"] == 1
+    empty = pos.position_quality(raw.limit(0)).first()
+    assert (empty.raw_rows, empty.kept_rows, empty.invalid_timestamps, empty.duplicate_observations) == (0, 0, 0, 0)
