@@ -58,20 +58,36 @@ def _mix(z: np.ndarray) -> np.ndarray:
     return z
 
 
-def draws(seed: np.ndarray, context: np.ndarray, members: int) -> Callable[[int], Callable[[int], np.ndarray]]:
-    """Draws in [0, 1) fixed by (seed, context, generation, member, purpose).
+def _choose(which: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``np.where`` of fractions, by their bits: choices without a pattern slow it several times over."""
+    mask, a, b = -which.astype(np.int64), a.view(np.int64), b.view(np.int64)
+    return (b ^ ((a ^ b) & mask)).view(np.float64)
 
-    Called with a generation, then with a purpose; gives one row for each run and one
-    column for each member. What draws have in common is hashed once.
+
+class Draws:
+    """Draws in [0, 1) of one generation, by purpose: one row for each run, one column for each member."""
+
+    def __init__(self, common: np.ndarray):
+        self.common = common
+
+    def __call__(self, purpose: int) -> np.ndarray:
+        # Signed numbers of 53 bits are the same and become fractions much faster.
+        return (_mix(self.common ^ np.uint64(purpose)) >> np.uint64(11)).view(np.int64) * (1.0 / (1 << 53))
+
+    def below(self, purpose: int, share: float) -> np.ndarray:
+        """Whether the draw is below ``share`` (0.5 or more, under 1), told from its bits alone."""
+        return _mix(self.common ^ np.uint64(purpose)) < np.uint64(int(share * (1 << 53)) << 11)
+
+
+def draws(seed: np.ndarray, context: np.ndarray, members: int) -> Callable[[int], Draws]:
+    """Draws fixed by (seed, context, generation, member, purpose), for a generation.
+
+    What draws have in common is hashed once.
     """
     run = _mix(_mix(seed.astype(np.uint64)) ^ context.astype(np.uint64))[:, None]
     member = np.arange(members, dtype=np.uint64)[None, :]
 
-    def generation(t: int) -> Callable[[int], np.ndarray]:
-        h = _mix(_mix(run ^ np.uint64(t)) ^ member)
-        return lambda purpose: (_mix(h ^ np.uint64(purpose)) >> np.uint64(11)) * (1.0 / (1 << 53))
-
-    return generation
+    return lambda t: Draws(_mix(_mix(run ^ np.uint64(t)) ^ member))
 
 
 @dataclass
@@ -118,7 +134,7 @@ def _scorer(choices: Choices, parts: np.ndarray, evaluations: int) -> Callable[[
 def _de(seed, ctx, choices, parts, p, iterations):
     routes, fuels = len(choices.distance), choices.fuels.shape[1]
     b, draw, score = len(seed), draws(seed, ctx, p), _scorer(choices, parts, p * (iterations + 1))
-    m, rows = np.arange(p)[None, :], np.arange(b)[:, None]
+    m, rows, around = np.arange(p)[None, :], np.arange(b)[:, None], np.arange(2 * p) % p
     u = draw(0)
     x, y = u(_INIT_X) * (routes - 1), u(_INIT_Y) * (fuels - 1)
     s = score(x, y)
@@ -133,15 +149,15 @@ def _de(seed, ctx, choices, parts, p, iterations):
         o3 += o3 >= lo
         o3 += o3 >= hi
         # Places of the three other members in the flattened population.
-        a, bb, c = (rows * p + np.where(m + o >= p, m + o - p, m + o) for o in (o1, o2, o3))
+        a, bb, c = (around[m + o] + rows * p for o in (o1, o2, o3))
         mx = np.clip(x.take(a) + DE_WEIGHT * (x.take(bb) - x.take(c)), 0, routes - 1)
         my = np.clip(y.take(a) + DE_WEIGHT * (y.take(bb) - y.take(c)), 0, fuels - 1)
-        first = u(_FORCED) < 0.5
-        tx = np.where((u(_CROSS_X) < DE_CROSSOVER) | first, mx, x)
-        ty = np.where((u(_CROSS_Y) < DE_CROSSOVER) | ~first, my, y)
+        first = u.below(_FORCED, 0.5)
+        tx = _choose(u.below(_CROSS_X, DE_CROSSOVER) | first, mx, x)
+        ty = _choose(u.below(_CROSS_Y, DE_CROSSOVER) | ~first, my, y)
         ts = score(tx, ty)
         keep = ts <= s
-        x, y, s = np.where(keep, tx, x), np.where(keep, ty, y), np.where(keep, ts, s)
+        x, y, s = _choose(keep, tx, x), _choose(keep, ty, y), _choose(keep, ts, s)
         history[:, t - 1] = s.min(axis=1)
     best = np.argmin(s, axis=1)
     return x[np.arange(b), best], y[np.arange(b), best], history
@@ -162,13 +178,13 @@ def _qpso(seed, ctx, choices, parts, p, iterations):
         def move(pos, pbest, phi_p, u_p, sign_p, upper):
             gbest, mbest, phi = pbest[rows, g][:, None], pbest.mean(axis=1, keepdims=True), u(phi_p)
             step = alpha * np.abs(mbest - pos) * np.log(1.0 / np.maximum(u(u_p), 1e-12))
-            return np.clip(phi * pbest + (1.0 - phi) * gbest + np.where(u(sign_p) < 0.5, -step, step), 0, upper)
+            return np.clip(phi * pbest + (1.0 - phi) * gbest + _choose(u.below(sign_p, 0.5), -step, step), 0, upper)
 
         x = move(x, px, _PHI_X, _U_X, _SIGN_X, routes - 1)
         y = move(y, py, _PHI_Y, _U_Y, _SIGN_Y, fuels - 1)
         s = score(x, y)
         better = s < ps
-        px, py, ps = np.where(better, x, px), np.where(better, y, py), np.where(better, s, ps)
+        px, py, ps = _choose(better, x, px), _choose(better, y, py), _choose(better, s, ps)
         history[:, t - 1] = ps.min(axis=1)
     best = np.argmin(ps, axis=1)
     return px[rows, best], py[rows, best], history

@@ -236,3 +236,13 @@ def test_search_runs_are_dealt_to_tasks_by_their_number(spark, four, monkeypatch
     runs = search.runs_table(contexts, dm, [11, 22])
     assert runs.rdd.getNumPartitions() == 40
     assert max(runs.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 60
+
+
+def test_choices_by_bits_equal_those_by_value():
+    seed, context = np.repeat([11, 22], 50), np.arange(100)
+    u = search.draws(seed, context, 30)(3)
+    for share in (0.5, search.DE_CROSSOVER):
+        below = u.below(7, share)
+        assert (below == (u(7) < share)).all() and 0 < below.mean() < 1
+        a, b = -u(8), u(9)
+        assert (search._choose(below, a, b) == np.where(below, a, b)).all()
