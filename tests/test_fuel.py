@@ -117,3 +117,16 @@ def test_decimal_parse_agrees_with_pattern_on_fuzzed_text(spark):
         if expect is not None and abs(expect) == float("inf"):
             expect = None
         assert got[v] == expect, v
+
+
+def test_quality_report_leaves_kept_reports_kept(spark):
+    raw = frame(spark, [{}, {"distance": "-1"}])
+    typed = fuel.with_invalid_reason(fuel.typed_fuel(raw))
+    assert fuel_quality.fuel_quality_report(raw).first().invalid_record_count == 1
+    assert not typed.storageLevel.useMemory
+    typed.persist()
+    try:
+        assert fuel_quality.fuel_quality_report(raw).first().invalid_record_count == 1
+        assert typed.storageLevel.useMemory
+    finally:
+        typed.unpersist()
